@@ -214,3 +214,61 @@ def decode_messages(df: DataFrame, key_record: AvroRecord | Sequence[AvroRecord]
 def _arrow_schema(schema: T.StructType) -> pa.Schema:
     from pyspark.sql.pandas.types import to_arrow_schema
     return to_arrow_schema(schema)
+
+
+def decode_by_kind(df: DataFrame, kind_column: str,
+                   kinds: dict[str, tuple[AvroRecord, AvroRecord]],
+                   keep: Sequence[str], key_column: str = "key",
+                   value_column: str = "value") -> DataFrame:
+    """Decode a mixed log in one pass, each row under the schemas of its kind.
+
+    ``kinds`` maps a kind to its (key record, value record). Output: ``keep``,
+    ``kind_column``, ``ok`` (key and value both decode), ``event_ms`` (when the
+    key decodes) and every value field of every kind, by name; fields of other
+    kinds are null. Rows of a kind without schemas have ``ok = false``. Rows
+    come out grouped by kind within each batch.
+    """
+    value_fields: dict[str, T.StructField] = {}
+    for _, value_record in kinds.values():
+        for field in value_record.spark_schema().fields:
+            if field.name in value_fields and value_fields[field.name].dataType != field.dataType:
+                raise ValueError(f"field {field.name} has two types")
+            value_fields.setdefault(field.name, field)
+    in_schema = df.select(*keep, kind_column).schema
+    out_schema = T.StructType(list(in_schema.fields) + [
+        T.StructField("ok", T.BooleanType(), False),
+        T.StructField("event_ms", T.LongType())] + list(value_fields.values()))
+    arrow_schema = _arrow_schema(out_schema)
+    names = list(keep) + [kind_column]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kind = batch.column(kind_column).to_numpy(zero_copy_only=False)
+            for name in np.unique(kind.astype(object)):
+                rows = np.nonzero(kind == name)[0]
+                part = batch.take(pa.array(rows))
+                n = part.num_rows
+                columns = {c: part.column(c) for c in names}
+                fields = {}
+                if name in kinds:
+                    key_record, value_record = kinds[name]
+                    parsed, key_ok = parse_body(_Column(part.column(key_column)), key_record)
+                    arrays, value_ok = decode_body(_Column(part.column(value_column)), value_record)
+                    fields.update(arrays)
+                    ok = key_ok & value_ok
+                    event_ms = pa.array(parsed[0][2], mask=~key_ok, type=pa.int64())
+                else:
+                    ok = np.zeros(n, dtype=bool)
+                    event_ms = pa.nulls(n, type=pa.int64())
+                columns["ok"] = pa.array(ok, type=pa.bool_())
+                columns["event_ms"] = event_ms
+                out = []
+                for field in arrow_schema:
+                    arr = fields.get(field.name, columns.get(field.name))
+                    if arr is None:
+                        arr = pa.nulls(n, type=field.type)
+                    out.append(arr.cast(field.type))
+                yield pa.RecordBatch.from_arrays(out, schema=arrow_schema)
+
+    needed = list(dict.fromkeys(names + [key_column, value_column]))
+    return df.select(*needed).mapInArrow(run, out_schema)

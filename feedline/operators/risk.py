@@ -124,3 +124,44 @@ def unmatched_scores(scores: DataFrame, customers: DataFrame) -> DataFrame:
     emails = customers.select("email")
     return (scores.join(emails, scores["customer"] == emails["email"], "left_anti")
             .select("partition", "offset", "customer", "score"))
+
+
+SCORE_RANGE = (-20.0, 20.0)  # scores are multiples of 0.5 in this range
+
+
+def score_quality(records: DataFrame) -> DataFrame:
+    """Counts of score records failing each quality check, one row per check.
+
+    Checks: the value is not a JSON object; customer missing; key differs
+    from the customer; score missing, sent as text, out of range or not a
+    multiple of 0.5; riskDate missing; and redeliveries (the same key and
+    value again at a later offset). One aggregate over the records, plus one
+    grouped count for redeliveries; both aggregate partially before the
+    shuffle.
+    """
+    text = P.payload_to_text(F.col("value"))
+    parsed = F.from_json(text, SCORE_EVENT)
+    score_kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), "$.score", "variant"))
+    lo, hi = SCORE_RANGE
+    flags = records.select(
+        (~P.is_json_object(text)).alias("not_json"),
+        (P.is_json_object(text) & parsed.getField("customer").isNull()).alias("customer_missing"),
+        (parsed.getField("customer").isNotNull()
+         & ~P.payload_to_text(F.col("key")).eqNullSafe(parsed.getField("customer"))).alias("key_differs"),
+        (P.is_json_object(text) & parsed.getField("score").isNull()).alias("score_missing"),
+        (score_kind == "STRING").alias("score_as_text"),
+        (~parsed.getField("score").between(lo, hi)).alias("score_out_of_range"),
+        ((parsed.getField("score") * 2) != F.floor(parsed.getField("score") * 2)).alias("score_not_half_step"),
+        (P.is_json_object(text) & parsed.getField("riskDate").isNull()).alias("risk_date_missing"))
+    checks = flags.columns
+    totals = flags.agg(F.count(F.lit(1)).alias("records"),
+                       *[F.count(F.when(F.col(c), 1)).alias(c) for c in checks])
+    stacked = totals.select("records", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("check"), F.col(c).alias("failed")) for c in checks])).alias("r"))
+    per_check = stacked.select("r.check", "r.failed", "records")
+    copies = (records.groupBy("topic", "partition", "key", "value").agg(F.count(F.lit(1)).alias("n"))
+              .agg(F.sum(F.col("n") - 1).alias("failed"), F.sum("n").alias("records"))
+              .select(F.lit("redelivered").alias("check"),
+                      F.coalesce("failed", F.lit(0)).cast("long").alias("failed"),
+                      F.coalesce("records", F.lit(0)).cast("long").alias("records")))
+    return per_check.unionByName(copies)

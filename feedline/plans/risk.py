@@ -111,3 +111,8 @@ def risk_with_latest_customer(spark: SparkSession, base: str) -> DataFrame:
 def unmatched_scores(spark: SparkSession, base: str) -> DataFrame:
     """Score records that no valid customer record matches."""
     return R.unmatched_scores(scores(spark, base), customers(spark, base))
+
+
+def risk_quality_check(spark: SparkSession, base: str) -> DataFrame:
+    """Quality report of the published scores: failing records per check."""
+    return R.score_quality(score_records(spark, base))

@@ -106,22 +106,3 @@ def kafka_options(bootstrap_servers: str, *, subscribe: str | None = None,
 def kafka_stream(spark: SparkSession, **options) -> DataFrame:
     """A live topic as a stream; needs the Kafka connector on the classpath."""
     return spark.readStream.format("kafka").options(**kafka_options(**options)).load()
-
-
-def write_segments(log: DataFrame, folder: str, segments: int) -> str:
-    """Write a topic log as up to ``segments`` files, each a stretch of append time.
-
-    This is the layout of an offline topic: replayed with one file per
-    trigger, the log arrives in append-time order, in several micro-batches.
-    Only the two time bounds (one aggregate row) reach the driver.
-    """
-    bounds = log.agg(F.min(F.unix_micros("timestamp")).alias("lo"),
-                     F.max(F.unix_micros("timestamp")).alias("hi")).first()
-    lo = bounds["lo"] or 0
-    span = float((bounds["hi"] or 0) - lo + 1)
-    seg = F.floor((F.unix_micros("timestamp") - F.lit(lo)) / F.lit(span) * segments)
-    staged = (log.withColumn("_segment", seg.cast("int"))
-              .repartitionByRange(segments, "_segment")
-              .drop("_segment"))
-    staged.write.mode("errorifexists").parquet(folder)
-    return folder

@@ -27,19 +27,17 @@ def read(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path(base, name))
 
 
-def stream(spark: SparkSession, folder: str, name: str | None = None,
+def stream(spark: SparkSession, folder: str, name: str, file_glob: str | None = None,
            max_files_per_trigger: int | None = 1) -> DataFrame:
-    """A folder of files of table ``name`` as a stream, one file per trigger.
+    """Files of table ``name`` in ``folder`` as a stream, ``max_files_per_trigger`` at a time.
 
-    With ``name`` given, only the file ``<name>.parquet`` of the folder is
-    read (a folder of tables); otherwise every Parquet file in the folder is
-    (a folder of segments of one table, schema from ``name`` or the log's).
+    ``folder`` is either a folder of segment files of the one table, or a
+    folder of tables with ``file_glob`` naming the table's file.
     """
     ensure_utc(spark)
-    schema = SCHEMAS[name] if name else BROKER_RECORD
-    reader = spark.readStream.schema(schema).format("parquet")
-    if name:
-        reader = reader.option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name]).format("parquet")
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(folder)
