@@ -27,7 +27,8 @@ def varint_long(n: Column) -> Column:
     for k in range(10):
         rest = F.shiftrightunsigned(z, 7 * k)
         group = rest.bitwiseAND(F.lit(0x7F))
-        more = F.shiftrightunsigned(z, 7 * (k + 1)) != 0
+        # Shift counts wrap at 64, so the tenth byte is always the last.
+        more = (F.shiftrightunsigned(z, 7 * (k + 1)) != 0) if k < 9 else F.lit(False)
         byte = F.when(more, group.bitwiseOR(F.lit(0x80))).otherwise(group)
         emitted = F.lit(True) if k == 0 else (rest != 0)
         parts.append(F.when(emitted, _byte_hex(byte)).otherwise(F.lit("")))
