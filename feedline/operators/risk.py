@@ -17,6 +17,17 @@ from feedline.schemas import CHANGE_ENVELOPE, CUSTOMER, SCORE_EVENT
 RECORD = ["topic", "partition", "offset", "timestamp"]
 
 
+def parsed_once(df: DataFrame, value: F.Column, name: str) -> DataFrame:
+    """Adds ``value`` as column ``name``, computed once per row.
+
+    Catalyst moves filters below projections by copying the projected
+    expression into the filter, so a filter on a JSON field would parse the
+    JSON again. A one-element ``explode`` is a barrier no filter on its
+    output can cross, so each payload is parsed exactly once.
+    """
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
 def parse_scores(records: DataFrame, with_corrupt: bool = False) -> DataFrame:
     """One row per score record: coordinates, ``customer``, ``score``, ``riskDate``.
 
@@ -25,14 +36,15 @@ def parse_scores(records: DataFrame, with_corrupt: bool = False) -> DataFrame:
     value that is not one complete JSON object.
     """
     text = P.payload_to_text(F.col("value"))
-    parsed = F.from_json(text, SCORE_EVENT)
+    fields = [F.from_json(text, SCORE_EVENT).alias("parsed")]
+    if with_corrupt:
+        fields.append(F.when(~P.is_json_object(text), text).alias("corrupt"))
+    parsed = parsed_once(records.select(*RECORD, "value"), F.struct(*fields), "_score")
     cols = [F.col(c) for c in RECORD] + [
-        parsed.getField("customer").alias("customer"),
-        parsed.getField("score").alias("score"),
-        parsed.getField("riskDate").alias("riskDate")]
+        F.col("_score.parsed").getField(f.name).alias(f.name) for f in SCORE_EVENT.fields]
     if with_corrupt:
-        cols.append(F.when(~P.is_json_object(text), text).alias("corrupt"))
-    return records.select(*cols)
+        cols.append(F.col("_score.corrupt").alias("corrupt"))
+    return parsed.select(*cols)
 
 
 def decode_envelopes(records: DataFrame) -> DataFrame:
@@ -41,20 +53,22 @@ def decode_envelopes(records: DataFrame) -> DataFrame:
     Columns: coordinates, ``value_text``, ``entries`` (the ``zSetEntries``
     array), ``set_name`` and ``element_text`` (base64-decoded, null when not
     valid base64), ``element`` and the customer fields parsed from the text.
-    Only the field spelled exactly ``zSetEntries`` is read.
+    Only the field spelled exactly ``zSetEntries`` is read. The envelope and
+    the customer JSON are each parsed once per record.
     """
     text = P.payload_to_text(F.col("value"))
-    envelope = F.from_json(text, CHANGE_ENVELOPE)
-    decoded = records.select(
-        *RECORD, text.alias("value_text"),
-        envelope.getField("key").alias("set_key"),
-        envelope.getField("zSetEntries").alias("entries"))
+    envelope = F.struct(text.alias("value_text"), F.from_json(text, CHANGE_ENVELOPE).alias("env"))
+    decoded = parsed_once(records.select(*RECORD, "value"), envelope, "_env").select(
+        *RECORD, F.col("_env.value_text").alias("value_text"),
+        F.col("_env.env.key").alias("set_key"),
+        F.col("_env.env.zSetEntries").alias("entries"))
     decoded = decoded.select(
         "*", P.decode_base64(F.col("set_key")).alias("set_name"),
         P.first_entry(F.col("entries")).alias("element"))
     decoded = decoded.withColumn("element_text", P.decode_base64(F.col("element")))
-    customer = F.from_json(F.col("element_text"), CUSTOMER)
-    return decoded.select("*", *[customer.getField(f.name).alias(f.name) for f in CUSTOMER.fields])
+    decoded = parsed_once(decoded, F.from_json(F.col("element_text"), CUSTOMER), "_customer")
+    return decoded.select(*[c for c in decoded.columns if c != "_customer"],
+                          *[F.col("_customer").getField(f.name).alias(f.name) for f in CUSTOMER.fields])
 
 
 def is_customer(decoded: DataFrame):

@@ -137,14 +137,28 @@ def platform_state(transitions: DataFrame) -> DataFrame:
                     F.col("_slot.train_status").alias("train_status")))
 
 
-def station_platforms(stations: DataFrame, state: DataFrame) -> DataFrame:
-    """Train id and status at platforms a and b of each board station."""
-    def slot(direction, field):
-        return F.max(F.when(F.col("direction") == direction, F.col(field)))
-
-    wide = state.groupBy("line", "station_id").agg(
-        slot("a", "train_id").alias("train_a"), slot("a", "train_status").alias("status_a"),
-        slot("b", "train_id").alias("train_b"), slot("b", "train_status").alias("status_b"))
+def platform_slots(transitions: DataFrame) -> DataFrame:
+    """Train id and status at platforms a and b per (line, station_id), in one aggregate.
+
+    Each platform's value is the ``max_by`` over that platform's transitions
+    only, so the per-slot state and its pivot to two columns take a single
+    shuffle (partial aggregation first, so the hub station costs one buffer
+    per task).
+    """
+    def slot(direction: str):
+        won = F.when(F.col("direction") == direction, F.struct(*TRANSITION_ORDER))
+        return F.max_by(F.struct("train_id", "train_status"), won)
+
+    return (transitions.groupBy("line", "station_id")
+            .agg(slot("a").alias("_a"), slot("b").alias("_b"))
+            .select("line", "station_id",
+                    F.col("_a.train_id").alias("train_a"), F.col("_a.train_status").alias("status_a"),
+                    F.col("_b.train_id").alias("train_b"), F.col("_b.train_status").alias("status_b")))
+
+
+def station_platforms(stations: DataFrame, transitions: DataFrame) -> DataFrame:
+    """Platforms a and b of each board station, from its known transitions; null when empty."""
+    wide = platform_slots(known_station_filter(transitions, stations))
     return stations.select("line", "station_id").join(wide, ["line", "station_id"], "left")
 
 
@@ -215,14 +229,22 @@ def board_order(stations: DataFrame) -> DataFrame:
             .drop("_rank", "_offset"))
 
 
-def status_board(stations: DataFrame, state: DataFrame, counts: DataFrame) -> DataFrame:
-    """The board: per (line, station_id) colour, name, order, trains and entries."""
-    platforms = station_platforms(stations, state).select("line", "station_id", "train_a", "train_b")
-    entries = station_entries(stations, counts)
-    board = (stations.select("line", "station_id", "station_name", "order")
-             .join(platforms, ["line", "station_id"], "left")
-             .join(entries, ["line", "station_id"], "left")
+def status_board(stations: DataFrame, transitions: DataFrame, counts: DataFrame) -> DataFrame:
+    """The board: per (line, station_id) colour, name, order, trains and entries.
+
+    Positions come from the station list alone; the platform slots (one row
+    per station with transitions) and the entry counts (one row per station
+    id) are joined to it, so every join is between small frames.
+    """
+    slots = platform_slots(known_station_filter(transitions, stations)).select(
+        "line", "station_id", "train_a", "train_b")
+    entries = counts.select(F.col("station_id").cast("long").alias("station_id"),
+                            F.col("count").alias("_count"))
+    board = (board_order(stations.select("line", "station_id", "station_name", "order"))
+             .join(slots, ["line", "station_id"], "left")
+             .join(entries, "station_id", "left")
+             .withColumn("entries", F.coalesce("_count", F.lit(0)).cast("long"))
              .withColumn("color_code", D.line_color_code(F.col("line"))))
-    return board_order(board).select(
+    return board.select(
         "position", "line", "color_code", "station_id", "station_name", "order",
         "train_a", "train_b", "entries")

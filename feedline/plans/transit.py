@@ -239,20 +239,13 @@ def count_current_rows(spark: SparkSession, base: str) -> DataFrame:
     return X.count_current_rows(entries(spark, base))
 
 
-def _board_state(spark: SparkSession, base: str):
-    stations = X.board_stations(stops(spark, base))
-    known = X.known_station_filter(transitions(spark, base), stations)
-    return stations, X.platform_state(known)
-
-
 def station_entries(spark: SparkSession, base: str) -> DataFrame:
     stations = X.board_stations(stops(spark, base))
     return X.station_entries(stations, X.count_by_station(entries(spark, base)))
 
 
 def station_platforms(spark: SparkSession, base: str) -> DataFrame:
-    stations, state = _board_state(spark, base)
-    return X.station_platforms(stations, state)
+    return X.station_platforms(X.board_stations(stops(spark, base)), transitions(spark, base))
 
 
 def require_topics(log: DataFrame, prefix: str = topics.PREFIX) -> None:
@@ -273,8 +266,8 @@ def status_board_and_weather(spark: SparkSession, base: str,
     log = transit_log(spark, base)
     if check_sources:
         require_topics(log)
-    stations, state = _board_state(spark, base)
-    board = X.status_board(stations, state, X.count_by_station(entries(spark, base)))
+    stations = X.board_stations(stops(spark, base))
+    board = X.status_board(stations, transitions(spark, base), X.count_by_station(entries(spark, base)))
     return board, weather_board(spark, base)
 
 
