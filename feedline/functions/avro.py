@@ -1,10 +1,7 @@
-"""Avro binary encoding as Spark column expressions.
+"""Column functions for the 5-byte header of registry-framed messages.
 
-Everything here is built from native functions (shifts, ``hex``/``unhex``,
-``concat`` on binary), so encoding stays inside whole-stage codegen. The
-encodings follow the Avro specification: ints and longs as zig-zag varints,
-strings as a long length and UTF-8 bytes, a ``["null", t]`` union as the
-branch index and then the value, a float as 4 little-endian IEEE 754 bytes.
+Message bodies are encoded and decoded in Arrow batches by
+:mod:`feedline.operators.avro`; the header is plain bytes, built here.
 """
 
 from __future__ import annotations
@@ -12,75 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedline.schemas import AvroRecord
-
-
-def _byte_hex(value: Column) -> Column:
-    return F.lpad(F.hex(value), 2, "0")
-
-
-def varint_long(n: Column) -> Column:
-    """Zig-zag varint of a long (an int is encoded the same way)."""
-    n = n.cast("long")
-    z = F.shiftleft(n, 1).bitwiseXOR(F.shiftright(n, 63))
-    parts = []
-    for k in range(10):
-        rest = F.shiftrightunsigned(z, 7 * k)
-        group = rest.bitwiseAND(F.lit(0x7F))
-        # Shift counts wrap at 64, so the tenth byte is always the last.
-        more = (F.shiftrightunsigned(z, 7 * (k + 1)) != 0) if k < 9 else F.lit(False)
-        byte = F.when(more, group.bitwiseOR(F.lit(0x80))).otherwise(group)
-        emitted = F.lit(True) if k == 0 else (rest != 0)
-        parts.append(F.when(emitted, _byte_hex(byte)).otherwise(F.lit("")))
-    return F.unhex(F.concat(*parts))
-
-
-def avro_string(s: Column) -> Column:
-    data = F.encode(s, "UTF-8")
-    return F.concat(varint_long(F.octet_length(data)), data)
-
-
-def _bind(value: Column, body) -> Column:
-    """Evaluate ``value`` once and pass it to ``body`` (a lambda over columns)."""
-    return F.transform(F.array(value), body)[0]
-
-
-def float_bits(x: Column) -> Column:
-    """IEEE 754 single-precision bit pattern of a float, as a long.
-
-    A float is exact as a double, so the exponent is found from ``log2`` and
-    corrected by one where rounding put it off, and the mantissa is exact.
-    """
-    def from_exponent(d: Column, a: Column, guess: Column) -> Column:
-        e = (F.when(F.pow(F.lit(2.0), guess) > a, guess - 1)
-             .when(F.pow(F.lit(2.0), guess + 1) <= a, guess + 1)
-             .otherwise(guess))
-        return _bind(e, lambda ex: F.when(
-            ex >= -126,
-            (ex + 127).cast("long") * (1 << 23)
-            + ((a / F.pow(F.lit(2.0), ex) - 1) * (1 << 23)).cast("long"))
-            .otherwise((a * F.pow(F.lit(2.0), F.lit(149))).cast("long")))
-
-    def bits(d: Column) -> Column:
-        a = F.abs(d)
-        # -0.0 compares equal to 0.0; its text keeps the sign.
-        negative = (d < 0) | ((d == 0) & d.cast("string").startswith("-"))
-        sign = F.when(negative, F.lit(1 << 31)).otherwise(F.lit(0)).cast("long")
-        finite = _bind(F.floor(F.log2(F.when(a > 0, a))),
-                       lambda g: from_exponent(d, a, g))
-        return (F.when(d.isNull(), F.lit(None).cast("long"))
-                .when(F.isnan(d), F.lit(0x7FC00000).cast("long"))
-                .when(a == float("inf"), sign + F.lit(0x7F800000))
-                .when(a == 0, sign)
-                .otherwise(sign + finite))
-
-    return _bind(x.cast("double"), bits)
-
-
-def avro_float(x: Column) -> Column:
-    return _bind(float_bits(x), lambda b: F.unhex(F.concat(*[
-        _byte_hex(F.shiftright(b, 8 * k).bitwiseAND(F.lit(0xFF))) for k in range(4)])))
-
 
 def header(schema_id: int | Column) -> Column:
     """Byte 0 then the schema id as 4 big-endian bytes."""
@@ -88,26 +16,6 @@ def header(schema_id: int | Column) -> Column:
     return F.unhex(F.concat(F.lit("00"), F.lpad(F.hex(sid.cast("long")), 8, "0")))
 
 
-_ENCODERS = {"int": varint_long, "long": varint_long, "string": avro_string, "float": avro_float}
-
-
-def encode_field(value: Column, avro_type) -> Column:
-    if isinstance(avro_type, (list, tuple)):
-        inner = _ENCODERS[avro_type[1]](value)
-        return F.when(value.isNull(), F.unhex(F.lit("00"))).otherwise(
-            F.concat(F.unhex(F.lit("02")), inner))
-    return _ENCODERS[avro_type](value)
-
-
-def encode_record(record: AvroRecord, columns: dict[str, Column] | None = None) -> Column:
-    """Headered Avro message for ``record`` from same-named (or given) columns."""
-    columns = columns or {}
-    parts = [header(record.schema_id)]
-    for name, avro_type in record.fields:
-        parts.append(encode_field(columns.get(name, F.col(name)), avro_type))
-    return F.concat(*parts)
-
-
-def event_key(record: AvroRecord, event_ms: Column) -> Column:
-    """The ``{timestamp}`` key message for an event time in epoch milliseconds."""
-    return encode_record(record, {record.fields[0][0]: event_ms})
+def with_schema_id(message: Column, schema_id: Column) -> Column:
+    """``message`` with its header's schema id replaced."""
+    return F.concat(header(schema_id), F.substring(message, 6, 1 << 30))

@@ -272,3 +272,157 @@ def decode_by_kind(df: DataFrame, kind_column: str,
 
     needed = list(dict.fromkeys(names + [key_column, value_column]))
     return df.select(*needed).mapInArrow(run, out_schema)
+
+
+# --- encoding ---------------------------------------------------------------
+
+def _varint_parts(u: np.ndarray):
+    """(length, bytes[10, n]) of unsigned varints."""
+    u = u.astype(np.uint64)
+    length = np.ones(u.shape[0], dtype=np.int64)
+    for k in range(1, 10):
+        length += (u >> np.uint64(7 * k)) != 0
+    parts = np.empty((10, u.shape[0]), dtype=np.uint8)
+    for k in range(10):
+        group = ((u >> np.uint64(7 * k)) & np.uint64(0x7F)).astype(np.uint8)
+        parts[k] = np.where(k < length - 1, group | np.uint8(0x80), group)
+    return length, parts
+
+
+def _zigzag_encode(v: np.ndarray) -> np.ndarray:
+    v = v.astype(np.int64)
+    return ((v << np.int64(1)) ^ (v >> np.int64(63))).view(np.uint64)
+
+
+class _Field:
+    """One field's encoded pieces for every row: sizes and a writer."""
+
+    def __init__(self, sizes, write):
+        self.sizes = sizes
+        self.write = write
+
+
+def _varint_field(values: np.ndarray) -> _Field:
+    length, parts = _varint_parts(_zigzag_encode(values))
+
+    def write(out, pos, rows):
+        for k in range(10):
+            m = rows & (k < length)
+            out[pos[m] + k] = parts[k][m]
+    return _Field(length, write)
+
+
+def _string_field(arr: pa.Array) -> _Field:
+    if not pa.types.is_large_string(arr.type):
+        arr = arr.cast(pa.large_string())
+    n = len(arr)
+    bufs = arr.buffers()
+    offsets = np.frombuffer(bufs[1], dtype=np.int64)[arr.offset:arr.offset + n + 1]
+    data = np.frombuffer(bufs[2], dtype=np.uint8) if bufs[2] is not None else np.zeros(0, np.uint8)
+    starts, sizes = offsets[:-1], np.diff(offsets)
+    prefix = _varint_field(sizes)
+
+    def write(out, pos, rows):
+        prefix.write(out, pos, rows)
+        body = np.where(rows, sizes, 0)
+        dst = np.repeat(pos + prefix.sizes - np.concatenate([[0], np.cumsum(body)[:-1]]), body) \
+            + np.arange(body.sum(), dtype=np.int64)
+        src = np.repeat(starts - np.concatenate([[0], np.cumsum(body)[:-1]]), body) \
+            + np.arange(body.sum(), dtype=np.int64)
+        out[dst] = data[src]
+    return _Field(prefix.sizes + sizes, write)
+
+
+def _float_field(values: np.ndarray) -> _Field:
+    raw = np.ascontiguousarray(values.astype("<f4")).view(np.uint8).reshape(-1, 4)
+
+    def write(out, pos, rows):
+        for i in range(4):
+            out[pos[rows] + i] = raw[rows, i]
+    return _Field(np.full(values.shape[0], 4, dtype=np.int64), write)
+
+
+def _plain_field(arr: pa.Array, avro_type: str) -> tuple[_Field, np.ndarray]:
+    valid = (arr.is_valid().to_numpy(zero_copy_only=False) if arr.null_count
+             else np.ones(len(arr), dtype=bool))
+    if avro_type == "string":
+        return _string_field(arr.fill_null("")), valid
+    values = arr.fill_null(0).to_numpy(zero_copy_only=False)
+    if avro_type == "float":
+        return _float_field(values), valid
+    return _varint_field(values), valid
+
+
+def _union_field(arr: pa.Array, inner: str) -> _Field:
+    value, present = _plain_field(arr, inner)
+
+    def write(out, pos, rows):
+        out[pos[rows]] = np.where(present[rows], 2, 0).astype(np.uint8)
+        value.write(out, pos + 1, rows & present)
+    return _Field(1 + np.where(present, value.sizes, 0), write)
+
+
+def encode_batch(columns: dict[str, pa.Array], record: AvroRecord, n: int) -> pa.Array:
+    """Headered Avro messages for ``n`` rows; null where a required field is null."""
+    fields, ok = [], np.ones(n, dtype=bool)
+    for name, avro_type in record.fields:
+        arr = columns[name]
+        if isinstance(arr, pa.ChunkedArray):
+            arr = arr.combine_chunks()
+        if isinstance(avro_type, (list, tuple)):
+            fields.append(_union_field(arr, avro_type[1]))
+        else:
+            field, valid = _plain_field(arr, avro_type)
+            fields.append(field)
+            ok &= valid
+    sizes = 5 + sum(f.sizes for f in fields)
+    sizes = np.where(ok, sizes, 0)
+    offsets = np.zeros(n + 1, dtype=np.int64)
+    np.cumsum(sizes, out=offsets[1:])
+    out = np.zeros(int(offsets[-1]), dtype=np.uint8)
+    pos = offsets[:-1].copy()
+    header = np.frombuffer(bytes([0]) + record.schema_id.to_bytes(4, "big"), dtype=np.uint8)
+    for i in range(5):
+        out[pos[ok] + i] = header[i]
+    pos = pos + 5
+    for field in fields:
+        field.write(out, pos, ok)
+        pos = pos + np.where(ok, field.sizes, 0)
+    bitmap = np.packbits(ok, bitorder="little")
+    arr = pa.LargeBinaryArray.from_buffers(
+        pa.large_binary(), n, [pa.py_buffer(bitmap.tobytes()), pa.py_buffer(offsets),
+                               pa.py_buffer(out.tobytes())], null_count=int(n - ok.sum()))
+    return arr.cast(pa.binary())
+
+
+def encode_messages(df: DataFrame, key_record: AvroRecord, value_record: AvroRecord | None,
+                    keep: Sequence[str], key_columns: dict[str, str] | None = None) -> DataFrame:
+    """Adds ``key`` and ``value``: headered Avro messages of each row, in ``mapInArrow``.
+
+    ``key_columns`` maps the key record's fields to input columns (default:
+    same names); value fields are read from same-named columns. Output
+    columns: ``keep``, then ``key`` and ``value`` (absent without a value record).
+    """
+    key_columns = key_columns or {}
+    key_inputs = {name: key_columns.get(name, name) for name, _ in key_record.fields}
+    value_inputs = [name for name, _ in value_record.fields] if value_record else []
+    needed = list(dict.fromkeys(list(keep) + list(key_inputs.values()) + value_inputs))
+    source = df.select(*needed)
+    fields = [source.schema[c] for c in keep] + [T.StructField("key", T.BinaryType())]
+    if value_record is not None:
+        fields.append(T.StructField("value", T.BinaryType()))
+    out_schema = T.StructType(fields)
+    arrow_schema = _arrow_schema(out_schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n = batch.num_rows
+            cols = [batch.column(c) for c in keep]
+            cols.append(encode_batch({f: batch.column(c) for f, c in key_inputs.items()},
+                                     key_record, n))
+            if value_record is not None:
+                cols.append(encode_batch({f: batch.column(f) for f in value_inputs}, value_record, n))
+            cols = [c.cast(f.type) for c, f in zip(cols, arrow_schema)]
+            yield pa.RecordBatch.from_arrays(cols, schema=arrow_schema)
+
+    return source.mapInArrow(run, out_schema)

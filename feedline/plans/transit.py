@@ -15,7 +15,7 @@ from feedline import topics
 from feedline.functions import avro as AV
 from feedline.functions import display as D
 from feedline.operators import transit as X
-from feedline.operators.avro import decode_by_kind, decode_messages
+from feedline.operators.avro import decode_by_kind, decode_messages, encode_messages
 from feedline.session import run_dir
 from feedline.sources import broker, tables
 
@@ -92,17 +92,19 @@ def event_key_millis(spark: SparkSession, base: str) -> DataFrame:
     keys = decode_messages(transit_log(spark, base),
                            [S.ARRIVAL_KEY, S.TURNSTILE_KEY, S.WEATHER_KEY], None,
                            ["topic", "partition", "offset"]).where("key_ok")
-    event_time = F.timestamp_millis(F.col("event_ms"))
-    return keys.select(
-        "topic", "partition", "offset", "event_ms", event_time.alias("event_time"),
-        F.concat(AV.header(F.col("key_schema_id")),
-                 AV.varint_long(F.unix_millis(event_time))).alias("rebuilt"))
+    times = keys.select("topic", "partition", "offset", "event_ms", "key_schema_id",
+                        F.timestamp_millis(F.col("event_ms")).alias("event_time"))
+    times = times.withColumn("_ms", F.unix_millis("event_time"))
+    rebuilt = encode_messages(times, S.ARRIVAL_KEY, None,
+                              ["topic", "partition", "offset", "event_ms", "event_time", "key_schema_id"],
+                              {"timestamp": "_ms"})
+    return rebuilt.select("topic", "partition", "offset", "event_ms", "event_time",
+                          AV.with_schema_id(F.col("key"), F.col("key_schema_id")).alias("rebuilt"))
 
 
-def _published(rows: DataFrame, key: S.AvroRecord, value: S.AvroRecord) -> DataFrame:
-    return rows.select("topic", "partition", "offset",
-                       AV.event_key(key, F.col("event_ms")).alias("key"),
-                       AV.encode_record(value).alias("value"))
+def _published(rows: DataFrame, key: S.AvroRecord, value: S.AvroRecord,
+               keep=("topic", "partition", "offset")) -> DataFrame:
+    return encode_messages(rows, key, value, list(keep), {"timestamp": "event_ms"})
 
 
 def avro_topic_publish(spark: SparkSession, base: str) -> DataFrame:
@@ -120,14 +122,11 @@ def routed_records(spark: SparkSession, base: str) -> DataFrame:
     arr = X.decode_arrivals(log)
     arr = arr.join(names, arr["station_id"].cast("long") == names["station_id"], "left") \
         .select(arr["*"], names["station_name"].alias("_name"))
-    routed_arrivals = arr.select(
-        F.coalesce(D.station_topic_name(F.col("_name")), F.col("topic")).alias("topic"),
-        AV.event_key(S.ARRIVAL_KEY, F.col("event_ms")).alias("key"),
-        AV.encode_record(S.ARRIVAL_VALUE).alias("value"))
-    routed_entries = X.decode_turnstile(log).select(
-        F.lit(topics.turnstile_topic()).alias("topic"),
-        AV.event_key(S.TURNSTILE_KEY, F.col("event_ms")).alias("key"),
-        AV.encode_record(S.TURNSTILE_VALUE).alias("value"))
+    arr = arr.withColumn("topic", F.coalesce(D.station_topic_name(F.col("_name")), F.col("topic")))
+    routed_arrivals = _published(arr, S.ARRIVAL_KEY, S.ARRIVAL_VALUE, ["topic"])
+    routed_entries = _published(
+        X.decode_turnstile(log).withColumn("topic", F.lit(topics.turnstile_topic())),
+        S.TURNSTILE_KEY, S.TURNSTILE_VALUE, ["topic"])
     return routed_arrivals.unionByName(routed_entries)
 
 

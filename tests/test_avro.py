@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 
 from conftest import ODD, SMALL
 from feedline import schemas as S
-from feedline.functions import avro as AV
-from feedline.operators.avro import decode_messages
+from feedline.operators.avro import decode_messages, encode_messages
 from feedline.plans import transit
 from replay import TURNSTILE_FIELDS, decode
 
 
 def _encode(spark, record, rows, schema):
-    df = spark.createDataFrame(rows, schema)
-    return [bytes(r.m) for r in df.select(AV.encode_record(record).alias("m")).collect()]
+    df = spark.createDataFrame(rows, schema).withColumn("ms", F.lit(0).cast("long"))
+    out = encode_messages(df, S.ARRIVAL_KEY, record, [], {"timestamp": "ms"})
+    return [bytes(r.value) if r.value is not None else None for r in out.collect()]
 
 
 def test_turnstile_body_matches_hand_computed_bytes(spark):
@@ -41,16 +41,23 @@ def test_varints_and_unions(spark):
 def test_long_keys_round_trip(spark):
     values = [0, 1, -1, 1772497368060, -1772497368060, 2**63 - 1, -2**63]
     df = spark.createDataFrame([(v,) for v in values], "ms long")
-    keys = [bytes(r.k) for r in df.select(AV.event_key(S.ARRIVAL_KEY, F.col("ms")).alias("k")).collect()]
+    keys = [bytes(r.key) for r in encode_messages(df, S.ARRIVAL_KEY, None, [], {"timestamp": "ms"}).collect()]
     for v, k in zip(values, keys):
         assert decode(k, 101, [("timestamp", "long")]) == {"timestamp": v}
 
 
 def test_floats_are_bit_exact(spark):
     values = [0.0, -0.0, 41.9, -3.7, 1e-45, 3.4e38, float("inf"), float("-inf"), 70.0]
-    df = spark.createDataFrame([(v,) for v in values], "t float")
-    got = [bytes(r.b) for r in df.select(AV.avro_float(F.col("t")).alias("b")).collect()]
-    assert got == [struct.pack("<f", v) for v in values]
+    rows = [(v, "sunny") for v in values]
+    got = _encode(spark, S.WEATHER_VALUE, rows, "temperature float, status string")
+    assert [m[5:9] for m in got] == [struct.pack("<f", v) for v in values]
+
+
+def test_required_null_gives_no_message(spark):
+    got = _encode(spark, S.TURNSTILE_VALUE, [(1, None, "red"), (None, "A", "red"), (2, "B", "blue")],
+                  "station_id int, station_name string, line string")
+    assert got[0] is None and got[1] is None
+    assert decode(got[2], 104, TURNSTILE_FIELDS) == {"station_id": 2, "station_name": "B", "line": "blue"}
 
 
 @pytest.mark.parametrize("raw,ok", [

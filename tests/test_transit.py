@@ -8,9 +8,9 @@ import pytest
 
 import replay
 from conftest import ODD, SMALL, write_tables
-from feedline.functions import avro as AV
-from feedline.plans import transit
 from feedline import schemas as S
+from feedline.operators.avro import encode_messages
+from feedline.plans import transit
 
 BASES = pytest.mark.parametrize("base", [SMALL, ODD], ids=["sf0.001", "odd"])
 
@@ -136,10 +136,10 @@ def _arrival(spark, rows):
     from pyspark.sql import functions as F
     df = spark.createDataFrame(rows, "seq long, train_id string, station_id int, direction string, "
                                      "prev_station_id int, prev_direction string")
-    df = df.withColumn("line", F.lit("blue")).withColumn("train_status", F.lit("in_service"))
-    return [(bytes(r.k), bytes(r.v), r.seq) for r in df.select(
-        "seq", AV.event_key(S.ARRIVAL_KEY, F.col("seq") * 1000).alias("k"),
-        AV.encode_record(S.ARRIVAL_VALUE).alias("v")).collect()]
+    df = (df.withColumn("line", F.lit("blue")).withColumn("train_status", F.lit("in_service"))
+          .withColumn("ms", F.col("seq") * 1000))
+    out = encode_messages(df, S.ARRIVAL_KEY, S.ARRIVAL_VALUE, ["seq"], {"timestamp": "ms"})
+    return [(bytes(r.key), bytes(r.value), r.seq) for r in out.collect()]
 
 
 def _stop(stop_id, station_id, red=False, blue=False, green=False, order=0, name=None):
