@@ -79,7 +79,8 @@ def customer_birth_years(spark, args):
 
 
 def risk_join(spark, args):
-    scores = R.parse_scores(_topic(spark, args, "score_events", topics.SCORE_TOPIC))
+    scores = R.parse_scores(_topic(spark, args, "score_events", topics.SCORE_TOPIC),
+                            fields=("customer", "score"))
     customers = R.customer_birth_years(R.decode_envelopes(
         _topic(spark, args, "change_envelopes", topics.CHANGE_TOPIC)))
     joined = R.join_scores_to_customers(scores, customers)

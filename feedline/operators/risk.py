@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedline.functions import payloads as P
 from feedline.schemas import CHANGE_ENVELOPE, CUSTOMER, SCORE_EVENT
@@ -28,20 +29,23 @@ def parsed_once(df: DataFrame, value: F.Column, name: str) -> DataFrame:
     return df.select("*", F.explode(F.array(value)).alias(name))
 
 
-def parse_scores(records: DataFrame, with_corrupt: bool = False) -> DataFrame:
-    """One row per score record: coordinates, ``customer``, ``score``, ``riskDate``.
+def parse_scores(records: DataFrame, with_corrupt: bool = False,
+                 fields: tuple[str, ...] = ("customer", "score", "riskDate")) -> DataFrame:
+    """One row per score record: coordinates and the ``fields`` of the score schema.
 
     Fields are matched case-sensitively; a field of the wrong JSON type is
-    null on its own. With ``with_corrupt``, ``corrupt`` keeps the text of a
+    null on its own. Only the requested fields are converted (the date is
+    the costly one). With ``with_corrupt``, ``corrupt`` keeps the text of a
     value that is not one complete JSON object.
     """
     text = P.payload_to_text(F.col("value"))
-    fields = [F.from_json(text, SCORE_EVENT).alias("parsed")]
+    schema = T.StructType([f for f in SCORE_EVENT.fields if f.name in fields])
+    parts = [F.from_json(text, schema).alias("parsed")]
     if with_corrupt:
-        fields.append(F.when(~P.is_json_object(text), text).alias("corrupt"))
-    parsed = parsed_once(records.select(*RECORD, "value"), F.struct(*fields), "_score")
+        parts.append(F.when(~P.is_json_object(text), text).alias("corrupt"))
+    parsed = parsed_once(records.select(*RECORD, "value"), F.struct(*parts), "_score")
     cols = [F.col(c) for c in RECORD] + [
-        F.col("_score.parsed").getField(f.name).alias(f.name) for f in SCORE_EVENT.fields]
+        F.col("_score.parsed").getField(f.name).alias(f.name) for f in schema.fields]
     if with_corrupt:
         cols.append(F.col("_score.corrupt").alias("corrupt"))
     return parsed.select(*cols)

@@ -20,9 +20,11 @@ def score_records(spark: SparkSession, base: str) -> DataFrame:
     return tables.read(spark, base, "score_events")
 
 
-def scores(spark: SparkSession, base: str) -> DataFrame:
-    """Decoded score records of the score topic."""
-    return R.parse_scores(broker.topic_scan(score_records(spark, base), topics.SCORE_TOPIC))
+def scores(spark: SparkSession, base: str,
+           fields: tuple[str, ...] = ("customer", "score")) -> DataFrame:
+    """Decoded score records of the score topic (the fields the risk jobs use)."""
+    return R.parse_scores(broker.topic_scan(score_records(spark, base), topics.SCORE_TOPIC),
+                          fields=fields)
 
 
 def envelopes(spark: SparkSession, base: str) -> DataFrame:
@@ -76,8 +78,8 @@ def risk_scores(spark: SparkSession, base: str) -> DataFrame:
 
 
 def view_query(spark: SparkSession, base: str, view: str = "customer_risk") -> DataFrame:
-    """The decoded scores named as a view and queried in SQL."""
-    scores(spark, base).createOrReplaceTempView(view)
+    """The decoded scores (all three fields) named as a view and queried in SQL."""
+    scores(spark, base, ("customer", "score", "riskDate")).createOrReplaceTempView(view)
     return spark.sql(f"SELECT customer, score FROM {view}")
 
 

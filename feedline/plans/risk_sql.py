@@ -108,3 +108,27 @@ FROM decoded WHERE email IS NOT NULL AND birthDay IS NOT NULL"""
 BIRTH_YEAR = f"""WITH {_ENVELOPES}
 SELECT "partition", "offset", birthDay, split_part(birthDay, '-', 1) AS birthYear
 FROM decoded WHERE email IS NOT NULL AND birthDay IS NOT NULL"""
+
+DECODE_BASE64 = f"""WITH {_ENVELOPES}
+SELECT "partition", "offset",
+       CASE WHEN regexp_full_match(json_extract_string(j, '$.key'),
+                     '(?:[A-Za-z0-9+/]{{4}})*(?:[A-Za-z0-9+/]{{2}}==|[A-Za-z0-9+/]{{3}}=)?')
+            THEN try(decode(from_base64(json_extract_string(j, '$.key')))) END AS set_name,
+       element_text
+FROM decoded"""
+
+# riskDate is the calendar date written at the start of the ISO instant.
+PARSE_JSON_PAYLOAD = """WITH score_text AS (
+  SELECT "partition", "offset", try(decode(value)) AS v FROM score_events
+),
+score_obj AS (
+  SELECT *, CASE WHEN json_valid(v) THEN CASE WHEN json_type(v) = 'OBJECT' THEN v END END AS j
+  FROM score_text
+)
+SELECT "partition", "offset", json_extract_string(j, '$.customer') AS customer,
+       CASE WHEN json_type(j, '$.score') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT')
+            THEN CAST(json_extract_string(j, '$.score') AS FLOAT) END AS score,
+       CASE WHEN json_type(j, '$.riskDate') = 'VARCHAR'
+            THEN try_cast(left(json_extract_string(j, '$.riskDate'), 10) AS DATE) END AS riskDate,
+       CASE WHEN j IS NULL THEN v END AS corrupt
+FROM score_obj"""

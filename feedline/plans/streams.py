@@ -173,7 +173,8 @@ def status_board_stream(spark: SparkSession, base: str) -> DataFrame:
 def _risk_records(spark: SparkSession, scores_src: Waves, changes_src: Waves) -> DataFrame:
     score_log = tables.stream(spark, scores_src.folder, "score_events")
     change_log = tables.stream(spark, changes_src.folder, "change_envelopes")
-    scores = R.parse_scores(broker.topic_scan(score_log, topics.SCORE_TOPIC))
+    scores = R.parse_scores(broker.topic_scan(score_log, topics.SCORE_TOPIC),
+                            fields=("customer", "score"))
     customers = R.customer_birth_years(R.decode_envelopes(change_log))
     joined = R.join_scores_to_customers(scores, customers)
     return joined.select(*P.keyed_json(F.col("customer"), "customer", "score", "email", "birthYear"))
@@ -222,7 +223,8 @@ def console_sink(spark: SparkSession, base: str, rows: int = 20) -> DataFrame:
     run = run_dir(spark, "console_sink")
     source = stage(spark, base, "score_events", f"{run}/source")
     scores = R.parse_scores(broker.topic_scan(
-        _log_stream(spark, source, "score_events"), topics.SCORE_TOPIC)).select("customer", "score")
+        _log_stream(spark, source, "score_events"), topics.SCORE_TOPIC),
+        fields=("customer", "score")).select("customer", "score")
     run_in_waves([source], lambda: console.print_and_capture(
         scores, f"{run}/capture", f"{run}/checkpoint", rows=rows))
     return console.read_capture(spark, f"{run}/capture", SCORES)

@@ -13,6 +13,8 @@ from oracle import assert_same, duck
 CASES = [
     ("payload_to_text", risk.payload_to_text, risk_sql.PAYLOAD_TO_TEXT),
     ("first_entry", risk.first_entry, risk_sql.FIRST_ENTRY),
+    ("decode_base64", risk.decode_base64, risk_sql.DECODE_BASE64),
+    ("parse_json_payload", risk.parse_json_payload, risk_sql.PARSE_JSON_PAYLOAD),
     ("require_fields", risk.require_fields, risk_sql.REQUIRE_FIELDS),
     ("birth_year", risk.birth_year, risk_sql.BIRTH_YEAR),
     ("risk_scores", risk.risk_scores, risk_sql.RISK_SCORES),

@@ -203,3 +203,18 @@ def test_weather_defaults_and_truncation(spark, tmp_path):
                                "t float, s string")
     got = [r.h for r in df.select(weather_headline(F.col("t"), F.col("s")).alias("h")).collect()]
     assert got == ["41° | Partly Cloudy", "-3° | Partly Cloudy", "0° | Windy"]
+
+
+@BASES
+def test_decode_failures_count_the_rest(spark, base):
+    want = Counter()
+    for r in replay.records(base, "transit_log"):
+        for match, key_id, value_id, fields in [
+                (replay.ARRIVAL.search(r["topic"]), 101, 102, replay.ARRIVAL_FIELDS),
+                (r["topic"] == replay.TURNSTILE, 103, 104, replay.TURNSTILE_FIELDS),
+                (r["topic"] == replay.WEATHER, 105, 106, replay.WEATHER_FIELDS)]:
+            if match and (replay.key_ms(r["key"], key_id) is None
+                          or replay.decode(r["value"], value_id, fields) is None):
+                want[r["topic"]] += 1
+    got = {r.topic: r.failed for r in transit.decode_failures(spark, base).collect()}
+    assert got == dict(want)
