@@ -248,15 +248,16 @@ def station_platforms(spark: SparkSession, base: str) -> DataFrame:
 
 
 def require_topics(log: DataFrame, prefix: str = topics.PREFIX) -> None:
-    """Fail early when the arrival or turnstile topics are absent from the log."""
-    found = (log.where(F.col("topic").startswith(prefix + "."))
-             .select(F.when(F.col("topic").rlike(topics.arrival_pattern(prefix)), "arrivals")
-                     .when(F.col("topic") == topics.turnstile_topic(prefix), "turnstile")
-                     .alias("source"))
-             .where(F.col("source").isNotNull()).distinct().limit(2).collect())
-    missing = {"arrivals", "turnstile"} - {r["source"] for r in found}
+    """Fail early when the arrival or turnstile topics are absent from the log.
+
+    Each test is a ``take(1)``, which scans partitions incrementally and
+    stops at the first matching record.
+    """
+    sources = {"arrivals": broker.topic_pattern_scan(log, topics.arrival_pattern(prefix)),
+               "turnstile": broker.topic_scan(log, topics.turnstile_topic(prefix))}
+    missing = [name for name, records in sources.items() if not records.select("topic").take(1)]
     if missing:
-        raise RuntimeError(f"source topics missing from the log: {sorted(missing)}")
+        raise RuntimeError(f"source topics missing from the log: {missing}")
 
 
 def status_board_and_weather(spark: SparkSession, base: str,

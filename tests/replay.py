@@ -1,4 +1,4 @@
-"""Brute-force reference results computed record by record in plain Python.
+"""Brute-force expected results computed record by record in plain Python.
 
 These re-derive what the transit jobs return by reading the Parquet tables
 with pyarrow, decoding each Avro message with a straightforward byte
