@@ -83,7 +83,7 @@ def risk_join(spark, args):
                             fields=("customer", "score"))
     customers = R.customer_birth_years(R.decode_envelopes(
         _topic(spark, args, "change_envelopes", topics.CHANGE_TOPIC)))
-    joined = R.join_scores_to_customers(scores, customers)
+    joined = R.join_scores_to_customers(scores, customers, args.salt_buckets)
     records = joined.select(*P.keyed_json(F.col("customer"), "customer", "score", "email", "birthYear"))
     checkpoint = _checkpoint(spark, args, "risk-join")
     if args.bootstrap:
@@ -146,6 +146,8 @@ def main(argv=None) -> None:
     parser.add_argument("--trigger", help="processing-time trigger, e.g. '10 seconds'; "
                                           "default: process what is available and stop")
     parser.add_argument("--files-per-trigger", type=int, default=1)
+    parser.add_argument("--salt-buckets", type=int, default=8,
+                        help="state partitions one customer's scores spread over in the join")
     parser.add_argument("--jdbc-url")
     parser.add_argument("--poll-seconds", type=float, default=300)
     parser.add_argument("--polls", type=int, default=0, help="stop after this many polls")

@@ -110,19 +110,33 @@ def rejected_envelopes(decoded: DataFrame) -> DataFrame:
             .select("partition", "offset", "set_name", rejection_reason().alias("reason")))
 
 
-def join_scores_to_customers(scores: DataFrame, customers: DataFrame) -> DataFrame:
+def join_scores_to_customers(scores: DataFrame, customers: DataFrame,
+                             salt_buckets: int = 1) -> DataFrame:
     """Inner join on exact, case-sensitive ``customer = email``.
 
     Every (score, customer record) pair is kept, so a customer written twice
     doubles its scores; null customers never match. On batch input AQE turns
     the join into a broadcast when the customer side measures small, and
-    splits the hot customer's partition otherwise; on streams it is the
-    symmetric hash join with state kept for every key.
+    splits the hot customer's partition otherwise.
+
+    With ``salt_buckets`` > 1 (for streams, where the symmetric hash join
+    keeps both sides in state by key), each score gets a salt from its record
+    coordinates and each customer row is repeated once per salt, so one busy
+    customer's scores spread over that many state partitions. The salt is a
+    hash of (topic, partition, offset), so a retried micro-batch salts alike,
+    and the result is the same as without salting.
     """
-    s = scores.select("customer", "score")
+    s = scores.select("customer", "score", *[c for c in ("topic", "partition", "offset")
+                                             if salt_buckets > 1])
     c = customers.select("email", "birthYear")
-    return s.join(c, s["customer"] == c["email"], "inner").select(
-        "customer", "score", "email", "birthYear")
+    if salt_buckets > 1:
+        s = s.withColumn("_salt", F.pmod(F.xxhash64("topic", "partition", "offset"),
+                                         F.lit(salt_buckets)).cast("int"))
+        c = c.withColumn("_csalt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+        cond = (s["customer"] == c["email"]) & (s["_salt"] == c["_csalt"])
+    else:
+        cond = s["customer"] == c["email"]
+    return s.join(c, cond, "inner").select("customer", "score", "email", "birthYear")
 
 
 def latest_customers(customers: DataFrame) -> DataFrame:

@@ -29,6 +29,7 @@ from feedline.streaming.runner import Waves, run_available
 
 WAVES = 2
 FILES_PER_WAVE = 2
+JOIN_SALT_BUCKETS = 8  # state partitions one customer's scores spread over
 
 JOINED = T.StructType([
     T.StructField("customer", T.StringType()), T.StructField("score", T.FloatType()),
@@ -176,7 +177,7 @@ def _risk_records(spark: SparkSession, scores_src: Waves, changes_src: Waves) ->
     scores = R.parse_scores(broker.topic_scan(score_log, topics.SCORE_TOPIC),
                             fields=("customer", "score"))
     customers = R.customer_birth_years(R.decode_envelopes(change_log))
-    joined = R.join_scores_to_customers(scores, customers)
+    joined = R.join_scores_to_customers(scores, customers, JOIN_SALT_BUCKETS)
     return joined.select(*P.keyed_json(F.col("customer"), "customer", "score", "email", "birthYear"))
 
 

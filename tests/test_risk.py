@@ -116,3 +116,10 @@ def test_quality_check_counts(spark):
     assert report["redelivered"][1] == total
     assert all(records == total for _, records in report.values())
     assert 0 < report["not_json"][0] < total
+
+
+def test_salted_join_equals_plain_join(spark):
+    from feedline.operators import risk as R
+    plain = R.join_scores_to_customers(risk.scores(spark, ODD), risk.customers(spark, ODD))
+    salted = R.join_scores_to_customers(risk.scores(spark, ODD), risk.customers(spark, ODD), 8)
+    assert plain.exceptAll(salted).count() == 0 and salted.exceptAll(plain).count() == 0
