@@ -100,14 +100,14 @@ def rejection_reason() -> F.Column:
             .otherwise("missing_fields"))
 
 
-def rejected_envelopes(decoded: DataFrame) -> DataFrame:
+def rejected_envelopes(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Change records that give no customer, with the first reason that applies.
 
     Exactly the records :func:`customer_records` drops, so together they
-    account for every record.
+    account for every record. ``keep`` adds more columns of the record.
     """
     return (decoded.where(~is_customer(decoded))
-            .select("partition", "offset", "set_name", rejection_reason().alias("reason")))
+            .select("partition", "offset", "set_name", rejection_reason().alias("reason"), *keep))
 
 
 def join_scores_to_customers(scores: DataFrame, customers: DataFrame,

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from feedline import topics
 from feedline.functions import payloads as P
 from feedline.operators import risk as R
+from feedline.session import run_dir
 from feedline.sources import broker, tables
 
 
@@ -88,9 +89,17 @@ def customer_birth_years(spark: SparkSession, base: str) -> DataFrame:
     return customers(spark, base).select("email", "birthYear")
 
 
-def rejected_envelopes(spark: SparkSession, base: str) -> DataFrame:
-    """Change records that yield no customer, with the reason."""
-    return R.rejected_envelopes(envelopes(spark, base))
+def rejected_envelopes(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Change records that yield no customer, with the reason, written to a quarantine table.
+
+    The quarantine (under ``folder``, a new run folder by default) keeps the
+    record's coordinates, reason and raw value; the job returns it read back.
+    """
+    folder = folder or f"{run_dir(spark, 'rejected_envelopes')}/quarantine"
+    decoded = envelopes(spark, base)
+    (R.rejected_envelopes(decoded, keep=("topic", "timestamp", "value_text"))
+     .write.parquet(folder))
+    return spark.read.parquet(folder).select("partition", "offset", "set_name", "reason")
 
 
 def risk_with_birth_year(spark: SparkSession, base: str) -> DataFrame:
