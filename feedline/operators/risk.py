@@ -172,19 +172,23 @@ def score_quality(records: DataFrame) -> DataFrame:
     shuffle.
     """
     text = P.payload_to_text(F.col("value"))
-    parsed = F.from_json(text, SCORE_EVENT)
-    score_kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), "$.score", "variant"))
+    once = parsed_once(records.select("key", "value"), F.struct(
+        F.from_json(text, SCORE_EVENT).alias("p"),
+        P.is_json_object(text).alias("obj"),
+        F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), "$.score", "variant")).alias("kind"),
+        P.payload_to_text(F.col("key")).alias("key_text")), "_q")
+    parsed, obj = F.col("_q.p"), F.col("_q.obj")
     lo, hi = SCORE_RANGE
-    flags = records.select(
-        (~P.is_json_object(text)).alias("not_json"),
-        (P.is_json_object(text) & parsed.getField("customer").isNull()).alias("customer_missing"),
+    flags = once.select(
+        (~obj).alias("not_json"),
+        (obj & parsed.getField("customer").isNull()).alias("customer_missing"),
         (parsed.getField("customer").isNotNull()
-         & ~P.payload_to_text(F.col("key")).eqNullSafe(parsed.getField("customer"))).alias("key_differs"),
-        (P.is_json_object(text) & parsed.getField("score").isNull()).alias("score_missing"),
-        (score_kind == "STRING").alias("score_as_text"),
+         & ~F.col("_q.key_text").eqNullSafe(parsed.getField("customer"))).alias("key_differs"),
+        (obj & parsed.getField("score").isNull()).alias("score_missing"),
+        (F.col("_q.kind") == "STRING").alias("score_as_text"),
         (~parsed.getField("score").between(lo, hi)).alias("score_out_of_range"),
         ((parsed.getField("score") * 2) != F.floor(parsed.getField("score") * 2)).alias("score_not_half_step"),
-        (P.is_json_object(text) & parsed.getField("riskDate").isNull()).alias("risk_date_missing"))
+        (obj & parsed.getField("riskDate").isNull()).alias("risk_date_missing"))
     checks = flags.columns
     totals = flags.agg(F.count(F.lit(1)).alias("records"),
                        *[F.count(F.when(F.col(c), 1)).alias(c) for c in checks])

@@ -107,9 +107,15 @@ def risk_with_birth_year(spark: SparkSession, base: str) -> DataFrame:
     return R.join_scores_to_customers(scores(spark, base), customers(spark, base))
 
 
-def to_keyed_json(spark: SparkSession, base: str) -> DataFrame:
-    """The joined rows as (key, JSON value) records keyed by customer."""
+def to_keyed_json(spark: SparkSession, base: str, score_as_string: bool = False) -> DataFrame:
+    """The joined rows as (key, JSON value) records keyed by customer.
+
+    The score is a JSON number; ``score_as_string`` writes it as a JSON string
+    instead, for consumers that read it as text.
+    """
     joined = risk_with_birth_year(spark, base)
+    if score_as_string:
+        joined = joined.withColumn("score", F.col("score").cast("string"))
     return joined.select(*P.keyed_json(F.col("customer"), "customer", "score", "email", "birthYear"))
 
 

@@ -123,3 +123,8 @@ def test_salted_join_equals_plain_join(spark):
     plain = R.join_scores_to_customers(risk.scores(spark, ODD), risk.customers(spark, ODD))
     salted = R.join_scores_to_customers(risk.scores(spark, ODD), risk.customers(spark, ODD), 8)
     assert plain.exceptAll(salted).count() == 0 and salted.exceptAll(plain).count() == 0
+
+
+def test_score_can_be_published_as_text(spark):
+    rec = risk.to_keyed_json(spark, SMALL, score_as_string=True).where("value like '%score%'").first()
+    assert isinstance(json.loads(rec.value)["score"], str)
