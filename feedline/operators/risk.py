@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedline.functions import payloads as P
-from feedline.schemas import CHANGE_ENVELOPE, CUSTOMER, SCORE_EVENT
+from feedline.schemas import CHANGE_ENVELOPE, CUSTOMER, SCORE_EVENT, STEP_TEST
 
 RECORD = ["topic", "partition", "offset", "timestamp"]
 
@@ -201,3 +201,50 @@ def score_quality(records: DataFrame) -> DataFrame:
                       F.coalesce("failed", F.lit(0)).cast("long").alias("failed"),
                       F.coalesce("records", F.lit(0)).cast("long").alias("records")))
     return per_check.unionByName(copies)
+
+
+STEP_TEST_SET = "RapidStepTest"
+
+
+def step_tests(decoded: DataFrame) -> DataFrame:
+    """Distinct rapid step tests per customer email, with the step time in ms.
+
+    Tests are the first members of writes to the step-test set; a test
+    delivered or written more than once counts once. Tests without an email
+    or with no steps are left out.
+    """
+    parsed = parsed_once(decoded.where(F.col("set_name") == STEP_TEST_SET),
+                         F.from_json(F.col("element_text"), STEP_TEST), "_t")
+    tests = parsed.select(F.col("_t.customer.email").alias("email"), "_t.startTime",
+                          "_t.stopTime", "_t.testTime", "_t.totalSteps")
+    return (tests.where(F.col("email").isNotNull() & (F.col("totalSteps") > 0)
+                        & F.col("testTime").isNotNull() & F.col("startTime").isNotNull())
+            .dropDuplicates(["email", "startTime", "stopTime", "testTime", "totalSteps"])
+            .withColumn("step_ms", F.col("testTime") / F.col("totalSteps")))
+
+
+def step_trend_scores(tests: DataFrame, scores: DataFrame, limit: float = 20.0) -> DataFrame:
+    """Per customer: tests taken, mean and latest step time, a trend score, the published score.
+
+    The trend score is the latest test's step time against the mean of the
+    customer's earlier tests, as a percentage change (positive when the
+    latest test is faster), clipped to +-``limit`` and rounded to a multiple
+    of 0.5; null with a single test. ``published_score`` is the customer's
+    latest score record (greatest timestamp, partition, offset).
+    """
+    per_customer = tests.groupBy("email").agg(
+        F.count(F.lit(1)).alias("tests"),
+        F.sum("step_ms").alias("_total"),
+        F.max_by("step_ms", F.struct("startTime", "stopTime", "testTime")).alias("latest_step_ms"))
+    earlier = (F.col("_total") - F.col("latest_step_ms")) / (F.col("tests") - 1)
+    change = (earlier - F.col("latest_step_ms")) / earlier * 100
+    score = F.when(F.col("tests") > 1, F.round(F.greatest(F.least(change, F.lit(limit)),
+                                                          F.lit(-limit)) * 2) / 2)
+    trend = per_customer.select(
+        "email", "tests", (F.col("_total") / F.col("tests")).alias("mean_step_ms"),
+        "latest_step_ms", score.cast("float").alias("score"))
+    published = (scores.where(F.col("customer").isNotNull())
+                 .groupBy("customer")
+                 .agg(F.max_by("score", F.struct("timestamp", "partition", "offset")).alias("published_score"))
+                 .withColumnRenamed("customer", "email"))
+    return trend.join(published, "email", "left")

@@ -133,3 +133,9 @@ def unmatched_scores(spark: SparkSession, base: str) -> DataFrame:
 def risk_quality_check(spark: SparkSession, base: str) -> DataFrame:
     """Quality report of the published scores: failing records per check."""
     return R.score_quality(score_records(spark, base))
+
+
+def risk_score_calculation(spark: SparkSession, base: str) -> DataFrame:
+    """Trend risk score per customer from rapid step tests, beside the latest published score."""
+    tests = R.step_tests(envelopes(spark, base))
+    return R.step_trend_scores(tests, scores(spark, base))

@@ -45,6 +45,15 @@ CUSTOMER = T.StructType([
     T.StructField("birthDay", T.StringType()),
 ])
 
+# A rapid step test: a timed walk of ``totalSteps`` steps by one customer.
+STEP_TEST = T.StructType([
+    T.StructField("startTime", T.LongType()),
+    T.StructField("stopTime", T.LongType()),
+    T.StructField("testTime", T.LongType()),
+    T.StructField("totalSteps", T.IntegerType()),
+    T.StructField("customer", T.StructType([T.StructField("email", T.StringType())])),
+])
+
 SCORE_EVENT = T.StructType([
     T.StructField("customer", T.StringType()),
     T.StructField("score", T.FloatType()),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 
 import pytest
 
@@ -128,3 +129,53 @@ def test_salted_join_equals_plain_join(spark):
 def test_score_can_be_published_as_text(spark):
     rec = risk.to_keyed_json(spark, SMALL, score_as_string=True).where("value like '%score%'").first()
     assert isinstance(json.loads(rec.value)["score"], str)
+
+
+def _brute_step_scores(base):
+    import base64
+    import binascii
+    import re
+
+    import pyarrow.parquet as pq
+    tests = set()
+    for r in pq.read_table(f"{base}/change_envelopes.parquet").to_pylist():
+        try:
+            env = json.loads(r["value"])
+            key = base64.b64decode(env["key"], validate=True).decode()
+            element = env["zSetEntries"][0]["element"]
+            if key != "RapidStepTest" or not re.fullmatch(r"[A-Za-z0-9+/=]*", element):
+                continue
+            t = json.loads(base64.b64decode(element, validate=True))
+        except (ValueError, KeyError, IndexError, TypeError, binascii.Error):
+            continue
+        email = (t.get("customer") or {}).get("email")
+        if email is None or not t.get("totalSteps") or t.get("testTime") is None or t.get("startTime") is None:
+            continue
+        tests.add((email, t["startTime"], t.get("stopTime"), t["testTime"], t["totalSteps"]))
+    by_email = {}
+    for email, start, stop, test_time, steps in tests:
+        by_email.setdefault(email, []).append(((start, stop, test_time), test_time / steps))
+    out = {}
+    for email, rows in by_email.items():
+        rows.sort()
+        latest = rows[-1][1]
+        score = None
+        if len(rows) > 1:
+            earlier = sum(r[1] for r in rows[:-1]) / (len(rows) - 1)
+            change = max(-20.0, min(20.0, (earlier - latest) / earlier * 100))
+            doubled = change * 2  # halves round away from zero
+            score = math.copysign(math.floor(abs(doubled) + 0.5), doubled) / 2
+        out[email] = (len(rows), latest, score)
+    return out
+
+
+@pytest.mark.parametrize("base", [SMALL, ODD], ids=["sf0.001", "odd"])
+def test_step_scores_match_brute_force(spark, base):
+    want = _brute_step_scores(base)
+    got = {r.email: (r.tests, r.latest_step_ms, r.score)
+           for r in risk.risk_score_calculation(spark, base).collect()}
+    assert got.keys() == want.keys() and len(got) > 0
+    for email, (n, latest, score) in want.items():
+        assert got[email][0] == n
+        assert got[email][1] == pytest.approx(latest)
+        assert got[email][2] == score
