@@ -231,15 +231,16 @@ def console_sink(spark: SparkSession, base: str, rows: int = 20) -> DataFrame:
     return console.read_capture(spark, f"{run}/capture", SCORES)
 
 
-def stream_resume(spark: SparkSession, base: str) -> DataFrame:
+def stream_resume(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Stop the join and the board part-way; resume the join, replay the board.
 
     The join restarts from its checkpoint after each wave. The board runs
     over the first wave with one checkpoint and then starts again with a new
     checkpoint, replaying every file from the start; its final state is
-    written to ``board`` beside the join's sink.
+    written to ``board`` beside the join's sink, under ``folder`` (a new run
+    folder by default).
     """
-    run = run_dir(spark, "stream_resume")
+    run = folder or run_dir(spark, "stream_resume")
     scores_src = stage(spark, base, "score_events", f"{run}/scores")
     changes_src = stage(spark, base, "change_envelopes", f"{run}/changes")
     stops_src = stage(spark, base, "stops", f"{run}/stops")

@@ -4,8 +4,10 @@ A topic is read with the Kafka source's six columns (``key``, ``value``,
 ``topic``, ``partition``, ``offset``, ``timestamp``). Offline, a topic log is
 a Parquet table or a folder of segment files with the same columns; the
 filters below are plain column predicates, so the topic test reaches the
-Parquet scan as a pushed filter. With the Kafka connector installed,
-:func:`kafka_stream` builds the same frame from a live broker.
+Parquet scan as a pushed filter (see :mod:`feedline.sources.tables` for
+reading log tables and folders, batch or streaming). With the Kafka
+connector installed, :func:`kafka_stream` builds the same frame from a live
+broker.
 """
 
 from __future__ import annotations
@@ -15,32 +17,6 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedline.schemas import BROKER_RECORD
-
-
-def table_path(base: str, table: str) -> str:
-    """Path of one Parquet table under a folder of tables."""
-    return f"{base.rstrip('/')}/{table}.parquet"
-
-
-def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """A topic log table (or folder of segments) as a batch DataFrame."""
-    return spark.read.schema(BROKER_RECORD).parquet(path)
-
-
-def stream_log(spark: SparkSession, folder: str, file_glob: str | None = None,
-               max_files_per_trigger: int | None = 1) -> DataFrame:
-    """A folder of topic-log files as a stream, replayed from the first file.
-
-    Each trigger takes at most ``max_files_per_trigger`` new files, so a log
-    written as several segment files arrives in several micro-batches.
-    """
-    reader = spark.readStream.schema(BROKER_RECORD).format("parquet")
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(folder)
 
 
 def _literal_prefix(pattern: str) -> str:

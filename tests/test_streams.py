@@ -63,12 +63,10 @@ def test_json_sink_holds_each_joined_row_once(spark):
 
 
 def test_resume_keeps_join_exact_and_replays_board(spark):
-    out = streams.stream_resume(spark, SMALL)
+    run = run_dir(spark, "test_resume")
+    out = streams.stream_resume(spark, SMALL, run)
     assert _same(out, risk.risk_with_birth_year(spark, SMALL)) > 0
-    runs = spark.conf.get("spark.checkpoint.dir") + "/stream_resume"
-    import os
-    latest = max((os.path.join(runs, d) for d in os.listdir(runs)), key=os.path.getmtime)
-    board = spark.read.parquet(f"{latest}/board")
+    board = spark.read.parquet(f"{run}/board")
     assert _same(board, transit.status_board(spark, SMALL)) > 0
 
 
@@ -97,3 +95,14 @@ def test_stream_handler_sees_every_record(spark):
         for r in want:
             assert seen[r.topic] == r["count"]
     assert stats.select("batch_id").distinct().count() > 1
+
+
+def test_topic_scan_as_a_stream_delivers_the_same_records(spark):
+    from feedline import topics
+    from feedline.sinks import topic as topic_sink
+    from feedline.sources import broker
+    run = run_dir(spark, "test_topic_stream")
+    stream = broker.topic_scan(tables.stream(spark, SMALL, "transit_log", file_glob="transit_log.parquet"),
+                               topics.turnstile_topic())
+    topic_sink.write_topic_folder(stream, f"{run}/out", f"{run}/checkpoint")
+    assert _same(spark.read.parquet(f"{run}/out"), transit.topic_scan(spark, SMALL)) > 0
