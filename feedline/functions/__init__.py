@@ -1,0 +1 @@
+"""Column functions for payloads, display values and message headers."""

@@ -1,0 +1 @@
+"""DataFrame operators: the Avro codec, risk decoding and joins, transit state, routes and ridership."""

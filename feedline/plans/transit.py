@@ -130,10 +130,19 @@ def routed_records(spark: SparkSession, base: str) -> DataFrame:
     return routed_arrivals.unionByName(routed_entries)
 
 
+ROUTED_RECORDS_PER_FILE = 5_000_000  # caps file size within a topic folder
+
+
 def routed_topic_sink(spark: SparkSession, base: str) -> DataFrame:
-    """Route and write the records to a folder partitioned by topic; read them back."""
+    """Route and write the records to a folder partitioned by topic; read them back.
+
+    Each task writes one file per topic it holds (Spark sorts a task's rows
+    by topic before writing), so no shuffle is added to group topics; a busy
+    topic's files are capped at ``ROUTED_RECORDS_PER_FILE`` records.
+    """
     folder = f"{run_dir(spark, 'routed_topic_sink')}/topics"
-    routed_records(spark, base).write.partitionBy("topic").parquet(folder)
+    (routed_records(spark, base).write.option("maxRecordsPerFile", ROUTED_RECORDS_PER_FILE)
+     .partitionBy("topic").parquet(folder))
     written = spark.read.schema("key binary, value binary, topic string").parquet(folder)
     return written.select("topic", "key", "value")
 

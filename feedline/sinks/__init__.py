@@ -1,0 +1 @@
+"""Writers: per-batch changelogs, exactly-once topic folders, Kafka, console with capture."""

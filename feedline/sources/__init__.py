@@ -1,0 +1 @@
+"""Readers: topic logs, tables under declared schemas, CSV and JDBC."""
