@@ -23,15 +23,18 @@ def _stops(spark: SparkSession, base: str) -> DataFrame:
 
 
 def line_membership(spark: SparkSession, base: str) -> DataFrame:
+    """The stops of each line; a stop with two flags is on both lines."""
     return N.line_membership(_stops(spark, base))
 
 
 def distinct_line_stations(spark: SparkSession, base: str, key: str = "station_id") -> DataFrame:
+    """One station per line and key (default station_id): its first stop in route order."""
     stations = N.distinct_line_stations(N.line_membership(_stops(spark, base)), key)
     return stations.select("line", "station_id", "stop_id", "station_name", "order")
 
 
 def line_topology(spark: SparkSession, base: str) -> DataFrame:
+    """Stations numbered from 0 along each line, with previous and next neighbours."""
     return N.line_topology(distinct_line_stations(spark, base))
 
 
@@ -42,6 +45,7 @@ def _partitions(spark: SparkSession) -> int:
 
 def ridership_lookup(spark: SparkSession, base: str, start: str = PERIOD_START,
                      end: str = PERIOD_END, step_seconds: int = STEP_SECONDS) -> DataFrame:
+    """Each line station's averages and the hour's share, per 5-minute period of the range."""
     return N.ridership_lookup(distinct_line_stations(spark, base),
                               tables.read(spark, base, "ridership_seed"),
                               tables.read(spark, base, "ridership_curve"),
@@ -49,11 +53,13 @@ def ridership_lookup(spark: SparkSession, base: str, start: str = PERIOD_START,
 
 
 def ridership_unmatched(spark: SparkSession, base: str) -> DataFrame:
+    """Line stations without a ridership seed row, where a lookup would fail."""
     return N.ridership_unmatched(distinct_line_stations(spark, base),
                                  tables.read(spark, base, "ridership_seed"))
 
 
 def day_type_riders(spark: SparkSession, base: str, weekday_only: bool = False) -> DataFrame:
+    """Riders of each period's day type, rounded half to even."""
     lookup = ridership_lookup(spark, base)
     return N.day_type_riders(lookup, weekday_only).select(
         "line", "station_id", "period_start", "riders")
@@ -70,5 +76,6 @@ def expected_entries(spark: SparkSession, base: str, step_seconds: int = STEP_SE
 
 
 def expand_counts(spark: SparkSession, base: str) -> DataFrame:
+    """One row per expected entry, numbered from 1, per station and period."""
     return N.expand_counts(expected_entries(spark, base)).select(
         "line", "station_id", "period_start", "entry_no")

@@ -118,6 +118,7 @@ def changelog_sink(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_latest_by_key(spark: SparkSession, base: str) -> DataFrame:
+    """Last stop per (line, station) kept current over the stop stream."""
     return _changelog_job(spark, base, "stream_latest_by_key", "stops", X.line_stations,
                           LINE_STATIONS, ["line", "station_id"])
 
@@ -132,6 +133,7 @@ def station_table_stream(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_platform_state(spark: SparkSession, base: str) -> DataFrame:
+    """Platform occupancy kept current over the log stream; late records cannot refill slots."""
     def build(log: DataFrame) -> DataFrame:
         return X.platform_state(X.arrival_transitions(X.decode_arrivals(log)))
 
@@ -210,11 +212,13 @@ def json_topic_sink(spark: SparkSession, base: str) -> DataFrame:
 
 
 def risk_with_birth_year_stream(spark: SparkSession, base: str) -> DataFrame:
+    """The risk join as a restartable stream-stream job, read back from its sink."""
     sink = publish_risk_join(spark, base, "risk_with_birth_year_stream")
     return _joined_from_records(topic_sink.read_topic_folder(spark, sink))
 
 
 def stream_stream_join(spark: SparkSession, base: str) -> DataFrame:
+    """Scores and customers joined as two streams, read back from the keyed JSON sink."""
     sink = publish_risk_join(spark, base, "stream_stream_join")
     return _joined_from_records(topic_sink.read_topic_folder(spark, sink))
 

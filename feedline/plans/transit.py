@@ -79,11 +79,13 @@ def decode_failures(spark: SparkSession, base: str) -> DataFrame:
 
 
 def decode_turnstile_entries(spark: SparkSession, base: str) -> DataFrame:
+    """Turnstile records decoded, one row per rider entry; undecodable records skipped."""
     return entries(spark, base).select("partition", "offset", "event_ms", "station_id",
                                        "station_name", "line")
 
 
 def decode_weather_readings(spark: SparkSession, base: str) -> DataFrame:
+    """Weather records decoded into temperature (the stored 32-bit value) and status."""
     return weather(spark, base).select("partition", "offset", "event_ms", "temperature", "status")
 
 
@@ -186,6 +188,7 @@ def transit_log_ingest(spark: SparkSession, base: str, folder: str | None = None
 # --- stations and lines -----------------------------------------------------------
 
 def assign_line(spark: SparkSession, base: str) -> DataFrame:
+    """Each stop with one line from its flags: red, then blue, then green, else ''."""
     return X.assign_line(stops(spark, base))
 
 
@@ -196,26 +199,31 @@ def latest_by_key(spark: SparkSession, base: str) -> DataFrame:
 
 
 def station_table(spark: SparkSession, base: str) -> DataFrame:
+    """One row per station id: name, order and line of its greatest stop_id."""
     return X.station_table(stops(spark, base)).select("station_id", "station_name", "order", "line")
 
 
 def line_color_code(spark: SparkSession, base: str) -> DataFrame:
+    """Each line value of the stops with its display colour code."""
     lines = X.assign_line(stops(spark, base)).select("line").distinct()
     return lines.select("line", D.line_color_code(F.col("line")).alias("color_code"))
 
 
 def station_topic_name(spark: SparkSession, base: str) -> DataFrame:
+    """Each distinct station name with its topic slug and arrival topic name."""
     names = stops(spark, base).select("station_name").distinct()
     return names.select("station_name", D.station_slug(F.col("station_name")).alias("slug"),
                         D.station_topic_name(F.col("station_name")).alias("topic"))
 
 
 def status_label(spark: SparkSession, base: str) -> DataFrame:
+    """Each train status with its display label."""
     statuses = arrivals(spark, base).select("train_status").distinct()
     return statuses.select("train_status", D.status_label(F.col("train_status")).alias("label"))
 
 
 def board_order(spark: SparkSession, base: str) -> DataFrame:
+    """Board stations with their 1-based position: line (blue, green, red), then order, then id."""
     board = X.board_stations(stops(spark, base))
     return X.board_order(board).select("line", "station_id", "order", "position")
 
@@ -223,14 +231,17 @@ def board_order(spark: SparkSession, base: str) -> DataFrame:
 # --- platforms and counts -------------------------------------------------------
 
 def arrival_transitions(spark: SparkSession, base: str) -> DataFrame:
+    """Each arrival as a departure from its previous platform (when known) and an arrival."""
     return transitions(spark, base).select(*TRANSITION_COLUMNS)
 
 
 def known_station_filter(spark: SparkSession, base: str) -> DataFrame:
+    """Transitions of stations that are on their line; each half of an arrival on its own."""
     return X.known_station_filter(transitions(spark, base), X.board_stations(stops(spark, base)))
 
 
 def unknown_station_updates(spark: SparkSession, base: str) -> DataFrame:
+    """Transitions naming a station not on their line: what the board ignores."""
     return X.unknown_station_updates(transitions(spark, base), X.board_stations(stops(spark, base)))
 
 
@@ -240,19 +251,23 @@ def platform_state(spark: SparkSession, base: str) -> DataFrame:
 
 
 def count_by_station(spark: SparkSession, base: str) -> DataFrame:
+    """Turnstile entries per payload station id, across lines."""
     return X.count_by_station(entries(spark, base))
 
 
 def count_current_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Entries per station when only the last record per message key counts."""
     return X.count_current_rows(entries(spark, base))
 
 
 def station_entries(spark: SparkSession, base: str) -> DataFrame:
+    """Each board station's total entries by station id, 0 when none."""
     stations = X.board_stations(stops(spark, base))
     return X.station_entries(stations, X.count_by_station(entries(spark, base)))
 
 
 def station_platforms(spark: SparkSession, base: str) -> DataFrame:
+    """Train id and status at platforms a and b of each board station."""
     return X.station_platforms(X.board_stations(stops(spark, base)), transitions(spark, base))
 
 
@@ -281,10 +296,12 @@ def status_board_and_weather(spark: SparkSession, base: str,
 
 
 def status_board(spark: SparkSession, base: str) -> DataFrame:
+    """The status board; fails early when the arrival or turnstile topics are missing."""
     return status_board_and_weather(spark, base)[0]
 
 
 def display_defaults(spark: SparkSession, base: str) -> DataFrame:
+    """The board's trains with '---' for an empty platform."""
     board = status_board_and_weather(spark, base, check_sources=False)[0]
     return board.select("line", "station_id",
                         D.display_default(F.col("train_a")).alias("train_a"),
@@ -294,6 +311,7 @@ def display_defaults(spark: SparkSession, base: str) -> DataFrame:
 # --- weather ---------------------------------------------------------------------
 
 def current_weather(spark: SparkSession, base: str) -> DataFrame:
+    """Latest temperature and latest status, each on its own; 70.0 and sunny by default."""
     return X.current_weather(weather(spark, base))
 
 
@@ -305,6 +323,7 @@ def weather_board(spark: SparkSession, base: str) -> DataFrame:
 
 
 def weather_headline(spark: SparkSession, base: str) -> DataFrame:
+    """Each weather reading with its headline text."""
     return weather(spark, base).select(
         "partition", "offset", "temperature", "status",
         D.weather_headline(F.col("temperature"), F.col("status")).alias("headline"))
