@@ -30,6 +30,7 @@ from feedline.session import build_session, run_dir
 from feedline.sinks import changelog, topic as topic_sink
 from feedline.sources import broker, tables
 from feedline.streaming import board as B
+from feedline.streaming.runner import LARGE_STATE, STATE_STORE_PROVIDER
 
 
 def _topic(spark: SparkSession, args, table: str, topic: str | None = None,
@@ -86,6 +87,7 @@ def risk_join(spark, args):
     joined = R.join_scores_to_customers(scores, customers, args.salt_buckets)
     records = joined.select(*P.keyed_json(F.col("customer"), "customer", "score", "email", "birthYear"))
     checkpoint = _checkpoint(spark, args, "risk-join")
+    spark.conf.set(STATE_STORE_PROVIDER, LARGE_STATE)  # join buffers grow with the data
     if args.bootstrap:
         return topic_sink.to_kafka(records.select(F.col("key").cast("binary"), "value"), checkpoint,
                                    bootstrap_servers=args.bootstrap, topic=args.output_topic)

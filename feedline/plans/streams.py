@@ -25,7 +25,7 @@ from feedline.sinks import changelog, console
 from feedline.sinks import topic as topic_sink
 from feedline.sources import broker, tables
 from feedline.streaming import board as B
-from feedline.streaming.runner import Waves, run_available
+from feedline.streaming.runner import Waves, run_available, state_store
 
 WAVES = 2
 FILES_PER_WAVE = 2
@@ -200,8 +200,12 @@ def publish_risk_join(spark: SparkSession, base: str, job: str) -> str:
     changes_src = stage(spark, base, "change_envelopes", f"{run}/changes")
     records = _risk_records(spark, scores_src, changes_src)
     sink = f"{run}/sink"
-    run_in_waves([scores_src, changes_src], lambda: topic_sink.write_topic_folder(
-        records, sink, f"{run}/checkpoint"))
+
+    def run_join():
+        with state_store(spark):
+            topic_sink.write_topic_folder(records, sink, f"{run}/checkpoint")
+
+    run_in_waves([scores_src, changes_src], run_join)
     return sink
 
 
@@ -254,7 +258,8 @@ def stream_resume(spark: SparkSession, base: str, folder: str | None = None) ->
     attempt = {"n": 0}
 
     def run_both():
-        topic_sink.write_topic_folder(records, f"{run}/sink", f"{run}/join_checkpoint")
+        with state_store(spark):
+            topic_sink.write_topic_folder(records, f"{run}/sink", f"{run}/join_checkpoint")
         attempt["n"] += 1
         changelog.write_changelog(state, f"{run}/board_changes_{attempt['n']}",
                                   f"{run}/board_checkpoint_{attempt['n']}")

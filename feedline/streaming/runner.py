@@ -8,6 +8,8 @@ where it stopped; with a new checkpoint it replays from the first file.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -25,6 +27,31 @@ def run_available(writer: DataStreamWriter, name: str | None = None) -> Streamin
     return query
 
 
+STATE_STORE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+# State that grows with the data (stream-stream join buffers) lives on disk
+# in RocksDB; state bounded by a dimension (per station, per stop) stays in
+# the default in-memory store, which is several times faster per batch.
+LARGE_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def state_store(spark: SparkSession, provider: str = LARGE_STATE):
+    """Queries started inside use ``provider`` for their state.
+
+    The provider is recorded in the query's checkpoint at its first batch,
+    so a restart from that checkpoint keeps it.
+    """
+    previous = spark.conf.get(STATE_STORE_PROVIDER, None)
+    spark.conf.set(STATE_STORE_PROVIDER, provider)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(STATE_STORE_PROVIDER)
+        else:
+            spark.conf.set(STATE_STORE_PROVIDER, previous)
+
+
 def mkdirs(spark: SparkSession, path: str) -> None:
     """Create ``path`` (and parents) on whatever file system it names."""
     jvm = spark.sparkContext._jvm

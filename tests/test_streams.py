@@ -7,6 +7,7 @@ order, so record order and event order disagree), across restarts.
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 
 import pytest
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from conftest import ODD, SMALL
 from feedline.operators import transit as X
 from feedline.plans import risk, streams, transit
-from feedline.session import run_dir
+from feedline.session import run_dir, shared_dir
 from feedline.sinks import changelog
 from feedline.sources import tables
 from feedline.streaming import board as B
@@ -106,3 +107,24 @@ def test_topic_scan_as_a_stream_delivers_the_same_records(spark):
                                topics.turnstile_topic())
     topic_sink.write_topic_folder(stream, f"{run}/out", f"{run}/checkpoint")
     assert _same(spark.read.parquet(f"{run}/out"), transit.topic_scan(spark, SMALL)) > 0
+
+
+def _recorded_provider(checkpoint: str) -> str:
+    import json
+    import os
+    folder = f"{checkpoint.removeprefix('file:')}/offsets"
+    with open(f"{folder}/0") as fh:
+        lines = fh.read().splitlines()
+    return json.loads(lines[1])["conf"]["spark.sql.streaming.stateStore.providerClass"]
+
+
+def test_join_state_on_disk_and_bounded_state_in_memory(spark):
+    from feedline.streaming.runner import STATE_STORE_PROVIDER
+    before = spark.conf.get(STATE_STORE_PROVIDER, None)
+    sink = streams.publish_risk_join(spark, SMALL, "test_state_store")
+    assert "RocksDB" in _recorded_provider(sink.rsplit("/", 1)[0] + "/checkpoint")
+    assert spark.conf.get(STATE_STORE_PROVIDER, None) == before
+    count_runs = f"{shared_dir(spark)}/stream_count_by_station"
+    streams.stream_count_by_station(spark, SMALL)
+    newest = max(os.scandir(count_runs.removeprefix("file:")), key=lambda e: e.stat().st_mtime)
+    assert "RocksDB" not in _recorded_provider(f"{newest.path}/checkpoint")
