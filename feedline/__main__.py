@@ -16,6 +16,7 @@ from __future__ import annotations
 import argparse
 import os
 import time
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ from feedline.session import build_session, run_dir
 from feedline.sinks import changelog, topic as topic_sink
 from feedline.sources import broker, tables
 from feedline.streaming import board as B
-from feedline.streaming.runner import LARGE_STATE, STATE_STORE_PROVIDER
+from feedline.streaming.runner import state_store
 
 
 def _topic(spark: SparkSession, args, table: str, topic: str | None = None,
@@ -87,7 +88,6 @@ def risk_join(spark, args):
     joined = R.join_scores_to_customers(scores, customers, args.salt_buckets)
     records = joined.select(*P.keyed_json(F.col("customer"), "customer", "score", "email", "birthYear"))
     checkpoint = _checkpoint(spark, args, "risk-join")
-    spark.conf.set(STATE_STORE_PROVIDER, LARGE_STATE)  # join buffers grow with the data
     if args.bootstrap:
         return topic_sink.to_kafka(records.select(F.col("key").cast("binary"), "value"), checkpoint,
                                    bootstrap_servers=args.bootstrap, topic=args.output_topic)
@@ -133,6 +133,7 @@ def status_board(spark, args):
 
 JOBS = {"risk-scores": risk_scores, "customer-birth-years": customer_birth_years,
         "risk-join": risk_join, "station-table": station_table, "status-board": status_board}
+DISK_STATE_JOBS = {"risk-join"}
 
 
 def main(argv=None) -> None:
@@ -155,9 +156,11 @@ def main(argv=None) -> None:
     parser.add_argument("--polls", type=int, default=0, help="stop after this many polls")
     args = parser.parse_args(argv)
     spark = build_session()
-    query = JOBS[args.job](spark, args)
-    if query is not None:
-        query.awaitTermination()
+    # Join buffers grow with the data and live on disk; other state is bounded.
+    with state_store(spark) if args.job in DISK_STATE_JOBS else nullcontext():
+        query = JOBS[args.job](spark, args)
+        if query is not None:
+            query.awaitTermination()
 
 
 if __name__ == "__main__":

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 
 from conftest import SMALL
@@ -16,6 +17,10 @@ def test_risk_join_job_appends_each_joined_row_once(spark, tmp_path):
     got = Counter(tuple(r) for r in spark.read.parquet(out).select("key", "value").collect())
     want = Counter(tuple(r) for r in risk.to_keyed_json(spark, SMALL).collect())
     assert got == want
+    with open(f"{ck}/offsets/0") as fh:
+        recorded = json.loads(fh.read().splitlines()[1])["conf"]
+    assert "RocksDB" in recorded["spark.sql.streaming.stateStore.providerClass"]
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass", "")
 
 
 def test_console_jobs_run(spark, tmp_path, capfd):
