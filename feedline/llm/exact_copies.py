@@ -56,6 +56,8 @@ def remember(prints: DataFrame, bytes_per_batch: int = 64 << 30) -> DataFrame:
     def changed(batch: DataFrame, number: int) -> None:
         batch.withColumn("batch", F.lit(number)).write.mode("overwrite").parquet(f"{folder}/groups/number={number}")
 
+    # Without it, every partition's store reserves several MB of disk before it holds a row.
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     with state_store(spark):
         run_available(groups.writeStream.outputMode("update").foreachBatch(changed)
                       .option("checkpointLocation", f"{folder}/state"))
@@ -106,5 +108,5 @@ def drop_exact_copies(documents: DataFrame, doc_id: str = "doc_id", text: str =
     """``documents`` with one row of each group of equal texts, all columns unchanged."""
     documents = _located(documents)
     dropped = exact_copies(documents, doc_id, text).where("not kept").select(F.col("file").alias("_file"), F.col("row").alias("_row"))
-    here = F.col("_metadata.file_path"), F.col("_metadata.row_index")
-    return documents.join(small(dropped), (here[0] == F.col("_file")) & (here[1] == F.col("_row")), "left_anti")
+    here = documents.withColumns({"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")})
+    return here.join(small(dropped), ["_file", "_row"], "left_anti").select(documents.columns)

@@ -155,19 +155,49 @@ def _forest(least: float):
     return pairs
 
 
-def _strays(least: float):
-    """Pairs of a member outside the bucket's largest component and one of another component."""
-    def pairs(batches):
+def _strays(block: pa.Table, least: float) -> Iterator[tuple[int, np.ndarray]]:
+    """Each member outside the bucket's largest component, with those of other components it may be linked to.
+
+    Of the buckets that a pair shares, only the first names it.
+    """
+    marks, bands = _marks(block), block["bands"].combine_chunks().flatten().to_numpy().reshape(len(block), -1)
+    nodes = np.array([int.from_bytes(n) for n in block["node"].to_pylist()], object)
+    roots = np.unique(np.array(block["root"].to_pylist(), object), return_inverse=True)[1]
+    stray, home, at = np.asarray(block["stray"]), np.flatnonzero(np.asarray(block["home"])), block["at"][0].as_py()
+    for i in np.flatnonzero(stray):
+        near = home[(roots[home] != roots[i]) & (~stray[home] | (nodes[home] > nodes[i]).astype(bool))]
+        near = near[(marks[near] == marks[i]).mean(axis=1) >= least]
+        yield i, near[(bands[near] == bands[i]).argmax(axis=1) == at]
+
+
+def _needed(least: float):
+    """The members that some pair to confirm is made of."""
+    def members(batches):
         for block in _blocks(batches):
-            nodes, marks = block["node"].to_pylist(), _marks(block)
-            roots = np.unique(np.array(block["root"].to_pylist(), object), return_inverse=True)[1]
-            stray, home = np.asarray(block["stray"]), np.flatnonzero(np.asarray(block["home"]))
-            found = []
-            for i in np.flatnonzero(stray):
-                near = home[((marks[home] == marks[i]).mean(axis=1) >= least) & (roots[home] != roots[i])]
-                found += [(nodes[i], nodes[j]) for j in near if not stray[j] or nodes[i] < nodes[j]]
+            needed = np.zeros(len(block), bool)
+            for i, near in _strays(block, least):
+                needed[near], needed[i] = True, needed[i] or len(near) > 0
+            yield from block.filter(pa.array(needed)).drop_columns(["mark", "bands"]).to_batches()
+    return members
+
+
+def _stray_links(least: float, similarity: int):
+    """Links of strays, confirmed on the sets that the block's rows carry."""
+    def links(batches):
+        for block in _blocks(batches):
+            nodes, found = block["node"].to_pylist(), []
+            sets = [np.frombuffer(s, np.uint64) for s in block["shingles"].to_pylist()]
+            sizes = np.array([len(s) for s in sets])
+            for i, near in _strays(block, least):
+                near = near[100 * np.minimum(sizes[near], sizes[i]) >= similarity * np.maximum(sizes[near], sizes[i])]
+                if len(near):
+                    theirs = np.concatenate([sets[j] for j in near])
+                    same = sets[i][np.minimum(np.searchsorted(sets[i], theirs), sizes[i] - 1)] == theirs
+                    common = np.add.reduceat(same, np.append(0, np.cumsum(sizes[near])[:-1]), dtype=np.int64)
+                    linked = 100 * common >= similarity * (sizes[near] + sizes[i] - common)
+                    found += [(nodes[i], nodes[j]) for j in near[linked]]
             yield _pairs(found)
-    return pairs
+    return links
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
@@ -206,29 +236,33 @@ def near_copies(documents: DataFrame, similarity: int = 85, doc_id: str = "doc_i
     sets_of = prints.where("n_shingles > 0").groupBy("node")
     nodes = stored(sets_of.agg(F.min(F.struct(F.col("id").isNull().alias("none"), "id", "bands", "mark")).alias("first")).select("node", "first.*"), "nodes")
 
-    keys = nodes.select("node", F.explode("bands").alias("band"))
+    keys = nodes.select("node", F.posexplode("bands").alias("at", "band"))
     shared = keys.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     home = F.pmod(F.xxhash64("node", "band"), F.ceil(F.col("size") / BLOCK)).cast("int")
     members = stored(keys.join(shared, "band").withColumn("block", home), "members")
-    met = stored(members.select("node").distinct().join(nodes.select("node", "id", "mark"), "node"), "met")
+    met = stored(members.select("node").distinct().join(nodes, "node").select("node", "id", "mark", "bands"), "met")
     texts = documents.join(small(met.select(F.col("id").alias("_id"))), F.col("id").eqNullSafe(F.col("_id")))
     sets = stored(texts.select("text").mapInArrow(_sets, "node binary, shingles binary").dropDuplicates(["node"]), "sets")
 
-    def compared(rows: DataFrame, how) -> DataFrame:
-        rows = rows.join(met.select("node", "mark"), "node").repartition("band", "block").sortWithinPartitions("band", "block")
-        return rows.mapInArrow(how, "a binary, b binary").distinct()
+    def together(rows: DataFrame, *details: DataFrame) -> DataFrame:
+        for detail in details:
+            rows = rows.join(detail, "node")
+        return rows.repartition("band", "block").sortWithinPartitions("band", "block")
 
-    tried = stored(compared(members, _forest(least)), "pairs")
-    links = stored(_confirmed(tried, sets, similarity), "links")
+    pairs = together(members, met.select("node", "mark")).mapInArrow(_forest(least), "a binary, b binary").distinct()
+    links = stored(_confirmed(pairs, sets, similarity), "links")
     roots = components(links)
-    placed = stored(members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "placed")
+    # The only pair of a bucket of two has been compared by now.
+    placed = stored(members.where("size > 2").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "placed")
     parts = placed.groupBy("band", "root").agg(F.count("*").alias("n"))
     mixed = parts.groupBy("band").agg(F.max(F.struct("n", "root")).alias("most"), F.count("*").alias("roots")).where("roots > 1")
     apart = placed.join(mixed.select("band", F.col("most.root").alias("main")), "band").withColumn("stray", F.col("root") != F.col("main"))
     every = F.sequence(F.lit(0), F.ceil(F.col("size") / BLOCK).cast("int") - 1)
-    spread = apart.withColumn("at", F.explode(F.when(F.col("stray"), every).otherwise(F.array("block"))))
-    spread = spread.select("node", "band", F.col("at").alias("block"), "root", "stray", (F.col("at") == F.col("block")).alias("home"))
-    more = stored(_confirmed(compared(spread, _strays(least)).join(tried, ["a", "b"], "left_anti"), sets, similarity), "links")
+    spread = apart.withColumn("to", F.explode(F.when(F.col("stray"), every).otherwise(F.array("block"))))
+    spread = spread.select("node", "band", "at", F.col("to").alias("block"), "root", "stray", (F.col("to") == F.col("block")).alias("home"))
+    marks = met.select("node", "mark", "bands")
+    needed = stored(together(spread, marks).mapInArrow(_needed(least), spread.schema), "needed")
+    more = stored(together(needed, marks, sets).mapInArrow(_stray_links(least, similarity), "a binary, b binary"), "links")
     roots = components(links.unionAll(more)) if not more.isEmpty() else roots
 
     groups = nodes.select("node", "id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
