@@ -123,10 +123,19 @@ def _beside(element: Element, outer: Element) -> Element | None:
     return element
 
 
+def whole_markup(html: str) -> str:
+    """``html`` without the comment or tag in which a page that was cut off may end."""
+    comment = html.rfind("<!--")
+    if comment >= 0 and "-->" not in html[comment:]:
+        html = html[:comment]
+    tag = html.rfind("<")
+    return html[:tag] if tag >= 0 and ">" not in html[tag:] and re.match(r"<[a-zA-Z/!?]", html[tag:]) else html
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, one line per block; empty if there is none."""
     tree = _Tree()
-    tree.feed(html or "")
+    tree.feed(whole_markup(html or ""))
     tree.close()
     tree.end_block()
     if not tree.blocks:

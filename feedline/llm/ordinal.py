@@ -13,6 +13,10 @@ from dataclasses import dataclass
 import numpy as np
 
 
+#: Added to a feature's mean square before scaling: features of a few rows stay small.
+LEAST_SIZE = 1e-3
+
+
 def _sigmoid(x):
     return 0.5 * (1.0 + np.tanh(0.5 * np.asarray(x, dtype=np.float64)))
 
@@ -34,11 +38,12 @@ class OrdinalModel:
 
 
 def fit(rows: np.ndarray, features: np.ndarray, values: np.ndarray, grades: np.ndarray,
-        n_features: int, l1: float = 1e-4, steps: int = 300) -> OrdinalModel:
+        n_features: int, l1: float = 0.03, steps: int = 300) -> OrdinalModel:
     """Fit on sparse entries: ``values[i]`` is feature ``features[i]`` of row ``rows[i]``.
 
     ``grades`` holds each row's grade, 0 to the highest. Grades weigh equally, however many
-    rows each has. With a single grade, or no rows, all weights are 0 and the thresholds
+    rows each has. Features are scaled to equal size while fitting, so that rare telling ones
+    count against common ones; the penalty ``l1`` is on the scaled weights. With a single grade, or no rows, all weights are 0 and the thresholds
     put every text into that grade.
     """
     top = int(grades.max(initial=0))
@@ -47,6 +52,8 @@ def fit(rows: np.ndarray, features: np.ndarray, values: np.ndarray, grades: np.n
         return OrdinalModel(np.zeros(n_features), np.where(levels < top, -20.0, 20.0))
     share = np.bincount(grades, minlength=top + 1).astype(np.float64)
     weight = (1.0 / share[grades]) / np.count_nonzero(share)
+    scale = np.sqrt(np.bincount(features, weight[rows] * values * values, minlength=n_features) + LEAST_SIZE)
+    values = values / scale[features]
     above = grades[:, None] > levels[None, :]
     # The curvature of the loss is at most a quarter of the weighted squared row norms.
     norms = np.bincount(rows, values * values, minlength=len(grades))
@@ -64,4 +71,4 @@ def fit(rows: np.ndarray, features: np.ndarray, values: np.ndarray, grades: np.n
         w_ahead = w_next + (t - 1.0) / t_next * (w_next - w)
         cut_ahead = cut_next + (t - 1.0) / t_next * (cut_next - cut)
         w, cut, t = w_next, cut_next, t_next
-    return OrdinalModel(w, cut)
+    return OrdinalModel(w / scale, cut)
