@@ -32,7 +32,7 @@ def graded_sample(documents: DataFrame, labels: DataFrame, grade: str, rows_per_
     return docs.join(F.broadcast(picked), "_id").select("grade", "text")
 
 
-def train(sample: DataFrame, features: Features, least_texts: int = 3, l1: float = 0.03) -> tuple[dict[str | int, float], np.ndarray]:
+def train(sample: DataFrame, features: Features, least_texts: int = 3, l1: float = 0.02) -> tuple[dict[str | int, float], np.ndarray]:
     """Non-zero weights by feature, and the thresholds, fitted on (grade, text) rows.
 
     Features of fewer than ``least_texts`` rows are left out. The sample must fit the driver.

@@ -41,7 +41,7 @@ class _Words(dict):
     """64-bit hashes of words, remembered while there are not too many."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > 300_000:
             self.clear()
         self[word] = value = xxhash.xxh3_64_intdigest(word)
         return value

@@ -38,7 +38,7 @@ class OrdinalModel:
 
 
 def fit(rows: np.ndarray, features: np.ndarray, values: np.ndarray, grades: np.ndarray,
-        n_features: int, l1: float = 0.03, steps: int = 300) -> OrdinalModel:
+        n_features: int, l1: float = 0.02, steps: int = 400) -> OrdinalModel:
     """Fit on sparse entries: ``values[i]`` is feature ``features[i]`` of row ``rows[i]``.
 
     ``grades`` holds each row's grade, 0 to the highest. Grades weigh equally, however many

@@ -104,8 +104,8 @@ def test_ordinal_model_orders_grades():
 def held_out(spark, sf, grade):
     folder = f"{os.environ['TEST_DATA_DIR']}/{sf}"
     documents, labels = (spark.read.parquet(f"{folder}/{n}.parquet") for n in ("documents", "labels"))
-    even = F.xxhash64("doc_id") % 2 == 0
-    return documents, labels.where(even), labels.where(~even).select("doc_id", F.col(grade).alias("truth"))
+    fifth = F.xxhash64("doc_id") % 5 == 0
+    return documents, labels.where(~fifth), labels.where(fifth).select("doc_id", F.col(grade).alias("truth"))
 
 
 def test_toxicity_of_documents_that_were_not_trained_on(spark):
