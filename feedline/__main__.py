@@ -2,7 +2,7 @@
 
 Jobs read topics from Kafka (``--bootstrap``) or from folders of topic-log
 files (``--source``), and keep their checkpoints under ``--checkpoint``
-(default: a folder under the cluster's ``spark.checkpoint.dir``).
+(default: beside ``--output``, or a new folder under ``spark.checkpoint.dir``).
 
   risk-scores           score topic decoded and printed per micro-batch
   customer-birth-years  change topic decoded to (email, birthYear), printed
@@ -14,24 +14,25 @@ files (``--source``), and keep their checkpoints under ``--checkpoint``
 from __future__ import annotations
 
 import argparse
-import os
 import time
 from contextlib import nullcontext
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedline import schemas as S
 from feedline import topics
 from feedline.functions import payloads as P
+from feedline.functions.display import weather_headline
 from feedline.operators import risk as R
 from feedline.operators import transit as X
 from feedline.plans import ingest
 from feedline.session import build_session, run_dir
-from feedline.sinks import changelog, topic as topic_sink
+from feedline.sinks import changelog, console, topic as topic_sink
 from feedline.sources import broker, tables
 from feedline.streaming import board as B
-from feedline.streaming.runner import state_store
+from feedline.streaming.runner import exists, is_folder, state_store
 
 
 def _topic(spark: SparkSession, args, table: str, topic: str | None = None,
@@ -48,21 +49,29 @@ def _topic(spark: SparkSession, args, table: str, topic: str | None = None,
 
 
 def _table_stream(spark: SparkSession, args, table: str) -> DataFrame:
-    """Files of ``table``: a subfolder of segment files, or ``<table>.parquet`` in the source."""
-    folder = f"{args.source}/{table}"
-    if os.path.isdir(folder):
-        return tables.stream(spark, folder, table, max_files_per_trigger=args.files_per_trigger)
-    return tables.stream(spark, args.source, table, file_glob=f"{table}.parquet",
+    """Files of ``table`` on any file system: folder ``<table>`` or ``<table>.parquet``, or one such file."""
+    if not args.source:
+        raise ValueError(f"--source must name the folder that holds {table}")
+    source = args.source.rstrip("/")
+    for folder in (f"{source}/{table}", f"{source}/{table}.parquet"):
+        if is_folder(spark, folder):
+            return tables.stream(spark, folder, table, max_files_per_trigger=args.files_per_trigger)
+    if not exists(spark, f"{source}/{table}.parquet"):
+        raise FileNotFoundError(f"{source} holds neither {table} nor {table}.parquet")
+    return tables.stream(spark, source, table, file_glob=f"{table}.parquet",
                          max_files_per_trigger=args.files_per_trigger)
 
 
 def _checkpoint(spark: SparkSession, args, job: str) -> str:
-    return args.checkpoint or f"{run_dir(spark, job)}/checkpoint"
+    """By default beside the output, whose batches it numbers: a restart then goes on where it was."""
+    if args.checkpoint:
+        return args.checkpoint
+    return f"{args.output}/_checkpoints/{job}" if args.output else f"{run_dir(spark, job)}/checkpoint"
 
 
 def _console(df: DataFrame, checkpoint: str, trigger: str | None):
-    writer = (df.writeStream.outputMode("append").format("console")
-              .option("truncate", "false").option("checkpointLocation", checkpoint))
+    writer = (df.writeStream.outputMode("append").foreachBatch(console.print_rows)
+              .option("checkpointLocation", checkpoint))
     return (writer.trigger(processingTime=trigger) if trigger else writer.trigger(availableNow=True)).start()
 
 
@@ -120,15 +129,25 @@ def station_table(spark, args):
 
 
 def status_board(spark, args):
+    """Keep the board current and print it with the weather; with --trigger, again at every interval."""
     stops = _table_stream(spark, args, "stops")
-    log = _topic(spark, args, "transit_log")
+    log = _topic(spark, args, "transit_log", pattern=topics.board_pattern())
     state = B.board_state(B.board_feed(stops, X.arrival_transitions(X.decode_arrivals(log)),
                                        X.decode_turnstile(log)))
-    changelog.write_changelog(state, f"{args.output}/board_changes", _checkpoint(spark, args, "board"))
-    board = changelog.read_latest(spark, f"{args.output}/board_changes", B.STATE_SCHEMA,
-                                  ["line", "station_id"])
-    B.board_from_state(board).orderBy("position").show(1000, truncate=False)
-    return None
+    weather = X.current_weather(X.decode_weather(log))
+    checkpoint, polls = _checkpoint(spark, args, "board"), 0
+    while True:
+        changelog.write_changelog(state, f"{args.output}/board_changes", f"{checkpoint}/board")
+        changelog.write_changelog(weather, f"{args.output}/weather_changes", f"{checkpoint}/weather", output_mode="complete")
+        latest = changelog.read_last_batch(spark, f"{args.output}/weather_changes", S.WEATHER_NOW)
+        console.print_rows(latest.select(weather_headline(F.col("temperature"), F.col("status")).alias("weather")))
+        board = changelog.read_latest(spark, f"{args.output}/board_changes", B.STATE_SCHEMA,
+                                      ["line", "station_id"])
+        console.print_rows(B.board_from_state(board).orderBy("position"))
+        polls += 1
+        if not args.trigger or polls == args.polls:
+            return None
+        time.sleep(pd.Timedelta(args.trigger).total_seconds())
 
 
 JOBS = {"risk-scores": risk_scores, "customer-birth-years": customer_birth_years,

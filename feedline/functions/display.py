@@ -60,7 +60,7 @@ def weather_headline(temperature: Column, status: Column) -> Column:
     """``41° | Partly Cloudy``: temperature truncated toward zero, status title-cased.
 
     Underscores become blanks before capitalising, as ``initcap`` splits
-    words only at blanks.
+    words only at blanks. A reading that is not a number shows as ``--``.
     """
-    degrees = temperature.cast("int").cast("string")
+    degrees = F.coalesce(temperature.try_cast("int").cast("string"), F.lit("--"))
     return F.concat(degrees, F.lit("° | "), F.initcap(F.translate(status, "_", " ")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Standard base64: groups of four alphabet characters, '=' padding only at
 # the end. Java's decoder would also accept blanks, line breaks and missing
@@ -25,9 +26,24 @@ def decode_base64(c: Column) -> Column:
     return F.when(is_base64(c), F.try_to_binary(c, F.lit("base64")).cast("string"))
 
 
+def json_value(c: Column, kind: T.DataType) -> Column:
+    """The one JSON value that the whole text is, as ``kind``; null for anything else.
+
+    Spark's parser ignores what follows the first value, so the text is read as the only element of
+    an array. The lambda refers to the parsed array, which is thus computed once.
+    """
+    values = F.from_json(F.concat(F.lit("["), c, F.lit("]")), T.ArrayType(kind))
+    return F.get(F.get(F.filter(F.array(values), lambda v: F.size(v) == 1), 0), 0)
+
+
+def is_json(c: Column) -> Column:
+    """True when the whole text is one JSON value."""
+    return F.coalesce(F.size(F.from_json(F.concat(F.lit("["), c, F.lit("]")), T.ArrayType(T.StringType()))) == 1, F.lit(False))
+
+
 def is_json_object(c: Column) -> Column:
-    """True when the text starts with one complete JSON object."""
-    return F.json_object_keys(c).isNotNull()
+    """True when the whole text is one JSON object."""
+    return is_json(c) & c.rlike(r"^[ \t\r\n]*\{")
 
 
 def first_entry(entries: Column, field: str = "element") -> Column:

@@ -81,7 +81,8 @@ def _read_int(col, pos, ok):
 
 def _read_string(col, pos, ok):
     length, pos = _read_long(col, pos, ok)
-    ok &= (length >= 0) & (pos + np.maximum(length, 0) <= col.end)
+    # The length is compared with what is left: added to the place it could overflow.
+    ok &= (length >= 0) & (length <= col.end - pos)
     length = np.where(ok, length, 0)
     return (pos, length), pos + length
 

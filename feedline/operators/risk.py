@@ -29,6 +29,13 @@ def parsed_once(df: DataFrame, value: F.Column, name: str) -> DataFrame:
     return df.select("*", F.explode(F.array(value)).alias(name))
 
 
+def _typed(value: F.Column, name: str) -> F.Column:
+    """Null for a customer that is not text, and for texts like "NaN" that Spark takes for scores."""
+    if name == "customer":
+        return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+    return F.when(F.abs(value) < float("inf"), value) if name == "score" else value
+
+
 def parse_scores(records: DataFrame, with_corrupt: bool = False,
                  fields: tuple[str, ...] = ("customer", "score", "riskDate")) -> DataFrame:
     """One row per score record: coordinates and the ``fields`` of the score schema.
@@ -40,12 +47,13 @@ def parse_scores(records: DataFrame, with_corrupt: bool = False,
     """
     text = P.payload_to_text(F.col("value"))
     schema = T.StructType([f for f in SCORE_EVENT.fields if f.name in fields])
-    parts = [F.from_json(text, schema).alias("parsed")]
+    typed = T.StructType([T.StructField(f.name, T.VariantType() if f.name == "customer" else f.dataType) for f in schema.fields])
+    parts = [P.json_value(text, typed).alias("parsed")]
     if with_corrupt:
         parts.append(F.when(~P.is_json_object(text), text).alias("corrupt"))
     parsed = parsed_once(records.select(*RECORD, "value"), F.struct(*parts), "_score")
     cols = [F.col(c) for c in RECORD] + [
-        F.col("_score.parsed").getField(f.name).alias(f.name) for f in schema.fields]
+        _typed(F.col("_score.parsed").getField(f.name), f.name).alias(f.name) for f in schema.fields]
     if with_corrupt:
         cols.append(F.col("_score.corrupt").alias("corrupt"))
     return parsed.select(*cols)
@@ -61,7 +69,7 @@ def decode_envelopes(records: DataFrame) -> DataFrame:
     the customer JSON are each parsed once per record.
     """
     text = P.payload_to_text(F.col("value"))
-    envelope = F.struct(text.alias("value_text"), F.from_json(text, CHANGE_ENVELOPE).alias("env"))
+    envelope = F.struct(text.alias("value_text"), P.json_value(text, CHANGE_ENVELOPE).alias("env"))
     decoded = parsed_once(records.select(*RECORD, "value"), envelope, "_env").select(
         *RECORD, F.col("_env.value_text").alias("value_text"),
         F.col("_env.env.key").alias("set_key"),
@@ -70,7 +78,7 @@ def decode_envelopes(records: DataFrame) -> DataFrame:
         "*", P.decode_base64(F.col("set_key")).alias("set_name"),
         P.first_entry(F.col("entries")).alias("element"))
     decoded = decoded.withColumn("element_text", P.decode_base64(F.col("element")))
-    decoded = parsed_once(decoded, F.from_json(F.col("element_text"), CUSTOMER), "_customer")
+    decoded = parsed_once(decoded, P.json_value(F.col("element_text"), CUSTOMER), "_customer")
     return decoded.select(*[c for c in decoded.columns if c != "_customer"],
                           *[F.col("_customer").getField(f.name).alias(f.name) for f in CUSTOMER.fields])
 
@@ -92,7 +100,7 @@ def customer_birth_years(decoded: DataFrame) -> DataFrame:
 
 def rejection_reason() -> F.Column:
     """The first reason a change record yields no customer."""
-    return (F.when(~P.is_json_object(F.col("value_text")) | F.col("value_text").isNull(),
+    return (F.when(F.col("value_text").isNull() | ~P.is_json(F.col("value_text")),
                    "bad_envelope")
             .when(F.coalesce(F.size("entries"), F.lit(0)) <= 0, "no_entries")
             .when(F.col("element_text").isNull(), "bad_base64")
@@ -228,7 +236,7 @@ def step_trend_scores(tests: DataFrame, scores: DataFrame, limit: float = 20.0)
 
     The trend score is the latest test's step time against the mean of the
     customer's earlier tests, as a percentage change (positive when the
-    latest test is faster), clipped to +-``limit`` and rounded to a multiple
+    latest test is faster; null if the earlier ones took no time), clipped to +-``limit`` and rounded to a multiple
     of 0.5; null with a single test. ``published_score`` is the customer's
     latest score record (greatest timestamp, partition, offset).
     """
@@ -236,9 +244,9 @@ def step_trend_scores(tests: DataFrame, scores: DataFrame, limit: float = 20.0)
         F.count(F.lit(1)).alias("tests"),
         F.sum("step_ms").alias("_total"),
         F.max_by("step_ms", F.struct("startTime", "stopTime", "testTime")).alias("latest_step_ms"))
-    earlier = (F.col("_total") - F.col("latest_step_ms")) / (F.col("tests") - 1)
-    change = (earlier - F.col("latest_step_ms")) / earlier * 100
-    score = F.when(F.col("tests") > 1, F.round(F.greatest(F.least(change, F.lit(limit)),
+    earlier = F.try_divide(F.col("_total") - F.col("latest_step_ms"), F.col("tests") - 1)
+    change = F.try_divide(earlier - F.col("latest_step_ms"), earlier) * 100
+    score = F.when((F.col("tests") > 1) & change.isNotNull(), F.round(F.greatest(F.least(change, F.lit(limit)),
                                                           F.lit(-limit)) * 2) / 2)
     trend = per_customer.select(
         "email", "tests", (F.col("_total") / F.col("tests")).alias("mean_step_ms"),

@@ -17,6 +17,9 @@ from feedline.session import run_dir
 from feedline.sources import broker, tables
 
 
+SALT_BUCKETS = 8  # tasks that one customer's scores spread over
+
+
 def score_records(spark: SparkSession, base: str) -> DataFrame:
     return tables.read(spark, base, "score_events")
 
@@ -122,7 +125,8 @@ def to_keyed_json(spark: SparkSession, base: str, score_as_string: bool = False)
 def risk_with_latest_customer(spark: SparkSession, base: str) -> DataFrame:
     """Each score joined to the latest valid customer record of its email."""
     latest = R.latest_customers(customers(spark, base))
-    return R.join_scores_to_customers(scores(spark, base), latest)
+    # Spark cannot split a busy customer's scores when the other side is an aggregate; salt them.
+    return R.join_scores_to_customers(scores(spark, base), latest, SALT_BUCKETS)
 
 
 def unmatched_scores(spark: SparkSession, base: str) -> DataFrame:

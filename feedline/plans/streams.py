@@ -73,8 +73,13 @@ def run_in_waves(sources: list[Waves], run: Callable[[], object]) -> None:
         run()
 
 
+def per_trigger(waves: Waves) -> int:
+    """Files of one micro-batch: more of them, not more micro-batches, for a larger table."""
+    return max(1, waves.files // FILES_PER_WAVE)
+
+
 def _log_stream(spark: SparkSession, waves: Waves, name: str) -> DataFrame:
-    return tables.stream(spark, waves.folder, name)
+    return tables.stream(spark, waves.folder, name, max_files_per_trigger=per_trigger(waves))
 
 
 # --- transit state ------------------------------------------------------------
@@ -152,8 +157,7 @@ def stream_current_weather(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _board_stream(spark: SparkSession, stops_src: Waves, log_src: Waves) -> DataFrame:
-    stops = tables.stream(spark, stops_src.folder, "stops")
-    log = tables.stream(spark, log_src.folder, "transit_log")
+    stops, log = _log_stream(spark, stops_src, "stops"), _log_stream(spark, log_src, "transit_log")
     feed = B.board_feed(stops, X.arrival_transitions(X.decode_arrivals(log)),
                         X.decode_turnstile(log))
     return B.board_state(feed)
@@ -174,8 +178,8 @@ def status_board_stream(spark: SparkSession, base: str) -> DataFrame:
 # --- risk join ------------------------------------------------------------------
 
 def _risk_records(spark: SparkSession, scores_src: Waves, changes_src: Waves) -> DataFrame:
-    score_log = tables.stream(spark, scores_src.folder, "score_events")
-    change_log = tables.stream(spark, changes_src.folder, "change_envelopes")
+    score_log = _log_stream(spark, scores_src, "score_events")
+    change_log = _log_stream(spark, changes_src, "change_envelopes")
     scores = R.parse_scores(broker.topic_scan(score_log, topics.SCORE_TOPIC),
                             fields=("customer", "score"))
     customers = R.customer_birth_years(R.decode_envelopes(change_log))
@@ -227,7 +231,7 @@ def stream_stream_join(spark: SparkSession, base: str) -> DataFrame:
     return _joined_from_records(topic_sink.read_topic_folder(spark, sink))
 
 
-def console_sink(spark: SparkSession, base: str, rows: int = 20) -> DataFrame:
+def console_sink(spark: SparkSession, base: str) -> DataFrame:
     """The score stream printed per micro-batch; the printed batches read back whole."""
     run = run_dir(spark, "console_sink")
     source = stage(spark, base, "score_events", f"{run}/source")
@@ -235,7 +239,7 @@ def console_sink(spark: SparkSession, base: str, rows: int = 20) -> DataFrame:
         _log_stream(spark, source, "score_events"), topics.SCORE_TOPIC),
         fields=("customer", "score")).select("customer", "score")
     run_in_waves([source], lambda: console.print_and_capture(
-        scores, f"{run}/capture", f"{run}/checkpoint", rows=rows))
+        scores, f"{run}/capture", f"{run}/checkpoint"))
     return console.read_capture(spark, f"{run}/capture", SCORES)
 
 
@@ -283,7 +287,7 @@ def stream_handler(spark: SparkSession, base: str) -> DataFrame:
     """A handler over all three topic logs: records per topic in every micro-batch."""
     run = run_dir(spark, "stream_handler")
     sources = [stage(spark, base, name, f"{run}/{name}") for name in tables.LOGS]
-    streams = [tables.stream(spark, s.folder, name) for s, name in zip(sources, tables.LOGS)]
+    streams = [_log_stream(spark, s, name) for s, name in zip(sources, tables.LOGS)]
     merged = streams[0]
     for s in streams[1:]:
         merged = merged.unionByName(s)

@@ -128,3 +128,5 @@ WEATHER_VALUE = AvroRecord("weather.value", 106, (
     ("temperature", "float"), ("status", "string")))
 
 KEY_SCHEMA_IDS = (ARRIVAL_KEY.schema_id, TURNSTILE_KEY.schema_id, WEATHER_KEY.schema_id)
+
+WEATHER_NOW = T.StructType([T.StructField("temperature", T.FloatType()), T.StructField("status", T.StringType())])

@@ -1,9 +1,10 @@
 """Console sink that also keeps what it printed.
 
-Each appended micro-batch is printed (at most ``rows`` rows, as the console
-sink does) and the whole batch is written to ``capture/batch_id=<n>``, so
-the printed stream can be checked later in full. A retried batch rewrites
-its own capture folder.
+Every row of an appended micro-batch is printed, partition by partition, so the
+driver holds one partition at a time; the size of a micro-batch is bounded by the
+source's per-trigger limit. The whole batch is also written to
+``capture/batch_id=<n>``, so the printed stream can be checked later. A retried
+batch rewrites its own capture folder.
 """
 
 from __future__ import annotations
@@ -14,15 +15,22 @@ from pyspark.sql import types as T
 from feedline.streaming.runner import mkdirs, run_available
 
 
-def print_and_capture(stream: DataFrame, capture: str, checkpoint: str, rows: int = 20,
-                      truncate: bool = True):
+def print_rows(batch: DataFrame, batch_id: int | None = None) -> None:
+    """Print every row of ``batch`` under its column names, values separated by ``|``."""
+    if batch_id is not None:
+        print(f"-------------------------------------------\nBatch: {batch_id}\n"
+              f"-------------------------------------------")
+    print("|".join(batch.columns))
+    for row in batch.toLocalIterator():
+        print("|".join("NULL" if v is None else str(v) for v in row))
+
+
+def print_and_capture(stream: DataFrame, capture: str, checkpoint: str):
     mkdirs(stream.sparkSession, capture)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        print(f"-------------------------------------------\nBatch: {batch_id}\n"
-              f"-------------------------------------------")
-        batch.show(rows, truncate=truncate)
         batch.write.mode("overwrite").parquet(f"{capture}/batch_id={batch_id}")
+        print_rows(batch.sparkSession.read.schema(batch.schema).parquet(f"{capture}/batch_id={batch_id}"), batch_id)
 
     writer = (stream.writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint).foreachBatch(emit))

@@ -65,11 +65,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    files = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(jpath) and files.getFileStatus(jpath).isDirectory()
+
+
 class Waves:
     """A table written into one folder in successive waves of files.
 
     Rows are split into ``waves`` contiguous ranges of ``order`` (a numeric
-    column expression) and each wave into ``files`` files, so a stream over
+    column expression) and each wave into ``files`` files or more, in
+    proportion to the table's partitions, so a stream over
     the folder sees the table arrive in order, a few files at a time. Only
     the two bounds of ``order`` reach the driver.
     """
@@ -78,6 +86,8 @@ class Waves:
         mkdirs(df.sparkSession, folder)
         bounds = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi")).first()
         lo = float(bounds["lo"] or 0)
+        # A table of many partitions is written by as many tasks.
+        files = max(files, -(-df.rdd.getNumPartitions() // waves))
         span = float((bounds["hi"] or 0) - (bounds["lo"] or 0)) + 1.0
         self._df = df.withColumn("_wave", F.floor((order.cast("double") - F.lit(lo)) / F.lit(span) * waves))
         self._order = order

@@ -33,3 +33,8 @@ def weather_topic(prefix: str = PREFIX) -> str:
 def table_topic(table: str, prefix: str = PREFIX) -> str:
     """Topic the incremental table ingest publishes ``table``'s rows to."""
     return f"{prefix}.{table}"
+
+
+def board_pattern(prefix: str = PREFIX) -> str:
+    """Regular expression matching what the status board reads: arrival, turnstile and weather topics."""
+    return "^" + re.escape(prefix) + r"\.(?:.+\.arrivals|station\.turnstile|weather)\.v1$"
