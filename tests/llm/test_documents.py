@@ -58,6 +58,20 @@ def test_shards_hold_all_rows_in_equal_parts_without_gaps(spark):
     assert shards.shuffle_into_shards(rows.limit(0), 10).collect() == []
 
 
+def test_shards_do_not_depend_on_how_the_files_are_split(spark, tmp_path):
+    """A cluster that lost executors splits files differently from one job to the next."""
+    spark.range(3000).repartition(3).write.parquet(f"{tmp_path}/rows")
+    rows, setting, found = spark.read.parquet(f"{tmp_path}/rows"), "spark.sql.files.maxPartitionBytes", []
+    before = spark.conf.get(setting)
+    for size in (before, "2k"):
+        spark.conf.set(setting, size)
+        found.append(sorted(shards.shuffle_into_shards(rows, 7).collect()))
+    spark.conf.set(setting, before)
+    assert found[0] == found[1] and len(found[0]) == 3000
+    even = shards.shuffle_into_shards(rows.where("id % 2 = 0"), 7).collect()
+    assert sorted(r.id for r in even) == list(range(0, 3000, 2))
+
+
 def test_shard_counts_follow_the_hypergeometric_distribution():
     draws = np.array([shards.communication_matrix([30, 70], 2, seed)[0, 0] for seed in range(3000)])
     assert abs(draws.mean() - 15) < 0.2 and abs(draws.var() - 30 * 0.25 * 70 / 99) < 0.5
