@@ -101,16 +101,21 @@ def test_ordinal_model_orders_grades():
     assert np.abs(model.expected(values[600:] @ model.weights) - grades[600:]).mean() < 0.35
 
 
-def held_out(spark, sf, grade):
+def held_out(spark, sf, grade, part=0):
+    """Documents, four fifths of the labels to train on, and the true grades of the others."""
     folder = f"{os.environ['TEST_DATA_DIR']}/{sf}"
     documents, labels = (spark.read.parquet(f"{folder}/{n}.parquet") for n in ("documents", "labels"))
-    fifth = F.xxhash64("doc_id") % 5 == 0
+    fifth = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == part
     return documents, labels.where(~fifth), labels.where(fifth).select("doc_id", F.col(grade).alias("truth"))
 
 
 def test_toxicity_of_documents_that_were_not_trained_on(spark):
-    documents, known, rest = held_out(spark, "sf0.1", "toxic")
-    got = toxicity.severity(documents, documents, known).join(rest, "doc_id").select("truth", "toxic", "severity").collect()
+    """Every labelled document is held out once: a fifth holds too few toxic ones to tell 92% from 95%."""
+    got = []
+    for part in range(5):
+        documents, known, rest = held_out(spark, "sf0.1", "toxic", part)
+        got += toxicity.severity(documents.join(rest, "doc_id"), documents, known).select("truth", "toxic").collect()
+    assert len(got) > 3_900
     caught = [r.toxic for r in got if r.truth == 1]
     clean = [r.toxic for r in got if r.truth == 0]
     assert np.mean(caught) > 0.93 and np.mean(clean) < 0.01
