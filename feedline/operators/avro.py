@@ -244,9 +244,10 @@ def decode_by_kind(df: DataFrame, kind_column: str,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kind = batch.column(kind_column).to_numpy(zero_copy_only=False)
-            for name in np.unique(kind.astype(object)):
-                rows = np.nonzero(kind == name)[0]
+            kind = batch.column(kind_column).dictionary_encode(null_encoding="encode")
+            codes = np.asarray(kind.indices)
+            for code, name in enumerate(kind.dictionary.to_pylist()):
+                rows = np.flatnonzero(codes == code)
                 part = batch.take(pa.array(rows))
                 n = part.num_rows
                 columns = {c: part.column(c) for c in names}

@@ -10,6 +10,7 @@ the rebuilt table of a changelog, or the records of an append sink.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,9 +60,11 @@ def _order_of(name: str):
 
 
 def stage(spark: SparkSession, base: str, name: str, folder: str,
-          waves: int = WAVES, files: int = FILES_PER_WAVE) -> Waves:
-    """Table ``name`` prepared to arrive in ``folder`` in waves of files."""
-    return Waves(tables.read(spark, base, name), folder, _order_of(name), waves, files)
+          waves: int = WAVES, files: int = FILES_PER_WAVE, pattern: str | None = None) -> Waves:
+    """Table ``name``, or its topics that match ``pattern``, prepared to arrive in ``folder`` in waves of files."""
+    rows = tables.read(spark, base, name)
+    rows = rows if pattern is None else broker.topic_pattern_scan(rows, pattern)
+    return Waves(rows, folder, _order_of(name), waves, files)
 
 
 def run_in_waves(sources: list[Waves], run: Callable[[], object]) -> None:
@@ -86,9 +89,9 @@ def _log_stream(spark: SparkSession, waves: Waves, name: str) -> DataFrame:
 
 def _changelog_job(spark: SparkSession, base: str, job: str, table: str,
                    build: Callable[[DataFrame], DataFrame], schema: T.StructType,
-                   keys: list[str], json_key: str | None = None) -> DataFrame:
+                   keys: list[str], json_key: str | None = None, pattern: str | None = None) -> DataFrame:
     run = run_dir(spark, job)
-    source = stage(spark, base, table, f"{run}/source")
+    source = stage(spark, base, table, f"{run}/source", pattern=pattern)
     changes = build(_log_stream(spark, source, table))
     json_fields = [f.name for f in schema.fields] if json_key else None
     run_in_waves([source], lambda: changelog.write_changelog(
@@ -102,7 +105,7 @@ def stream_count_by_station(spark: SparkSession, base: str) -> DataFrame:
     """Running entry count per station over the turnstile stream; changed totals emitted."""
     return _changelog_job(spark, base, "stream_count_by_station", "transit_log",
                           lambda s: X.count_by_station(X.decode_turnstile(s)),
-                          COUNTS, ["station_id"])
+                          COUNTS, ["station_id"], pattern=re.escape(topics.turnstile_topic()))
 
 
 def _summary(stream: DataFrame) -> DataFrame:
@@ -113,13 +116,13 @@ def _summary(stream: DataFrame) -> DataFrame:
 def turnstile_summary(spark: SparkSession, base: str) -> DataFrame:
     """Running count per station published as a JSON changelog {STATION_ID, COUNT}."""
     return _changelog_job(spark, base, "turnstile_summary", "transit_log", _summary,
-                          SUMMARY, ["STATION_ID"], json_key="STATION_ID")
+                          SUMMARY, ["STATION_ID"], json_key="STATION_ID", pattern=re.escape(topics.turnstile_topic()))
 
 
 def changelog_sink(spark: SparkSession, base: str) -> DataFrame:
     """The count table's changes, one write per batch id, rebuilt by latest batch."""
     return _changelog_job(spark, base, "changelog_sink", "transit_log", _summary,
-                          SUMMARY, ["STATION_ID"], json_key="STATION_ID")
+                          SUMMARY, ["STATION_ID"], json_key="STATION_ID", pattern=re.escape(topics.turnstile_topic()))
 
 
 def stream_latest_by_key(spark: SparkSession, base: str) -> DataFrame:
@@ -143,13 +146,13 @@ def stream_platform_state(spark: SparkSession, base: str) -> DataFrame:
         return X.platform_state(X.arrival_transitions(X.decode_arrivals(log)))
 
     return _changelog_job(spark, base, "stream_platform_state", "transit_log", build,
-                          SLOTS, ["line", "station_id", "direction"])
+                          SLOTS, ["line", "station_id", "direction"], pattern=topics.arrival_pattern())
 
 
 def stream_current_weather(spark: SparkSession, base: str) -> DataFrame:
     """Latest weather, the one-row table rewritten in full (complete mode) per batch."""
     run = run_dir(spark, "stream_current_weather")
-    source = stage(spark, base, "transit_log", f"{run}/source")
+    source = stage(spark, base, "transit_log", f"{run}/source", pattern=re.escape(topics.weather_topic()))
     latest = X.current_weather(X.decode_weather(_log_stream(spark, source, "transit_log")))
     run_in_waves([source], lambda: changelog.write_changelog(
         latest, f"{run}/changes", f"{run}/checkpoint", output_mode="complete"))

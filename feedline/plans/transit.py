@@ -51,6 +51,18 @@ def transitions(spark: SparkSession, base: str) -> DataFrame:
 
 # --- scans and decoding -------------------------------------------------------
 
+def decoded_log(log: DataFrame, keep: list[str]) -> DataFrame:
+    """Every record of the log with its ``kind``, decoded under that kind's schemas in one pass."""
+    kind = (F.when(F.col("topic").rlike(topics.arrival_pattern()), "arrival")
+            .when(F.col("topic") == topics.turnstile_topic(), "turnstile")
+            .when(F.col("topic") == topics.weather_topic(), "weather")
+            .otherwise("other"))
+    kinds = {"arrival": (S.ARRIVAL_KEY, S.ARRIVAL_VALUE),
+             "turnstile": (S.TURNSTILE_KEY, S.TURNSTILE_VALUE),
+             "weather": (S.WEATHER_KEY, S.WEATHER_VALUE)}
+    return decode_by_kind(log.withColumn("kind", kind), "kind", kinds, keep)
+
+
 def topic_scan(spark: SparkSession, base: str, topic: str | None = None) -> DataFrame:
     """Every record of one topic (default: turnstile entries), unchanged."""
     return broker.topic_scan(transit_log(spark, base), topic or topics.turnstile_topic())
@@ -68,14 +80,8 @@ def avro_topic_decode(spark: SparkSession, base: str) -> DataFrame:
 
 def decode_failures(spark: SparkSession, base: str) -> DataFrame:
     """Arrival, turnstile and weather records that do not decode, per topic."""
-    log = transit_log(spark, base)
-    failed = [X.decode_arrivals(log, keep_failed=True), X.decode_turnstile(log, keep_failed=True),
-              X.decode_weather(log, keep_failed=True)]
-    rows = [f.where(~(F.col("key_ok") & F.col("value_ok"))).select("topic") for f in failed]
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out.groupBy("topic").agg(F.count(F.lit(1)).alias("failed"))
+    failed = decoded_log(transit_log(spark, base), ["topic"]).where((F.col("kind") != "other") & ~F.col("ok"))
+    return failed.groupBy("topic").agg(F.count(F.lit(1)).alias("failed"))
 
 
 def decode_turnstile_entries(spark: SparkSession, base: str) -> DataFrame:
@@ -165,16 +171,7 @@ def transit_log_ingest(spark: SparkSession, base: str, folder: str | None = None
     per-record classification read back from the written table.
     """
     folder = folder or run_dir(spark, "transit_log_ingest")
-    log = transit_log(spark, base)
-    kind = (F.when(F.col("topic").rlike(topics.arrival_pattern()), "arrival")
-            .when(F.col("topic") == topics.turnstile_topic(), "turnstile")
-            .when(F.col("topic") == topics.weather_topic(), "weather")
-            .otherwise("other"))
-    kinds = {"arrival": (S.ARRIVAL_KEY, S.ARRIVAL_VALUE),
-             "turnstile": (S.TURNSTILE_KEY, S.TURNSTILE_VALUE),
-             "weather": (S.WEATHER_KEY, S.WEATHER_VALUE)}
-    decoded = decode_by_kind(log.withColumn("kind", kind), "kind", kinds,
-                             ["topic", "partition", "offset", "timestamp", "key", "value"])
+    decoded = decoded_log(transit_log(spark, base), ["topic", "partition", "offset", "timestamp", "key", "value"])
     # Raw bytes are kept only for the records that fail, for the quarantine.
     decoded = (decoded.withColumn("key", F.when(~F.col("ok"), F.col("key")))
                .withColumn("value", F.when(~F.col("ok"), F.col("value"))))
