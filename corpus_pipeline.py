@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedline.llm import bpe, exact_copies, jobs, mixture, near_copies, toxicity
-from feedline.llm.tables import stored, table
+from feedline.llm.tables import hand_over_few_texts, stored, table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,6 +38,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, with their number and whether they decode to its text."""
+    hand_over_few_texts(spark)
     tokens = jobs.vocabulary()
     encoded = docs.select("doc_id", "source", F.coalesce("text", F.lit("")).alias("text")).withColumn("ids", bpe.encode("text", tokens))
     return encoded.select("doc_id", "source", F.size("ids").alias("n_tokens"), "ids",

@@ -35,7 +35,7 @@ BEYOND_LATIN = "[^\x00-ɏ]"
 LETTERS = {b: 0x100 + b for b in range(256)}
 
 #: Distinct matches remembered by a worker, and characters encoded at a time.
-REMEMBERED, AT_ONCE = 400_000, 1_000_000
+REMEMBERED, AT_ONCE = 150_000, 1_000_000
 
 
 def read_ranks(path: str) -> list[bytes]:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedline.llm import bpe, exact_copies, main_text, mixture, near_copies, quality, shards, top_vectors, toxicity, warc
-from feedline.llm.tables import stored, table
+from feedline.llm.tables import hand_over_few_texts, stored, table
 
 
 def vocabulary(path: str | None = None) -> list[bytes]:
@@ -33,6 +33,7 @@ def similar_vectors(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
 
 def encode_documents(spark: SparkSession, folder: str, ranks: str | None = None) -> DataFrame:
     """Token counts of all documents, with digests of their ids and of the text these decode to."""
+    hand_over_few_texts(spark)
     tokens = vocabulary(ranks)
     encoded = table(spark, folder, "documents").select("doc_id", bpe.encode("text", tokens).alias("ids"))
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedline.llm.ordinal import OrdinalModel, fit
+from feedline.llm.tables import hand_over_few_texts
 
 #: Features of a text with their values.
 Features = Callable[[str], dict[str | int, float]]
@@ -45,6 +46,7 @@ def train(sample: DataFrame, features: Features, least_texts: int = 3, l1: float
                 "names": pa.array([[str(k) for k in f] for f in found], pa.list_(pa.string())),
                 "amounts": pa.array([list(f.values()) for f in found], pa.list_(pa.float64()))})
 
+    hand_over_few_texts(sample.sparkSession)
     got = sample.mapInArrow(rows, "grade int, names array<string>, amounts array<double>").toArrow()
     grades = got["grade"].combine_chunks().to_numpy(zero_copy_only=False).astype(np.int64)
     names = got["names"].combine_chunks()

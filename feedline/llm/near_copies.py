@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedline.llm.components import components
-from feedline.llm.tables import small, stored
+from feedline.llm.tables import hand_over_few_texts, small, stored
 
 SHINGLE, PERMUTATIONS, BANDS = 5, 96, 32
 #: Members of a bucket that one task compares at a time.
@@ -41,7 +41,7 @@ class _Words(dict):
     """64-bit hashes of words, remembered while there are not too many."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 300_000:
+        if len(self) > 100_000:
             self.clear()
         self[word] = value = xxhash.xxh3_64_intdigest(word)
         return value
@@ -229,6 +229,7 @@ def near_copies(documents: DataFrame, similarity: int = 85, doc_id: str = "doc_i
     shingles, no links and its own id. A null id counts as the largest. Rows that repeat an id stay
     rows of their own. Only the id and text columns are read.
     """
+    hand_over_few_texts(documents.sparkSession)
     least = similarity / 100 - MARGIN
     documents = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     kind = documents.schema["id"].dataType.simpleString()

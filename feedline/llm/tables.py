@@ -10,11 +10,21 @@ from feedline.session import run_dir
 #: Rows of two or three numbers that may be broadcast; with more, joins shuffle.
 BROADCAST_ROWS = 500_000
 
+#: Whole texts that Spark hands to Python at a time; its default of 10,000 takes hundreds of MB per task.
+TEXTS_AT_ONCE = 1_000
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def hand_over_few_texts(spark: SparkSession) -> None:
+    """Let Python steps of this session take at most ``TEXTS_AT_ONCE`` rows at a time."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= TEXTS_AT_ONCE:
+        spark.conf.set(setting, str(TEXTS_AT_ONCE))
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """``df`` written once to the shared folder and read from there.
 
