@@ -1,9 +1,10 @@
 """Near-duplicates by min-max hashing of word shingles, confirmed on whole shingle sets.
 
 Each permutation of a document's shingles gives two signature values, the minimum and the
-maximum, so 96 hashes per shingle make a signature of 192. Documents that agree in one of 32
-bands of six values are compared; a pair at the least similarity, 0.85, is missed by all bands
-with a chance below one in a million. Equal sets are one node, so copies cost nothing further.
+maximum, so 96 hashes per shingle make a signature of 192. Documents that agree in one of the
+bands of a few values are compared: 32 bands of six from a least similarity of 0.85 on, 48 of four
+below. A pair at the least similarity is missed by all bands with a chance below one in a
+million. Equal sets are one node, so copies cost nothing further.
 
 Buckets may hold any share of the documents, so their pairs are never listed. Blocks of a
 bucket give a spanning forest of their members by signature similarity, whose links are
@@ -24,17 +25,17 @@ from pyspark.sql import functions as F
 from feedline.llm.components import components
 from feedline.llm.tables import hand_over_few_texts, small, stored
 
-SHINGLE, PERMUTATIONS, BANDS = 5, 96, 32
+SHINGLE, PERMUTATIONS = 5, 96
 #: Members of a bucket that one task compares at a time.
 BLOCK = 1_000
 #: Signature similarity below the least similarity at which a pair is still confirmed: five
-#: standard deviations of the estimate.
-MARGIN = 0.13
+#: standard deviations of the estimate at 0.8.
+MARGIN = 0.145
 
 _random = np.random.default_rng(20)
 _ODD = _random.integers(0, 1 << 63, PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PLACE = _random.integers(0, 1 << 63, SHINGLE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BAND = _random.integers(0, 1 << 63, (BANDS, 7), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_BAND = _random.integers(0, 1 << 63, (PERMUTATIONS // 2, 7), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 class _Words(dict):
@@ -80,24 +81,32 @@ def signature(found: np.ndarray) -> np.ndarray:
     return np.concatenate([low, high])
 
 
-def _prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def band_count(similarity: int) -> int:
+    """Bands that miss a pair at ``similarity`` percent with a chance below one in a million."""
+    return 32 if similarity >= 85 else 48
+
+
+def _prints(bands: int):
     """Size, digest, band keys and short signature of each text's shingle set."""
-    with np.errstate(over="ignore"):
-        for batch in batches:
-            sizes, nodes, marks = [], [], []
-            for text in batch.column(1):
-                found = shingles(text.as_py())
-                sizes.append(len(found))
-                nodes.append(xxhash.xxh3_128_digest(found.tobytes()))
-                marks.append(signature(found))
-            marks = np.array(marks, np.uint64).reshape(-1, 2 * PERMUTATIONS)
-            each = PERMUTATIONS // BANDS
-            values = np.concatenate([marks[:, :PERMUTATIONS].reshape(-1, BANDS, each), marks[:, PERMUTATIONS:].reshape(-1, BANDS, each)], axis=2)
-            keys = _mixed(_BAND[:, 6] + sum(_mixed(values[:, :, k] * _BAND[:, k]) * _BAND[:, k] for k in range(2 * each)))
-            yield pa.record_batch({
-                "id": batch.column(0), "n_shingles": pa.array(sizes, pa.int64()), "node": pa.array(nodes, pa.binary()),
-                "bands": pa.ListArray.from_arrays(np.arange(0, keys.size + 1, BANDS, dtype=np.int32), keys.ravel().view(np.int64)),
-                "mark": pa.array([m.tobytes() for m in marks.astype(np.uint8)], pa.binary())})
+    each = PERMUTATIONS // bands
+
+    def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with np.errstate(over="ignore"):
+            for batch in batches:
+                sizes, nodes, marks = [], [], []
+                for text in batch.column(1):
+                    found = shingles(text.as_py())
+                    sizes.append(len(found))
+                    nodes.append(xxhash.xxh3_128_digest(found.tobytes()))
+                    marks.append(signature(found))
+                marks = np.array(marks, np.uint64).reshape(-1, 2 * PERMUTATIONS)
+                values = np.concatenate([marks[:, :PERMUTATIONS].reshape(-1, bands, each), marks[:, PERMUTATIONS:].reshape(-1, bands, each)], axis=2)
+                keys = _mixed(_BAND[:bands, 6] + sum(_mixed(values[:, :, k] * _BAND[:bands, k]) * _BAND[:bands, k] for k in range(2 * each)))
+                yield pa.record_batch({
+                    "id": batch.column(0), "n_shingles": pa.array(sizes, pa.int64()), "node": pa.array(nodes, pa.binary()),
+                    "bands": pa.ListArray.from_arrays(np.arange(0, keys.size + 1, bands, dtype=np.int32), keys.ravel().view(np.int64)),
+                    "mark": pa.array([m.tobytes() for m in marks.astype(np.uint8)], pa.binary())})
+    return prints
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -233,7 +242,7 @@ def near_copies(documents: DataFrame, similarity: int = 85, doc_id: str = "doc_i
     least = similarity / 100 - MARGIN
     documents = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     kind = documents.schema["id"].dataType.simpleString()
-    prints = stored(documents.mapInArrow(_prints, f"id {kind}, n_shingles long, node binary, bands array<long>, mark binary"), "prints")
+    prints = stored(documents.mapInArrow(_prints(band_count(similarity)), f"id {kind}, n_shingles long, node binary, bands array<long>, mark binary"), "prints")
     sets_of = prints.where("n_shingles > 0").groupBy("node")
     nodes = stored(sets_of.agg(F.min(F.struct(F.col("id").isNull().alias("none"), "id", "bands", "mark")).alias("first")).select("node", "first.*"), "nodes")
 

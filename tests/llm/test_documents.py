@@ -12,6 +12,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from feedline.llm import bpe, exact_copies, jobs, mixture, near_copies, shards
 
 ODD_TEXTS = [None, "", " \n\t ", "a", "one two three", "one  two\nthree", "word " * 30_000, "don't we'LL 12³ ½ Ⅷ 漢字 😀 \x1c\x85 x ",
@@ -172,6 +173,21 @@ def test_dropping_near_copies_keeps_the_smallest_id(spark):
     assert near_copies.drop_near_copies(table(spark, texts).limit(0)).collect() == []
 
 
+def test_pipeline_drops_near_copies_from_four_fifths_on(spark):
+    """Made-up texts: of 100 shingles, changing the last words leaves 90 (0.82) or 88 (0.79) in common."""
+    words = [f"w{i}" for i in range(104)]
+    texts = [" ".join(words[:104 - n] + [f"{n}x{i}" for i in range(n)]) for n in (0, 10, 12)]
+    kept = corpus_pipeline.drop_near_copies(spark, table(spark, [texts[0], texts[1], "other"]), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 2]
+    assert corpus_pipeline.drop_near_copies(spark, table(spark, [texts[0], texts[2]]), "").count() == 2
+
+
+@pytest.mark.parametrize("similarity", [80, 85])
+def test_bands_miss_less_than_one_pair_in_a_million(similarity):
+    bands = near_copies.band_count(similarity)
+    assert (1 - (similarity / 100) ** (2 * near_copies.PERMUTATIONS // bands)) ** bands < 1e-6
+
+
 def test_jobs_read_whole_tables(spark):
     folder = f"{os.environ['TEST_DATA_DIR']}/odd"
     size = spark.read.parquet(f"{folder}/documents.parquet").count()
