@@ -2,7 +2,8 @@
 
 Every paragraph passes points for its length and commas to the elements around it, fewer the
 further out, less the share of its text that is links. The element with the most points holds the
-article; siblings of it that look like text are kept as well.
+article or its longest section, and stays whole. Of the text around it, as titles and other sections,
+only blocks that are mostly links are left out.
 """
 
 from __future__ import annotations
@@ -116,11 +117,14 @@ def _inside(element: Element | None, outer: Element) -> bool:
     return element is outer
 
 
-def _beside(element: Element, outer: Element) -> Element | None:
-    """The sibling of ``outer`` that ``element`` is or lies in."""
-    while element is not None and element.parent is not outer.parent:
-        element = element.parent
-    return element
+def _surroundings(best: Element) -> Element:
+    """The main element around ``best``, or else the page."""
+    around = best
+    while around.parent is not None:
+        around = around.parent
+        if around.tag == "main":
+            break
+    return around
 
 
 def whole_markup(html: str) -> str:
@@ -141,15 +145,9 @@ def main_text(html: str | None) -> str:
     if not tree.blocks:
         return ""
     best = _container(tree.blocks)
-    least, kept = best.points / 5, []
-    for element, text, linked in tree.blocks:
-        if not _inside(element, best):
-            beside = _beside(element, best) if best.parent is not None else None
-            prose = beside is element and linked < len(text) / 4 and (len(text) > 80 or text[-1] in ".!?")
-            if beside is None or not (prose or beside.points >= least):
-                continue
-        kept.append(text)
-    return "\n".join(kept)
+    around = _surroundings(best)
+    return "\n".join(text for element, text, linked in tree.blocks
+                     if _inside(element, best) or linked <= len(text) / 2 and _inside(element, around))
 
 
 def extract(html: Column | str) -> Column:

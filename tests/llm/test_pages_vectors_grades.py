@@ -33,6 +33,20 @@ def test_main_text_of_odd_pages(html, text):
     assert main_text.main_text(html) == text
 
 
+LONG = "A long paragraph, with commas, that goes on and on, " * 8
+
+
+@pytest.mark.parametrize("html", [
+    "<div><h1>Title</h1><div>{long}</div><div><p>Short part</p></div></div>",
+    "<div><h1>Title</h1><section><div>{long}</div></section><section><div><p>Short part</div></section></div>",
+    "<main><h1>Title</h1><article><section>{long}</section></article><section><p>Short part</section></main><div>Not in main</div>",
+    "<div>Title<div>{long}</div><h2>Short part</h2></div>"])
+def test_main_text_keeps_titles_and_short_sections(html):
+    """Made-up pages whose sections differ in length, with unmarked links beside them."""
+    page = html.format(long=f"<p>{LONG}</p>" * 10) + '<div><a href="/1">Elsewhere</a></div>'
+    assert main_text.main_text(page).split("\n") == ["Title", *[LONG.strip()] * 10, "Short part"]
+
+
 def test_text_column(spark):
     rows = spark.createDataFrame([(1, PAGE), (2, None)], "page_id long, html string")
     assert [r[0][:5] for r in rows.orderBy("page_id").select(main_text.extract("html")).collect()] == ["A & B", ""]
