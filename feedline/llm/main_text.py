@@ -32,6 +32,8 @@ ENDS = {"p": set("address article blockquote details div dl fieldset figure foot
                  "pre section table ul aside".split()),
         "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"},
         "option": {"option"}, "head": {"body"}}
+#: A comment as browsers read it; one that does not end takes the rest of the page.
+COMMENT = re.compile(r"<!--(?:-?>|.*?--!?>|.*)", re.S)
 
 
 @dataclass(eq=False)
@@ -62,6 +64,10 @@ class _Tree(HTMLParser):
             self.blocks.append((self.open[-1], text, min(self.link_text, len(text))))
         self.text, self.link_text = [], 0
 
+    def parse_comment(self, i, report=1):
+        """The end of the comment at ``i``; titles and text fields hold none, only its characters."""
+        return i + 4 if self.open[-1].tag in ("title", "textarea") else COMMENT.match(self.rawdata, i).end()
+
     def handle_starttag(self, tag, attrs):
         if tag in INLINE:
             self.links += tag == "a"
@@ -127,19 +133,17 @@ def _surroundings(best: Element) -> Element:
     return around
 
 
-def whole_markup(html: str) -> str:
-    """``html`` without the comment or tag in which a page that was cut off may end."""
-    comment = html.rfind("<!--")
-    if comment >= 0 and "-->" not in html[comment:]:
-        html = html[:comment]
-    tag = html.rfind("<")
-    return html[:tag] if tag >= 0 and ">" not in html[tag:] and re.match(r"<[a-zA-Z/!?]", html[tag:]) else html
+def without_open_tag(rest: str) -> str:
+    """``rest``, the unread end of a page, without the tag in which a page that was cut off may end."""
+    tag = rest.rfind("<")
+    return rest[:tag] if tag >= 0 and ">" not in rest[tag:] and re.match(r"<[a-zA-Z/!?]", rest[tag:]) else rest
 
 
 def main_text(html: str | None) -> str:
     """The article of a page, one line per block; empty if there is none."""
     tree = _Tree()
-    tree.feed(whole_markup(html or ""))
+    tree.feed(html or "")
+    tree.rawdata = without_open_tag(tree.rawdata)
     tree.close()
     tree.end_block()
     if not tree.blocks:

@@ -28,7 +28,9 @@ def test_main_text_leaves_out_what_is_not_the_article():
 
 
 @pytest.mark.parametrize("html, text", [(None, ""), ("", ""), ("just text", "just text"), ("<p>a<br>b", "a b"), ("<nav>x</nav>", ""),
-                                        ("<p>" + "w " * 50_000, "w " * 49_999 + "w"), ("<div></div><!-- x", "")])
+                                        ("<p>" + "w " * 50_000, "w " * 49_999 + "w"), ("<div></div><!-- x", ""), ("<p>a<!-- x <p>b", "a"), ("<p>a<di", "a"),
+                                        ('<script>var s="<!--";</script><p>a', "a"), ('<p title="<!--">a', "a"),
+                                        ("<textarea><!--</textarea><p>a", "a"), ("<!--><p>a", "a"), ("<p>a<!-- x --!><p>b", "a\nb")])
 def test_main_text_of_odd_pages(html, text):
     assert main_text.main_text(html) == text
 
