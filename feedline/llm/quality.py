@@ -1,4 +1,4 @@
-"""Quality grades of text by ordinal regression on hashed word shapes."""
+"""Quality grades of text by ordinal regression on hashed words and word shapes."""
 
 from __future__ import annotations
 
@@ -17,10 +17,11 @@ BUCKETS = 1 << 20
 SHAPE = bytes(97 if 97 <= c <= 122 or c >= 128 else 65 if 65 <= c <= 90 else 48 if 48 <= c <= 57 else c
               for c in range(256))
 RUNS = re.compile(rb"([aA0])\1+")
+WORDS = re.compile(r"[^\W\d_]+").findall
 
 
-def hashed_shapes(text: str) -> dict[str, float]:
-    """Shares of word shapes, of repeated words and of distinct words in ``text``, by hash bucket.
+def hashed_words_and_shapes(text: str) -> dict[str, float]:
+    """Shares of lower-case words, of word shapes, of repeated words and of distinct words in ``text``, by hash bucket.
 
     Shares are smoothed by ten words, so that a short text shows little either way.
     """
@@ -31,9 +32,11 @@ def hashed_shapes(text: str) -> dict[str, float]:
     found[b"same word again"] = (sum(map(bytes.__eq__, words, words[1:])) / size) ** 0.5
     found[b"words seen before"] = ((len(words) - len(set(words))) / size) ** 0.5
     hashed: dict[str, float] = {}
-    for name, value in found.items():
-        bucket = str(xxhash.xxh32_intdigest(name) % BUCKETS)
-        hashed[bucket] = hashed.get(bucket, 0.0) + value
+    # Words have a seed of their own, as "a" is also a shape.
+    for seed, values in enumerate((found, {word: (n / size) ** 0.5 for word, n in Counter(WORDS(text.lower())).items()})):
+        for name, value in values.items():
+            bucket = str(xxhash.xxh32_intdigest(name, seed) % BUCKETS)
+            hashed[bucket] = hashed.get(bucket, 0.0) + value
     return hashed
 
 
@@ -48,8 +51,8 @@ def expected_grade(documents: DataFrame, graded: DataFrame, labels: DataFrame, g
     empty. Columns of the three names are replaced; other columns and repeated rows stay as they
     are. Without labels the chance is 0.
     """
-    weights, thresholds = train(graded_sample(graded, labels, grade, rows_per_grade, doc_id, text), hashed_shapes)
-    scored = documents.withColumn("expected_grade", tail_chances(F.col(text), hashed_shapes, weights, thresholds))
+    weights, thresholds = train(graded_sample(graded, labels, grade, rows_per_grade, doc_id, text), hashed_words_and_shapes)
+    scored = documents.withColumn("expected_grade", tail_chances(F.col(text), hashed_words_and_shapes, weights, thresholds))
     return (scored.withColumn("tail_chance", F.coalesce(F.try_element_at("expected_grade", F.lit(least_grade)), F.lit(0.0)))
             .withColumn("expected_grade", F.aggregate("expected_grade", F.lit(0.0), lambda a, b: a + b))
             .withColumn("selected", F.col("tail_chance") >= threshold))

@@ -143,6 +143,16 @@ def test_quality_of_documents_that_were_not_trained_on(spark):
     assert np.mean([r.selected == (r.truth == 1) for r in got]) > 0.97
 
 
+def test_quality_of_texts_that_differ_only_in_vocabulary(spark):
+    """Made-up texts of words of four letters, so that all have the same shapes."""
+    pick, words = random.Random(6), (["spam", "pill", "sale", "cash", "deal", "loan"], ["tree", "bird", "lake", "hill", "moss", "fern"])
+    both = ["this", "that", "with", "from", "some", "more"]
+    rows = [(i, " ".join(pick.choice(pick.choice((both, words[i % 2]))) for _ in range(30)), i % 2) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    got = quality.expected_grade(table, table, table.where("doc_id < 300").select("doc_id", "quality")).where("doc_id >= 300").collect()
+    assert np.mean([r.selected == (r.quality == 1) for r in got]) > 0.95
+
+
 def test_severity_of_more_than_two_grades(spark):
     """Made-up grades: a text is as severe as its worst word."""
     pick, words = random.Random(1), ["calm", "rude", "nasty", "vile"]
