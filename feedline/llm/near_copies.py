@@ -9,7 +9,7 @@ million. Equal sets are one node, so copies cost nothing further.
 Buckets may hold any share of the documents, so their pairs are never listed. Blocks of a
 bucket give a spanning forest of their members by signature similarity, whose links are
 confirmed; then only members outside the bucket's largest component are compared with the
-others. Confirmation is exact: it intersects the sets.
+others, a block of these with a block of those at a time. Confirmation is exact: it intersects the sets.
 """
 
 from __future__ import annotations
@@ -173,7 +173,7 @@ def _strays(block: pa.Table, least: float) -> Iterator[tuple[int, np.ndarray]]:
     nodes = np.array([int.from_bytes(n) for n in block["node"].to_pylist()], object)
     roots = np.unique(np.array(block["root"].to_pylist(), object), return_inverse=True)[1]
     stray, home, at = np.asarray(block["stray"]), np.flatnonzero(np.asarray(block["home"])), block["at"][0].as_py()
-    for i in np.flatnonzero(stray):
+    for i in np.flatnonzero(np.asarray(block["asks"])):
         near = home[(roots[home] != roots[i]) & (~stray[home] | (nodes[home] > nodes[i]).astype(bool))]
         near = near[(marks[near] == marks[i]).mean(axis=1) >= least]
         yield i, near[(bands[near] == bands[i]).argmax(axis=1) == at]
@@ -209,6 +209,21 @@ def _stray_links(least: float, similarity: int):
     return links
 
 
+def _meetings(members: DataFrame) -> DataFrame:
+    """``members`` of buckets, once for each ``block`` in which a block of strays meets a block of all members.
+
+    In each, the strays that ask are compared with the members at home there.
+    """
+    blocks, strays = F.ceil(F.col("size") / BLOCK), F.ceil(F.col("strays") / BLOCK)
+    own = F.pmod(F.xxhash64("band", "node"), strays)
+    at_home = F.transform(F.sequence(F.lit(0).cast("long"), strays - 1), lambda s: s * blocks + F.col("block"))
+    asking = F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda b: own * blocks + b)
+    met = members.withColumn("to", F.explode(F.when(F.col("stray"), F.array_union(at_home, asking)).otherwise(at_home)))
+    return met.select("node", "band", "at", F.col("to").alias("block"), "root", "stray",
+                      (F.col("stray") & (F.floor(F.col("to") / blocks) == own)).alias("asks"),
+                      (F.col("to") % blocks == F.col("block")).alias("home"))
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     """The pairs whose sets share at least ``similarity`` percent of their union."""
     @F.arrow_udf("boolean")
@@ -265,11 +280,9 @@ def near_copies(documents: DataFrame, similarity: int = 85, doc_id: str = "doc_i
     # The only pair of a bucket of two has been compared by now.
     placed = stored(members.where("size > 2").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "placed")
     parts = placed.groupBy("band", "root").agg(F.count("*").alias("n"))
-    mixed = parts.groupBy("band").agg(F.max(F.struct("n", "root")).alias("most"), F.count("*").alias("roots")).where("roots > 1")
-    apart = placed.join(mixed.select("band", F.col("most.root").alias("main")), "band").withColumn("stray", F.col("root") != F.col("main"))
-    every = F.sequence(F.lit(0), F.ceil(F.col("size") / BLOCK).cast("int") - 1)
-    spread = apart.withColumn("to", F.explode(F.when(F.col("stray"), every).otherwise(F.array("block"))))
-    spread = spread.select("node", "band", "at", F.col("to").alias("block"), "root", "stray", (F.col("to") == F.col("block")).alias("home"))
+    mixed = parts.groupBy("band").agg(F.max(F.struct("n", "root")).alias("most"), F.count("*").alias("roots"), F.sum("n").alias("all")).where("roots > 1")
+    mains = mixed.select("band", F.col("most.root").alias("main"), (F.col("all") - F.col("most.n")).alias("strays"))
+    spread = _meetings(placed.join(mains, "band").withColumn("stray", F.col("root") != F.col("main")))
     marks = met.select("node", "mark", "bands")
     needed = stored(together(spread, marks).mapInArrow(_needed(least), spread.schema), "needed")
     more = stored(together(needed, marks, sets).mapInArrow(_stray_links(least, similarity), "a binary, b binary"), "links")

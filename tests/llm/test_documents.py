@@ -166,6 +166,19 @@ def test_near_copies_equal_all_pairs(spark, monkeypatch):
     assert sorted((r.id, r.n_shingles, r.component_id) for r in got) == [(i, *w) for i, w in enumerate(near_groups(texts))]
 
 
+def test_strays_meet_every_member_once_in_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK", 20)
+    rows = [(bytes([i // 256, i % 256]), 7, 0, 400, i % 20, b"", i > 99, 300) for i in range(400)]
+    members = spark.createDataFrame(rows, "node binary, band long, at int, size long, block int, root binary, stray boolean, strays long")
+    blocks, pairs = defaultdict(list), Counter()
+    for r in near_copies._meetings(members).collect():
+        blocks[r.block].append(r)
+    for block in blocks.values():
+        pairs.update((bytes(a.node), bytes(b.node)) for a in block if a.asks for b in block if b.home)
+    assert max(map(len, blocks.values())) < 80
+    assert len(pairs) == 300 * 400 and set(pairs.values()) == {1}
+
+
 def test_dropping_near_copies_keeps_the_smallest_id(spark):
     texts = ["a b c d e f g", "x", None, "A b c  d e f g", "", "x"]
     kept = near_copies.drop_near_copies(table(spark, texts))
