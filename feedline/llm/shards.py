@@ -35,19 +35,17 @@ def shard_sizes(rows: int, shards: int) -> np.ndarray:
 def _draw(rng: np.random.Generator, room: np.ndarray, rows: int) -> np.ndarray:
     """How many of ``rows`` go to each shard, given the rows that each still has room for.
 
-    While more rows are left than numpy can draw from, a normal distribution of the same mean
-    and variance stands in; the shards' sizes are exact either way.
+    With more rows left than numpy can draw from, each of them is taken with the same chance, and the
+    few that are then missing or too many are drawn one by one: every choice is still equally likely.
     """
     total = int(room.sum())
     if total <= LARGEST_DRAW:
         return rng.multivariate_hypergeometric(room, rows, method="marginals")
-    out = np.zeros_like(room)
-    for j, free in enumerate(room.tolist()):
-        mean = rows * free / total if total else 0.0
-        spread = (mean * (1 - free / total) * (total - rows) / max(total - 1, 1)) ** 0.5 if total else 0.0
-        out[j] = min(max(round(rng.normal(mean, spread)), rows - (total - free), 0), rows, free)
-        rows, total = rows - int(out[j]), total - free
-    return out
+    taken = rng.binomial(room, rows / total)
+    missing = rows - int(taken.sum())
+    ends = np.cumsum(room - taken if missing > 0 else taken)
+    places = rng.choice(int(ends[-1]), abs(missing), replace=False, shuffle=False)
+    return taken + np.sign(missing) * np.bincount(np.searchsorted(ends, places, side="right"), minlength=len(room))
 
 
 def communication_matrix(rows: list[int], shards: int, seed: int) -> np.ndarray:

@@ -85,6 +85,14 @@ def test_shard_counts_of_more_rows_than_numpy_draws_from_are_exact():
     assert matrix.sum(axis=0).tolist() == shards.shard_sizes(sum(rows), 6).tolist()
 
 
+def test_shard_counts_of_very_many_rows_follow_the_same_distribution():
+    """One row of two billion goes to each of 20 shards equally often."""
+    draws = np.array([shards.communication_matrix([1, 2 * 10**9], 20, seed)[0] for seed in range(4000)])
+    assert (draws.sum(axis=1) == 1).all() and np.abs(draws.mean(axis=0) - 0.05).max() < 0.016
+    draws = np.array([shards.communication_matrix([100_000, 2 * 10**9], 2, seed)[0, 0] for seed in range(3000)])
+    assert abs(draws.mean() - 50_000) < 15 and abs(draws.var() / 25_000 - 1) < 0.13
+
+
 def test_targets_never_pass_their_limits_and_share_the_excess():
     targets = mixture.fill(np.array([10.0, 100.0, 100.0, 0.0]), np.array([3.0, 1.0, 2.0, 3.0]), 210.0, 2.0)
     assert targets.tolist() == pytest.approx([20.0, 190 / 3, 380 / 3, 0.0])
