@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedline.llm import bpe, exact_copies, main_text, mixture, near_copies, quality, shards, top_vectors, toxicity, warc
+from feedline.llm import bpe, exact_copies, filter_audit, main_text, mixture, near_copies, quality, shards, top_vectors, toxicity, warc
 from feedline.llm.tables import hand_over_few_texts, stored, table
 
 
@@ -87,3 +87,10 @@ def group_exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The row that stays for each document's text."""
     found = exact_copies.exact_copies(table(spark, folder, "documents"))
     return found.select(F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+
+
+def audit_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source, at every place in each of their 120 orders."""
+    documents, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    labelled = {"good": labels.where("quality = 1").selectExpr("doc_id id"), "toxic": labels.where("toxic = 1").selectExpr("doc_id id")}
+    return filter_audit.audit(documents, filter_audit.text_filters(documents), labelled, part=F.col("source"))

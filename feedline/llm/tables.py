@@ -38,3 +38,11 @@ def stored(df: DataFrame, job: str) -> DataFrame:
 def small(df: DataFrame) -> DataFrame:
     """``df`` marked for broadcast if it has at most ``BROADCAST_ROWS`` rows, else unchanged."""
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
+def in_order(rows: DataFrame, group: str, *order: str) -> DataFrame:
+    """``rows`` with each group together in one partition and sorted, so that a task can read it row by row.
+
+    Nulls come first. A task holds no more of a group than the function that reads it keeps.
+    """
+    return rows.repartition(group).sortWithinPartitions(group, *order)
