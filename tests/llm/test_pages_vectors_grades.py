@@ -27,6 +27,28 @@ def test_main_text_leaves_out_what_is_not_the_article():
         "One", "Two", "Café <b>"]
 
 
+ARTICLE = [f"Paragraph {i} of the article, with commas, and enough words to count." for i in range(4)]
+
+
+@pytest.mark.parametrize("wrapper", ['<div class="layout no-sidebar">', '<div class="post has-comments">', '<div class="research share-page">', "<form>", "<div>"])
+def test_main_text_goes_by_score_not_by_names(wrapper):
+    """Wrappers named like other parts hold the article; parts without telling names or tags around it go."""
+    page = (f'<body><div class="topbar">Call us</div><div class="strip">Open today</div>{wrapper}<h1>Title</h1>'
+            + "".join(f"<p>{p}" for p in ARTICLE) + '<div class="comment-list"><article><p>Me, too, and more, and more.</article></div>'
+            + wrapper.replace("<", "</", 1).split(" ")[0].rstrip(">") + '><div class="fineprint">Terms apply</div><div class="teasers"><p>Read this</div>'
+            + '<div class="legal">All rights reserved</div>')
+    assert main_text.main_text(page).split("\n") == ["Title", *ARTICLE]
+
+
+def test_main_text_keeps_titles_and_short_sections_beside_the_longest():
+    page = "<div><h1>Title</h1><div>" + "".join(f"<p>{p}</p>" for p in ARTICLE) + "</div><h2>More</h2><div><p>Short</p></div></div>"
+    assert main_text.main_text(page).split("\n") == ["Title", *ARTICLE, "More", "Short"]
+
+
+def test_main_text_of_a_page_that_never_closes_its_elements():
+    assert main_text.main_text("<div>" * 20_000 + f"<p>{ARTICLE[0]}") == ARTICLE[0]
+
+
 @pytest.mark.parametrize("html, text", [(None, ""), ("", ""), ("just text", "just text"), ("<p>a<br>b", "a b"), ("<nav>x</nav>", ""),
                                         ("<p>" + "w " * 50_000, "w " * 49_999 + "w"), ("<div></div><!-- x", ""), ("<p>a<!-- x <p>b", "a"), ("<p>a<di", "a"),
                                         ('<script>var s="<!--";</script><p>a', "a"), ('<p title="<!--">a', "a"),
