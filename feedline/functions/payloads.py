@@ -26,6 +26,15 @@ def decode_base64(c: Column) -> Column:
     return F.when(is_base64(c), F.try_to_binary(c, F.lit("base64")).cast("string"))
 
 
+def _stays_inside(c: Column) -> Column:
+    """False when the text could end the array it is wrapped in and go on: then it doesn't fit into an object.
+
+    Only a text with a ``]`` is parsed for this.
+    """
+    fits = F.size(F.from_json(F.concat(F.lit('{"v":'), c, F.lit("}")), T.MapType(T.StringType(), T.StringType()))) == 1
+    return ~F.contains(c, F.lit("]")) | F.coalesce(fits, F.lit(False))
+
+
 def json_value(c: Column, kind: T.DataType) -> Column:
     """The one JSON value that the whole text is, as ``kind``; null for anything else.
 
@@ -33,12 +42,13 @@ def json_value(c: Column, kind: T.DataType) -> Column:
     an array. The lambda refers to the parsed array, which is thus computed once.
     """
     values = F.from_json(F.concat(F.lit("["), c, F.lit("]")), T.ArrayType(kind))
-    return F.get(F.get(F.filter(F.array(values), lambda v: F.size(v) == 1), 0), 0)
+    return F.get(F.get(F.filter(F.array(values), lambda v: (F.size(v) == 1) & _stays_inside(c)), 0), 0)
 
 
 def is_json(c: Column) -> Column:
     """True when the whole text is one JSON value."""
-    return F.coalesce(F.size(F.from_json(F.concat(F.lit("["), c, F.lit("]")), T.ArrayType(T.StringType()))) == 1, F.lit(False))
+    values = F.from_json(F.concat(F.lit("["), c, F.lit("]")), T.ArrayType(T.StringType()))
+    return F.coalesce((F.size(values) == 1) & _stays_inside(c), F.lit(False))
 
 
 def is_json_object(c: Column) -> Column:

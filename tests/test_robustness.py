@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import shutil
 from types import SimpleNamespace
 
@@ -45,6 +46,25 @@ def test_envelopes_are_parsed_strictly(spark, tmp_path):
     assert {r.offset: r.reason for r in risk.rejected_envelopes(spark, base).collect()} == {1: "bad_envelope", 2: "no_entries", 3: "no_entries"}
 
 
+#: What follows a whole value and, in the first cases, closes the array or object that the text is wrapped in.
+TAILS = [b"]", b"],[", b"}", b"]}", b"],[]", b"},{", b'],"b":[1', b",1"]
+
+
+def test_nothing_may_follow_a_json_value(spark, tmp_path):
+    score, element = score_value("a", 2.5), customer_element("a@example.com", "1950-01-01")
+    whole = envelope(element)
+    customers = [base64.b64encode(base64.b64decode(element) + t).decode() for t in TAILS]
+    base = write_tables(
+        tmp_path / "t", score_events=log_rows("risk-events", [(b"k", score + t) for t in [b"", *TAILS]]),
+        change_envelopes=log_rows("store-changes", [(b"Customer", v) for v in [whole, *(whole + t for t in TAILS), *map(envelope, customers)]]))
+    assert [(r.offset, r.corrupt) for r in risk.parse_json_payload(spark, base).orderBy("offset").collect()] == [
+        (0, None), *((i, (score + t).decode()) for i, t in enumerate(TAILS, 1))]
+    assert [r.customer for r in risk.risk_scores(spark, base).collect()].count("a") == 1
+    assert [r.email for r in risk.customer_birth_years(spark, base).collect()] == ["a@example.com"]
+    reasons = [r.reason for r in risk.rejected_envelopes(spark, base).orderBy("offset").collect()]
+    assert reasons == ["bad_envelope"] * len(TAILS) + ["bad_element"] * len(TAILS)
+
+
 def test_csv_keeps_empty_text_nulls_and_line_breaks(spark, tmp_path):
     rows = spark.createDataFrame([(1, ""), (2, None), (3, 'a\nb, "c"'), (4, " x ")], "id int, name string")
     csv.write_csv(rows, str(tmp_path / "c"))
