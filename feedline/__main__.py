@@ -8,7 +8,7 @@ files (``--source``), and keep their checkpoints under ``--checkpoint``
   customer-birth-years  change topic decoded to (email, birthYear), printed
   risk-join             scores joined to birth years, appended as keyed JSON
   station-table         stop rows ingested by id over JDBC, station changelog
-  status-board          the board kept current over the stop and transit feeds
+  status-board          the status page kept current over the stop and transit feeds
 """
 
 from __future__ import annotations
@@ -17,22 +17,20 @@ import argparse
 import time
 from contextlib import nullcontext
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedline import schemas as S
 from feedline import topics
 from feedline.functions import payloads as P
-from feedline.functions.display import weather_headline
 from feedline.operators import risk as R
 from feedline.operators import transit as X
-from feedline.plans import ingest
+from feedline.plans import ingest, transit
 from feedline.session import build_session, run_dir
 from feedline.sinks import changelog, console, topic as topic_sink
 from feedline.sources import broker, tables
-from feedline.streaming import board as B
-from feedline.streaming.runner import exists, is_folder, state_store
+from feedline.streaming import page
+from feedline.streaming.runner import state_store
 
 
 def _topic(spark: SparkSession, args, table: str, topic: str | None = None,
@@ -49,17 +47,9 @@ def _topic(spark: SparkSession, args, table: str, topic: str | None = None,
 
 
 def _table_stream(spark: SparkSession, args, table: str) -> DataFrame:
-    """Files of ``table`` on any file system: folder ``<table>`` or ``<table>.parquet``, or one such file."""
     if not args.source:
         raise ValueError(f"--source must name the folder that holds {table}")
-    source = args.source.rstrip("/")
-    for folder in (f"{source}/{table}", f"{source}/{table}.parquet"):
-        if is_folder(spark, folder):
-            return tables.stream(spark, folder, table, max_files_per_trigger=args.files_per_trigger)
-    if not exists(spark, f"{source}/{table}.parquet"):
-        raise FileNotFoundError(f"{source} holds neither {table} nor {table}.parquet")
-    return tables.stream(spark, source, table, file_glob=f"{table}.parquet",
-                         max_files_per_trigger=args.files_per_trigger)
+    return tables.stream_table(spark, args.source, table, max_files_per_trigger=args.files_per_trigger)
 
 
 def _checkpoint(spark: SparkSession, args, job: str) -> str:
@@ -129,25 +119,16 @@ def station_table(spark, args):
 
 
 def status_board(spark, args):
-    """Keep the board current and print it with the weather; with --trigger, again at every interval."""
-    stops = _table_stream(spark, args, "stops")
+    """Renew and print the status page at every --trigger interval until stopped; without one, once."""
+    def show(rows: DataFrame, undecodable: int) -> None:
+        console.print_rows(rows.orderBy("position"))
+        print(f"records that do not decode: {undecodable}")
+
+    if args.source:
+        transit.require_topics(tables.read_table(spark, args.source, "transit_log"))
     log = _topic(spark, args, "transit_log", pattern=topics.board_pattern())
-    state = B.board_state(B.board_feed(stops, X.arrival_transitions(X.decode_arrivals(log)),
-                                       X.decode_turnstile(log)))
-    weather = X.current_weather(X.decode_weather(log))
-    checkpoint, polls = _checkpoint(spark, args, "board"), 0
-    while True:
-        changelog.write_changelog(state, f"{args.output}/board_changes", f"{checkpoint}/board")
-        changelog.write_changelog(weather, f"{args.output}/weather_changes", f"{checkpoint}/weather", output_mode="complete")
-        latest = changelog.read_last_batch(spark, f"{args.output}/weather_changes", S.WEATHER_NOW)
-        console.print_rows(latest.select(weather_headline(F.col("temperature"), F.col("status")).alias("weather")))
-        board = changelog.read_latest(spark, f"{args.output}/board_changes", B.STATE_SCHEMA,
-                                      ["line", "station_id"])
-        console.print_rows(B.board_from_state(board).orderBy("position"))
-        polls += 1
-        if not args.trigger or polls == args.polls:
-            return None
-        time.sleep(pd.Timedelta(args.trigger).total_seconds())
+    return page.keep_page(_table_stream(spark, args, "stops"), log, f"{args.output}/pages",
+                          _checkpoint(spark, args, "board"), args.trigger, show)
 
 
 JOBS = {"risk-scores": risk_scores, "customer-birth-years": customer_birth_years,

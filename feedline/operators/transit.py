@@ -9,13 +9,13 @@ streaming aggregates in update mode.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from feedline import schemas as S
 from feedline import topics
 from feedline.functions import display as D
-from feedline.operators.avro import decode_messages
+from feedline.operators.avro import decode_by_kind, decode_messages
 from feedline.sources import broker
 
 COORDS = ["topic", "partition", "offset", "timestamp"]
@@ -24,27 +24,48 @@ TRANSITION_ORDER = ["event_ms", "topic", "partition", "offset", "phase"]
 
 # --- decoding ---------------------------------------------------------------
 
-def decode_arrivals(log: DataFrame, prefix: str = topics.PREFIX,
-                    keep_failed: bool = False) -> DataFrame:
-    """Arrival records of every station topic under ``prefix``, decoded."""
+def _readable(decoded: DataFrame, keep_failed: bool, counted: Observation | str | None) -> DataFrame:
+    """Records that decode, or all; how many do not is counted on the way, as metric ``undecodable`` of ``counted``."""
+    good = F.col("key_ok") & F.col("value_ok")
+    if counted is not None:
+        decoded = decoded.observe(counted, F.count_if(~good).alias("undecodable"), F.count(F.lit(1)).alias("records"))
+    return decoded if keep_failed else decoded.where(good)
+
+
+def decode_arrivals(log: DataFrame, prefix: str = topics.PREFIX, keep_failed: bool = False,
+                    counted: Observation | str | None = None) -> DataFrame:
+    """Arrival records of every station topic under ``prefix``, decoded.
+
+    With ``counted``, the same pass counts the records that do not decode: for a batch in that
+    observation, for a stream in each micro-batch's progress under that name.
+    """
     records = broker.topic_pattern_scan(log, topics.arrival_pattern(prefix))
-    out = decode_messages(records, S.ARRIVAL_KEY, S.ARRIVAL_VALUE, COORDS)
-    return out if keep_failed else out.where(F.col("key_ok") & F.col("value_ok"))
+    return _readable(decode_messages(records, S.ARRIVAL_KEY, S.ARRIVAL_VALUE, COORDS), keep_failed, counted)
 
 
-def decode_turnstile(log: DataFrame, prefix: str = topics.PREFIX,
-                     keep_failed: bool = False) -> DataFrame:
+def decode_turnstile(log: DataFrame, prefix: str = topics.PREFIX, keep_failed: bool = False,
+                     counted: Observation | str | None = None) -> DataFrame:
     """Turnstile records decoded, one row per rider entry; keeps the key bytes."""
     records = broker.topic_scan(log, topics.turnstile_topic(prefix))
-    out = decode_messages(records, S.TURNSTILE_KEY, S.TURNSTILE_VALUE, COORDS + ["key"])
-    return out if keep_failed else out.where(F.col("key_ok") & F.col("value_ok"))
+    return _readable(decode_messages(records, S.TURNSTILE_KEY, S.TURNSTILE_VALUE, COORDS + ["key"]), keep_failed, counted)
 
 
-def decode_weather(log: DataFrame, prefix: str = topics.PREFIX,
-                   keep_failed: bool = False) -> DataFrame:
+def decode_weather(log: DataFrame, prefix: str = topics.PREFIX, keep_failed: bool = False,
+                   counted: Observation | str | None = None) -> DataFrame:
     records = broker.topic_scan(log, topics.weather_topic(prefix))
-    out = decode_messages(records, S.WEATHER_KEY, S.WEATHER_VALUE, COORDS)
-    return out if keep_failed else out.where(F.col("key_ok") & F.col("value_ok"))
+    return _readable(decode_messages(records, S.WEATHER_KEY, S.WEATHER_VALUE, COORDS), keep_failed, counted)
+
+
+def decode_log(log: DataFrame, keep: list[str], prefix: str = topics.PREFIX) -> DataFrame:
+    """Every record of the log with its ``kind``, decoded under that kind's schemas in one pass."""
+    kind = (F.when(F.col("topic").rlike(topics.arrival_pattern(prefix)), "arrival")
+            .when(F.col("topic") == topics.turnstile_topic(prefix), "turnstile")
+            .when(F.col("topic") == topics.weather_topic(prefix), "weather")
+            .otherwise("other"))
+    kinds = {"arrival": (S.ARRIVAL_KEY, S.ARRIVAL_VALUE),
+             "turnstile": (S.TURNSTILE_KEY, S.TURNSTILE_VALUE),
+             "weather": (S.WEATHER_KEY, S.WEATHER_VALUE)}
+    return decode_by_kind(log.withColumn("kind", kind), "kind", kinds, keep)
 
 
 # --- stations -----------------------------------------------------------------
@@ -85,8 +106,8 @@ def board_stations(stops: DataFrame) -> DataFrame:
 
 # --- platforms ------------------------------------------------------------------
 
-def arrival_transitions(arrivals: DataFrame) -> DataFrame:
-    """Each arrival as 'clear the previous platform' (phase 0) then 'occupy' (phase 1).
+def platform_steps() -> Column:
+    """An arrival as an array: 'clear the previous platform' (phase 0) and 'occupy this one' (phase 1).
 
     The departure exists only when both ``prev_*`` fields are set (not null,
     0 or ''). Any direction other than 'a' means 'b'.
@@ -105,9 +126,13 @@ def arrival_transitions(arrivals: DataFrame) -> DataFrame:
         F.col("train_id"), F.col("train_status"))
     has_departure = (F.col("prev_station_id").isNotNull() & (F.col("prev_station_id") != 0)
                      & F.col("prev_direction").isNotNull() & (F.col("prev_direction") != ""))
-    steps = F.when(has_departure, F.array(departure, arrival)).otherwise(F.array(arrival))
+    return F.when(has_departure, F.array(departure, arrival)).otherwise(F.array(arrival))
+
+
+def arrival_transitions(arrivals: DataFrame) -> DataFrame:
+    """The platform steps of each arrival, one per row."""
     return (arrivals.select("topic", "partition", "offset", "event_ms", "line",
-                            F.inline(steps))
+                            F.inline(platform_steps()))
             .select("topic", "partition", "offset", "phase", "event_ms", "line",
                     "station_id", "direction", "train_id", "train_status"))
 
@@ -124,6 +149,13 @@ def unknown_station_updates(transitions: DataFrame, stations: DataFrame) -> Data
     return transitions.join(keys, ["line", "station_id"], "left_anti").select(*transitions.columns)
 
 
+def by_known_station(transitions: DataFrame, stations: DataFrame) -> DataFrame:
+    """All transitions with ``known``: whether their (line, station_id) is a board station."""
+    keys = stations.select("line", "station_id").distinct().withColumn("_known", F.lit(True))
+    return (transitions.join(keys, ["line", "station_id"], "left")
+            .select(*transitions.columns, F.coalesce("_known", F.lit(False)).alias("known")))
+
+
 def platform_state(transitions: DataFrame) -> DataFrame:
     """Current train per (line, station_id, direction): the last transition wins.
 

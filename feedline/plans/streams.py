@@ -1,17 +1,18 @@
 """Streaming jobs, each a function of (spark, folder of tables).
 
-Each job replays its tables as streams: the table is written into a source
-folder in waves of files (in append-time order for topic logs, in key
-order for the stop table), the stream takes one file per micro-batch, and
-after each wave the query stops and is started again from its checkpoint,
-so every job also exercises restart. The job returns its sink read back:
+Each job streams its tables' own files from the first, so many bytes per
+micro-batch, until it has read what is there; started again with the same
+checkpoint it goes on with what is new. The job returns its sink read back:
 the rebuilt table of a changelog, or the records of an append sink.
+Only :func:`stream_resume`, which stops its streams part-way, first deals the
+tables out in waves of files.
 """
 
 from __future__ import annotations
 
-import re
+import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,15 +22,21 @@ from feedline import topics
 from feedline.functions import payloads as P
 from feedline.operators import risk as R
 from feedline.operators import transit as X
+from feedline.plans import transit
 from feedline.session import run_dir
 from feedline.sinks import changelog, console
 from feedline.sinks import topic as topic_sink
 from feedline.sources import broker, tables
 from feedline.streaming import board as B
-from feedline.streaming.runner import Waves, run_available, state_store
+from feedline.streaming import once, page
+from feedline.streaming.handler import run_handler
+from feedline.streaming.runner import Waves, await_end, run_available, state_store
 
+#: Input of one micro-batch: enough to keep a cluster busy, and little to repeat after a failure.
+BATCH_BYTES = 64 << 30
 WAVES = 2
 FILES_PER_WAVE = 2
+COMPACTED_BATCHES = 12
 JOIN_SALT_BUCKETS = 8  # state partitions one customer's scores spread over
 
 JOINED = T.StructType([
@@ -55,16 +62,19 @@ SCORES = T.StructType([T.StructField("customer", T.StringType()),
                        T.StructField("score", T.FloatType())])
 
 
+def source(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Table ``name`` as a stream of its own files."""
+    return tables.stream_table(spark, base, name, max_bytes_per_trigger=BATCH_BYTES)
+
+
 def _order_of(name: str):
     return F.col("stop_id") if name == "stops" else F.unix_micros("timestamp")
 
 
 def stage(spark: SparkSession, base: str, name: str, folder: str,
-          waves: int = WAVES, files: int = FILES_PER_WAVE, pattern: str | None = None) -> Waves:
-    """Table ``name``, or its topics that match ``pattern``, prepared to arrive in ``folder`` in waves of files."""
-    rows = tables.read(spark, base, name)
-    rows = rows if pattern is None else broker.topic_pattern_scan(rows, pattern)
-    return Waves(rows, folder, _order_of(name), waves, files)
+          waves: int = WAVES, files: int = FILES_PER_WAVE) -> Waves:
+    """Table ``name`` prepared to arrive in ``folder`` in waves of files."""
+    return Waves(tables.read(spark, base, name), folder, _order_of(name), waves, files)
 
 
 def run_in_waves(sources: list[Waves], run: Callable[[], object]) -> None:
@@ -89,13 +99,11 @@ def _log_stream(spark: SparkSession, waves: Waves, name: str) -> DataFrame:
 
 def _changelog_job(spark: SparkSession, base: str, job: str, table: str,
                    build: Callable[[DataFrame], DataFrame], schema: T.StructType,
-                   keys: list[str], json_key: str | None = None, pattern: str | None = None) -> DataFrame:
+                   keys: list[str], json_key: str | None = None) -> DataFrame:
     run = run_dir(spark, job)
-    source = stage(spark, base, table, f"{run}/source", pattern=pattern)
-    changes = build(_log_stream(spark, source, table))
     json_fields = [f.name for f in schema.fields] if json_key else None
-    run_in_waves([source], lambda: changelog.write_changelog(
-        changes, f"{run}/changes", f"{run}/checkpoint", json_fields=json_fields, key=json_key))
+    changelog.write_changelog(build(source(spark, base, table)), f"{run}/changes", f"{run}/checkpoint",
+                              json_fields=json_fields, key=json_key)
     if json_key:
         return changelog.read_latest_json(spark, f"{run}/changes", schema, keys)
     return changelog.read_latest(spark, f"{run}/changes", schema, keys)
@@ -105,7 +113,7 @@ def stream_count_by_station(spark: SparkSession, base: str) -> DataFrame:
     """Running entry count per station over the turnstile stream; changed totals emitted."""
     return _changelog_job(spark, base, "stream_count_by_station", "transit_log",
                           lambda s: X.count_by_station(X.decode_turnstile(s)),
-                          COUNTS, ["station_id"], pattern=re.escape(topics.turnstile_topic()))
+                          COUNTS, ["station_id"])
 
 
 def _summary(stream: DataFrame) -> DataFrame:
@@ -113,16 +121,42 @@ def _summary(stream: DataFrame) -> DataFrame:
     return counts.select(F.col("station_id").alias("STATION_ID"), F.col("count").alias("COUNT"))
 
 
-def turnstile_summary(spark: SparkSession, base: str) -> DataFrame:
-    """Running count per station published as a JSON changelog {STATION_ID, COUNT}."""
-    return _changelog_job(spark, base, "turnstile_summary", "transit_log", _summary,
-                          SUMMARY, ["STATION_ID"], json_key="STATION_ID", pattern=re.escape(topics.turnstile_topic()))
+def turnstile_summary(spark: SparkSession, base: str, table: str | None = None, job: str | None = None) -> DataFrame:
+    """Running count per station published as a JSON changelog {STATION_ID, COUNT}.
+
+    The output ``table`` (a new run folder by default) is created once: of several jobs, the first to put its name
+    on it keeps it current, and goes on from its checkpoint when it is started again; the others read it.
+    """
+    table, job = table or run_dir(spark, "turnstile_summary"), job or uuid.uuid4().hex
+    if changelog.claim(spark, table, job):
+        changelog.write_changelog(_summary(source(spark, base, "transit_log")), f"{table}/changes", f"{table}/checkpoint",
+                                  json_fields=SUMMARY.fieldNames(), key="STATION_ID")
+    return changelog.read_latest_json(spark, f"{table}/changes", SUMMARY, ["STATION_ID"])
+
+
+def changelog_compaction(spark: SparkSession, base: str) -> DataFrame:
+    """What the summary's changelog holds after being compacted while it was written and once more at the end.
+
+    The entries are first dealt out in files, so that the count is written in many micro-batches.
+    """
+    run = run_dir(spark, "changelog_compaction")
+    entries = broker.topic_scan(tables.read(spark, base, "transit_log"), topics.turnstile_topic())
+    waves = Waves(entries, f"{run}/log", _order_of("transit_log"), COMPACTED_BATCHES // FILES_PER_WAVE, FILES_PER_WAVE)
+    waves.write_all()
+    counts, changes = _summary(_log_stream(spark, waves, "transit_log")), f"{run}/changes"
+    query = changelog.start_changelog(counts, changes, f"{run}/checkpoint", SUMMARY.fieldNames(), "STATION_ID")
+    while query.isActive and not changelog.compact(spark, changes, changelog.RECORD, ["key"]):
+        query.awaitTermination(1)
+    await_end(query)
+    changelog.compact(spark, changes, changelog.RECORD, ["key"])
+    held = F.from_json(F.col("value"), SUMMARY)
+    return changelog.read_changes(spark, changes, changelog.RECORD).select(*[held[n].alias(n) for n in SUMMARY.fieldNames()])
 
 
 def changelog_sink(spark: SparkSession, base: str) -> DataFrame:
     """The count table's changes, one write per batch id, rebuilt by latest batch."""
     return _changelog_job(spark, base, "changelog_sink", "transit_log", _summary,
-                          SUMMARY, ["STATION_ID"], json_key="STATION_ID", pattern=re.escape(topics.turnstile_topic()))
+                          SUMMARY, ["STATION_ID"], json_key="STATION_ID")
 
 
 def stream_latest_by_key(spark: SparkSession, base: str) -> DataFrame:
@@ -146,43 +180,40 @@ def stream_platform_state(spark: SparkSession, base: str) -> DataFrame:
         return X.platform_state(X.arrival_transitions(X.decode_arrivals(log)))
 
     return _changelog_job(spark, base, "stream_platform_state", "transit_log", build,
-                          SLOTS, ["line", "station_id", "direction"], pattern=topics.arrival_pattern())
+                          SLOTS, ["line", "station_id", "direction"])
 
 
 def stream_current_weather(spark: SparkSession, base: str) -> DataFrame:
     """Latest weather, the one-row table rewritten in full (complete mode) per batch."""
     run = run_dir(spark, "stream_current_weather")
-    source = stage(spark, base, "transit_log", f"{run}/source", pattern=re.escape(topics.weather_topic()))
-    latest = X.current_weather(X.decode_weather(_log_stream(spark, source, "transit_log")))
-    run_in_waves([source], lambda: changelog.write_changelog(
-        latest, f"{run}/changes", f"{run}/checkpoint", output_mode="complete"))
+    latest = X.current_weather(X.decode_weather(source(spark, base, "transit_log")))
+    changelog.write_changelog(latest, f"{run}/changes", f"{run}/checkpoint", output_mode="complete")
     return changelog.read_last_batch(spark, f"{run}/changes", WEATHER)
 
 
-def _board_stream(spark: SparkSession, stops_src: Waves, log_src: Waves) -> DataFrame:
-    stops, log = _log_stream(spark, stops_src, "stops"), _log_stream(spark, log_src, "transit_log")
-    feed = B.board_feed(stops, X.arrival_transitions(X.decode_arrivals(log)),
-                        X.decode_turnstile(log))
-    return B.board_state(feed)
-
-
 def status_board_stream(spark: SparkSession, base: str) -> DataFrame:
-    """The board kept current over the stop and log streams, resumed after each wave."""
+    """The board kept current over the stop and log streams."""
     run = run_dir(spark, "status_board_stream")
-    stops_src = stage(spark, base, "stops", f"{run}/stops")
-    log_src = stage(spark, base, "transit_log", f"{run}/log")
-    state = _board_stream(spark, stops_src, log_src)
-    run_in_waves([stops_src, log_src], lambda: changelog.write_changelog(
-        state, f"{run}/changes", f"{run}/checkpoint"))
+    state = B.board_state(B.board_feed(source(spark, base, "stops"), source(spark, base, "transit_log")))
+    changelog.write_changelog(state, f"{run}/changes", f"{run}/checkpoint")
     final = changelog.read_latest(spark, f"{run}/changes", B.STATE_SCHEMA, ["line", "station_id"])
     return B.board_from_state(final)
 
 
+def status_page(spark: SparkSession, base: str) -> DataFrame:
+    """The whole page, headline and totals included, once the job that renews it has read everything.
+
+    Fails early when the arrival or turnstile topics are missing.
+    """
+    transit.require_topics(transit.transit_log(spark, base))
+    run = run_dir(spark, "status_page")
+    await_end(page.keep_page(source(spark, base, "stops"), source(spark, base, "transit_log"), f"{run}/pages", f"{run}/checkpoint", every=None))
+    return page.read_page(spark, f"{run}/pages")
+
+
 # --- risk join ------------------------------------------------------------------
 
-def _risk_records(spark: SparkSession, scores_src: Waves, changes_src: Waves) -> DataFrame:
-    score_log = _log_stream(spark, scores_src, "score_events")
-    change_log = _log_stream(spark, changes_src, "change_envelopes")
+def _risk_records(score_log: DataFrame, change_log: DataFrame) -> DataFrame:
     scores = R.parse_scores(broker.topic_scan(score_log, topics.SCORE_TOPIC),
                             fields=("customer", "score"))
     customers = R.customer_birth_years(R.decode_envelopes(change_log))
@@ -198,22 +229,14 @@ def _joined_from_records(records: DataFrame) -> DataFrame:
 def publish_risk_join(spark: SparkSession, base: str, job: str) -> str:
     """Stream-stream join of scores and customers appended as keyed JSON to a folder.
 
-    Both topics stream from the start; the query stops after each wave and
-    resumes from its checkpoint; the file sink keeps output exactly-once.
-    Returns the sink folder.
+    Both topics stream from the start; the file sink keeps output exactly-once
+    across restarts. Returns the sink folder.
     """
     run = run_dir(spark, job)
-    scores_src = stage(spark, base, "score_events", f"{run}/scores")
-    changes_src = stage(spark, base, "change_envelopes", f"{run}/changes")
-    records = _risk_records(spark, scores_src, changes_src)
-    sink = f"{run}/sink"
-
-    def run_join():
-        with state_store(spark):
-            topic_sink.write_topic_folder(records, sink, f"{run}/checkpoint")
-
-    run_in_waves([scores_src, changes_src], run_join)
-    return sink
+    records = _risk_records(source(spark, base, "score_events"), source(spark, base, "change_envelopes"))
+    with state_store(spark):
+        topic_sink.write_topic_folder(records, f"{run}/sink", f"{run}/checkpoint")
+    return f"{run}/sink"
 
 
 def json_topic_sink(spark: SparkSession, base: str) -> DataFrame:
@@ -234,15 +257,22 @@ def stream_stream_join(spark: SparkSession, base: str) -> DataFrame:
     return _joined_from_records(topic_sink.read_topic_folder(spark, sink))
 
 
+def risk_once_per_score(spark: SparkSession, base: str) -> DataFrame:
+    """Each score with its customer's birth year once, however often the customer was written."""
+    run = run_dir(spark, "risk_once_per_score")
+    scores = R.parse_scores(broker.topic_scan(source(spark, base, "score_events"), topics.SCORE_TOPIC), fields=("customer", "score"))
+    customers = R.customer_birth_years(R.decode_envelopes(source(spark, base, "change_envelopes")))
+    with state_store(spark):
+        topic_sink.write_topic_folder(once.join_once(scores, customers, JOIN_SALT_BUCKETS), f"{run}/sink", f"{run}/checkpoint")
+    return spark.read.schema(once.JOINED).parquet(f"{run}/sink")
+
+
 def console_sink(spark: SparkSession, base: str) -> DataFrame:
     """The score stream printed per micro-batch; the printed batches read back whole."""
     run = run_dir(spark, "console_sink")
-    source = stage(spark, base, "score_events", f"{run}/source")
-    scores = R.parse_scores(broker.topic_scan(
-        _log_stream(spark, source, "score_events"), topics.SCORE_TOPIC),
-        fields=("customer", "score")).select("customer", "score")
-    run_in_waves([source], lambda: console.print_and_capture(
-        scores, f"{run}/capture", f"{run}/checkpoint"))
+    scores = R.parse_scores(broker.topic_scan(source(spark, base, "score_events"), topics.SCORE_TOPIC),
+                            fields=("customer", "score")).select("customer", "score")
+    console.print_and_capture(scores, f"{run}/capture", f"{run}/checkpoint")
     return console.read_capture(spark, f"{run}/capture", SCORES)
 
 
@@ -260,8 +290,8 @@ def stream_resume(spark: SparkSession, base: str, folder: str | None = None) ->
     changes_src = stage(spark, base, "change_envelopes", f"{run}/changes")
     stops_src = stage(spark, base, "stops", f"{run}/stops")
     log_src = stage(spark, base, "transit_log", f"{run}/log")
-    records = _risk_records(spark, scores_src, changes_src)
-    state = _board_stream(spark, stops_src, log_src)
+    records = _risk_records(_log_stream(spark, scores_src, "score_events"), _log_stream(spark, changes_src, "change_envelopes"))
+    state = B.board_state(B.board_feed(_log_stream(spark, stops_src, "stops"), _log_stream(spark, log_src, "transit_log")))
     attempt = {"n": 0}
 
     def run_both():
@@ -280,25 +310,15 @@ def stream_resume(spark: SparkSession, base: str, folder: str | None = None) ->
 
 # --- caller-supplied handlers ---------------------------------------------------
 
-def run_handler(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str):
-    """Run ``handler(batch, batch_id)`` on every micro-batch of ``stream`` until its input ends."""
-    return run_available(stream.writeStream.option("checkpointLocation", checkpoint)
-                         .foreachBatch(handler))
-
-
 def stream_handler(spark: SparkSession, base: str) -> DataFrame:
     """A handler over all three topic logs: records per topic in every micro-batch."""
     run = run_dir(spark, "stream_handler")
-    sources = [stage(spark, base, name, f"{run}/{name}") for name in tables.LOGS]
-    streams = [_log_stream(spark, s, name) for s, name in zip(sources, tables.LOGS)]
-    merged = streams[0]
-    for s in streams[1:]:
-        merged = merged.unionByName(s)
+    merged = reduce(DataFrame.unionByName, [source(spark, base, name) for name in tables.LOGS])
 
     def count_topics(batch: DataFrame, batch_id: int) -> None:
         (batch.groupBy("topic").agg(F.count(F.lit(1)).alias("records"))
          .withColumn("batch_id", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").parquet(f"{run}/stats/batch_id={batch_id}"))
 
-    run_in_waves(sources, lambda: run_handler(merged, count_topics, f"{run}/checkpoint"))
+    run_handler(merged, count_topics, f"{run}/checkpoint", f"{run}/quarantine")
     return spark.read.schema("topic string, records long, batch_id long").parquet(f"{run}/stats")

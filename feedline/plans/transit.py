@@ -7,7 +7,7 @@ stations with the platform state, the entry counts and the weather.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedline import schemas as S
@@ -15,8 +15,9 @@ from feedline import topics
 from feedline.functions import avro as AV
 from feedline.functions import display as D
 from feedline.operators import transit as X
-from feedline.operators.avro import decode_by_kind, decode_messages, encode_messages
+from feedline.operators.avro import decode_messages, encode_messages
 from feedline.session import run_dir
+from feedline.sinks import topic as topic_sink
 from feedline.sources import broker, tables
 
 ARRIVAL_COLUMNS = ["topic", "partition", "offset", "event_ms", "station_id", "train_id",
@@ -51,18 +52,6 @@ def transitions(spark: SparkSession, base: str) -> DataFrame:
 
 # --- scans and decoding -------------------------------------------------------
 
-def decoded_log(log: DataFrame, keep: list[str]) -> DataFrame:
-    """Every record of the log with its ``kind``, decoded under that kind's schemas in one pass."""
-    kind = (F.when(F.col("topic").rlike(topics.arrival_pattern()), "arrival")
-            .when(F.col("topic") == topics.turnstile_topic(), "turnstile")
-            .when(F.col("topic") == topics.weather_topic(), "weather")
-            .otherwise("other"))
-    kinds = {"arrival": (S.ARRIVAL_KEY, S.ARRIVAL_VALUE),
-             "turnstile": (S.TURNSTILE_KEY, S.TURNSTILE_VALUE),
-             "weather": (S.WEATHER_KEY, S.WEATHER_VALUE)}
-    return decode_by_kind(log.withColumn("kind", kind), "kind", kinds, keep)
-
-
 def topic_scan(spark: SparkSession, base: str, topic: str | None = None) -> DataFrame:
     """Every record of one topic (default: turnstile entries), unchanged."""
     return broker.topic_scan(transit_log(spark, base), topic or topics.turnstile_topic())
@@ -73,14 +62,14 @@ def topic_pattern_scan(spark: SparkSession, base: str, pattern: str | None = Non
     return broker.topic_pattern_scan(transit_log(spark, base), pattern or topics.arrival_pattern())
 
 
-def avro_topic_decode(spark: SparkSession, base: str) -> DataFrame:
-    """Arrival records decoded into typed rows; undecodable records skipped."""
-    return arrivals(spark, base).select(*ARRIVAL_COLUMNS)
+def avro_topic_decode(spark: SparkSession, base: str, counted: Observation | str = "arrivals") -> DataFrame:
+    """Arrival records decoded into typed rows; undecodable ones are skipped, and counted in ``counted``."""
+    return X.decode_arrivals(transit_log(spark, base), counted=counted).select(*ARRIVAL_COLUMNS)
 
 
 def decode_failures(spark: SparkSession, base: str) -> DataFrame:
     """Arrival, turnstile and weather records that do not decode, per topic."""
-    failed = decoded_log(transit_log(spark, base), ["topic"]).where((F.col("kind") != "other") & ~F.col("ok"))
+    failed = X.decode_log(transit_log(spark, base), ["topic"]).where((F.col("kind") != "other") & ~F.col("ok"))
     return failed.groupBy("topic").agg(F.count(F.lit(1)).alias("failed"))
 
 
@@ -138,13 +127,14 @@ def routed_records(spark: SparkSession, base: str) -> DataFrame:
     arr = arr.join(names, arr["station_id"].cast("long") == names["station_id"], "left") \
         .select(arr["*"], names["station_name"].alias("_name"))
     arr = arr.withColumn("topic", F.coalesce(D.station_topic_name(F.col("_name")), F.col("topic")))
-    routed_arrivals = _published(arr, S.ARRIVAL_KEY, S.ARRIVAL_VALUE, ["topic"])
+    routed_arrivals = _published(arr, S.ARRIVAL_KEY, S.ARRIVAL_VALUE, ["topic", "timestamp"])
     routed_entries = _published(
         X.decode_turnstile(log).withColumn("topic", F.lit(topics.turnstile_topic())),
-        S.TURNSTILE_KEY, S.TURNSTILE_VALUE, ["topic"])
+        S.TURNSTILE_KEY, S.TURNSTILE_VALUE, ["topic", "timestamp"])
     return routed_arrivals.unionByName(routed_entries)
 
 
+ENTRY_PARTITIONS = 6  # of the turnstile topic, which takes most records
 ROUTED_RECORDS_PER_FILE = 5_000_000  # caps file size within a topic folder
 
 
@@ -156,12 +146,33 @@ def routed_topic_sink(spark: SparkSession, base: str) -> DataFrame:
     topic's files are capped at ``ROUTED_RECORDS_PER_FILE`` records.
     """
     folder = f"{run_dir(spark, 'routed_topic_sink')}/topics"
-    (routed_records(spark, base).write.option("maxRecordsPerFile", ROUTED_RECORDS_PER_FILE)
+    (routed_records(spark, base).drop("timestamp").write.option("maxRecordsPerFile", ROUTED_RECORDS_PER_FILE)
      .partitionBy("topic").parquet(folder))
     written = spark.read.schema("key binary, value binary, topic string").parquet(folder)
     return written.select("topic", "key", "value")
 
 
+def partitioned_publish(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """The routed records as a log with partitions and offsets in ``folder``, read back like any topic log."""
+    folder = folder or f"{run_dir(spark, 'partitioned_publish')}/log"
+    busy = F.when(F.col("topic") == topics.turnstile_topic(), ENTRY_PARTITIONS).otherwise(1)
+    topic_sink.append_to_log(routed_records(spark, base), folder, busy)
+    return topic_sink.read_log(spark, folder)
+
+
+def topic_catch_up(spark: SparkSession, base: str, stopped_at: str = "2026-03-16T00:00:00Z", folder: str | None = None) -> DataFrame:
+    """Records after the positions at which a run stopped at ``stopped_at``, delivered to a folder.
+
+    The positions, kept in ``folder`` (a new run folder by default), are moved on only after delivery.
+    """
+    folder = folder or run_dir(spark, "topic_catch_up")
+    log = transit_log(spark, base)
+    if broker.read_positions(spark, f"{folder}/positions").isEmpty():
+        earlier = log.where(F.col("timestamp") < F.lit(stopped_at).cast("timestamp"))
+        broker.store_positions(broker.positions(earlier), f"{folder}/positions")
+    return broker.catch_up(log, f"{folder}/positions", f"{folder}/delivered")
+
+
 def transit_log_ingest(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Classify and decode every record in one pass; write typed and quarantine tables.
 
@@ -171,7 +182,7 @@ def transit_log_ingest(spark: SparkSession, base: str, folder: str | None = None
     per-record classification read back from the written table.
     """
     folder = folder or run_dir(spark, "transit_log_ingest")
-    decoded = decoded_log(transit_log(spark, base), ["topic", "partition", "offset", "timestamp", "key", "value"])
+    decoded = X.decode_log(transit_log(spark, base), ["topic", "partition", "offset", "timestamp", "key", "value"])
     # Raw bytes are kept only for the records that fail, for the quarantine.
     decoded = (decoded.withColumn("key", F.when(~F.col("ok"), F.col("key")))
                .withColumn("value", F.when(~F.col("ok"), F.col("value"))))
@@ -244,9 +255,16 @@ def known_station_filter(spark: SparkSession, base: str) -> DataFrame:
     return X.known_station_filter(transitions(spark, base), X.board_stations(stops(spark, base)))
 
 
-def unknown_station_updates(spark: SparkSession, base: str) -> DataFrame:
-    """Transitions naming a station not on their line: what the board ignores."""
-    return X.unknown_station_updates(transitions(spark, base), X.board_stations(stops(spark, base)))
+def unknown_station_updates(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Transitions naming a station not on their line: what the board ignores.
+
+    One pass writes all transitions to ``folder`` (a new run folder by default): those that the board
+    uses under ``known=true``, the ignored ones, which are returned, under ``known=false``.
+    """
+    folder = folder or f"{run_dir(spark, 'station_updates')}/updates"
+    updates = X.by_known_station(transitions(spark, base).select(*TRANSITION_COLUMNS), X.board_stations(stops(spark, base)))
+    updates.write.partitionBy("known").parquet(folder)
+    return spark.read.schema(updates.schema).parquet(folder).where(~F.col("known")).drop("known")
 
 
 def platform_state(spark: SparkSession, base: str) -> DataFrame:

@@ -13,6 +13,7 @@ import os
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: UTC for every timestamp conversion, AQE for
@@ -83,3 +84,67 @@ def run_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def _located(spark: SparkSession, path: str):
+    """``path`` and the file system that it names."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def mkdirs(spark: SparkSession, path: str) -> None:
+    """Create ``path`` (and parents) on whatever file system it names."""
+    files, jpath = _located(spark, path)
+    files.mkdirs(jpath)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    files, jpath = _located(spark, path)
+    return files.exists(jpath)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    files, jpath = _located(spark, path)
+    return files.exists(jpath) and files.getFileStatus(jpath).isDirectory()
+
+
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of what ``folder`` holds; none if it does not exist."""
+    files, jpath = _located(spark, folder)
+    return [f.getPath().getName() for f in files.listStatus(jpath)] if files.exists(jpath) else []
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that the caller has made itself."""
+    files, jpath = _located(spark, path)
+    files.delete(jpath, True)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Create the file ``path`` with ``text`` in one step; False, and nothing changed, if it exists."""
+    files, jpath = _located(spark, path)
+    if files.getUri().getScheme() == "file":  # Hadoop looks for a local file before it creates one, which takes two steps
+        try:
+            with open(jpath.toUri().getPath(), "x") as out:
+                out.write(text)
+        except FileExistsError:
+            return False
+        return True
+    try:
+        out = files.create(jpath, False)
+    except Py4JJavaError:
+        if files.exists(jpath):
+            return False
+        raise
+    out.write(bytearray(text.encode()))
+    out.close()
+    return True
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    files, jpath = _located(spark, path)
+    source = files.open(jpath)
+    try:
+        return bytes(source.readAllBytes()).decode()
+    finally:
+        source.close()

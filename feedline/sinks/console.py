@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from feedline.streaming.runner import mkdirs, run_available
+from feedline.session import mkdirs
+from feedline.streaming.runner import run_available
 
 
 def print_rows(batch: DataFrame, batch_id: int | None = None) -> None:

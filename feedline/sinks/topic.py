@@ -8,9 +8,11 @@ same records go to a broker (at-least-once).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedline.schemas import BROKER_RECORD
+from feedline.session import exists
 from feedline.streaming.runner import run_available
 
 
@@ -28,6 +30,39 @@ def read_topic_folder(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+#: Time covered by one piece of a partition when its records are numbered.
+SLICE_SECONDS = 60
+
+
+def append_to_log(records: DataFrame, folder: str, partitions: Column, slice_seconds: int = SLICE_SECONDS) -> None:
+    """Append (key, value, topic, timestamp) records to a topic log, with partitions and offsets.
+
+    ``partitions`` is the number of partitions of a record's topic; equal keys share one. Offsets go
+    on from those in ``folder`` without gaps, by time. The records of a partition are
+    numbered in slices of time, side by side, so that a busy topic is the work of many tasks. Only one
+    job may append at a time.
+    """
+    spark = records.sparkSession
+    last = (read_log(spark, folder).groupBy("topic", "partition").agg((F.max("offset") + 1).alias("_next"))
+            if exists(spark, folder) else spark.createDataFrame([], "topic string, partition int, _next long"))
+    place = ["topic", "partition"]
+    sliced = records.select("key", "value", "topic", F.pmod(F.xxhash64("key"), partitions).cast("int").alias("partition"), "timestamp",
+                            F.floor(F.unix_seconds("timestamp") / slice_seconds).alias("_slice"))
+    before = Window.partitionBy(*place).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (sliced.groupBy(*place, "_slice").agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).join(last, place, "left")
+              .select(*place, "_slice", (F.col("_before") + F.coalesce("_next", F.lit(0))).alias("_start")))
+    inside = F.row_number().over(Window.partitionBy(*place, "_slice").orderBy("timestamp"))
+    numbered = sliced.withColumn("_inside", inside).join(starts, [*place, "_slice"])
+    (numbered.withColumn("offset", F.col("_start") + F.col("_inside") - 1).select(*BROKER_RECORD.fieldNames())
+     .write.mode("append").parquet(folder))
+
+
+def read_log(spark: SparkSession, folder: str) -> DataFrame:
+    """A topic log with the broker's six columns."""
+    return spark.read.schema(BROKER_RECORD).parquet(folder)
+
+
 def kafka_sink_options(bootstrap_servers: str, topic: str | None = None) -> dict[str, str]:
     """Kafka sink options; without ``topic`` each row's ``topic`` column routes it."""
     opts = {"kafka.bootstrap.servers": bootstrap_servers}

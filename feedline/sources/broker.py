@@ -17,6 +17,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedline.session import exists, names
 
 
 def _literal_prefix(pattern: str) -> str:
@@ -60,6 +61,56 @@ def topic_pattern_scan(log: DataFrame, pattern: str) -> DataFrame:
     return log.where(cond)
 
 
+POSITIONS = "topic string, partition int, offset long"
+
+
+def positions(log: DataFrame) -> DataFrame:
+    """How far ``log`` goes: the greatest offset of each topic and partition."""
+    return log.groupBy("topic", "partition").agg(F.max("offset").alias("offset"))
+
+
+def after(log: DataFrame, reached: DataFrame) -> DataFrame:
+    """Records beyond the positions ``reached``; partitions without one are read from their start."""
+    reached = reached.select("topic", "partition", F.col("offset").alias("_reached"))
+    return log.join(reached, ["topic", "partition"], "left").where(
+        F.col("_reached").isNull() | (F.col("offset") > F.col("_reached"))).select(*log.columns)
+
+
+def _numbered(spark: SparkSession, folder: str) -> list[int]:
+    """Numbers of the complete tables ``number=<n>`` in ``folder``, the newest last."""
+    found = (int(n.partition("=")[2]) for n in names(spark, folder) if n.startswith("number="))
+    return sorted(n for n in found if exists(spark, f"{folder}/number={n}/_SUCCESS"))
+
+
+def read_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """The positions stored last; none before the first."""
+    stored = _numbered(spark, folder)
+    if not stored:
+        return spark.createDataFrame([], POSITIONS)
+    return spark.read.schema(POSITIONS).parquet(f"{folder}/number={stored[-1]}")
+
+
+def store_positions(reached: DataFrame, folder: str) -> None:
+    """Store positions as a table of their own; until it is complete, the earlier ones hold."""
+    number = max(_numbered(reached.sparkSession, folder), default=-1) + 1
+    reached.select("topic", "partition", "offset").coalesce(1).write.mode("overwrite").parquet(f"{folder}/number={number}")
+
+
+def catch_up(log: DataFrame, stored_in: str, delivered_to: str) -> DataFrame:
+    """Deliver the records after the stored positions, then store the new ones; returns the delivered records.
+
+    A run that stops before its positions are stored is repeated: its delivery, numbered like the
+    positions it started from, is then replaced.
+    """
+    spark = log.sparkSession
+    number = max(_numbered(spark, stored_in), default=-1)
+    reached, path = read_positions(spark, stored_in), f"{delivered_to}/after={number}"
+    after(log, reached).write.mode("overwrite").parquet(path)
+    delivered = spark.read.schema(log.schema).parquet(path)
+    store_positions(positions(delivered.select("topic", "partition", "offset").unionByName(reached)), stored_in)
+    return delivered
+
+
 def kafka_options(bootstrap_servers: str, *, subscribe: str | None = None,
                   subscribe_pattern: str | None = None, starting_offsets: str = "earliest",
                   fail_on_data_loss: bool = True,

@@ -1,13 +1,14 @@
-"""The status board as one streaming aggregate over three feeds.
+"""The status board and its weather as one streaming aggregate over the stop and transit feeds.
 
 Spark cannot stack an aggregate on an aggregate in a stream, nor run an
-outer join of an aggregate, so the board is kept as a single state keyed by
-(line, station_id) over the union of station records, platform transitions
-and turnstile entries (each entry fanned out to every line, since a board
-row counts its station's entries on all lines). Every field is a
+outer join of an aggregate, so everything is kept as a single state keyed by
+(line, station_id): station records and platform transitions under their line,
+turnstile entries under no line, since they count on every line of their station, and weather
+and records that do not decode under neither. Every field is a
 conditional ``max_by`` or count, so the state after any split of the input
 into micro-batches, in any order, equals the batch board; emptied platform
-slots stay in state, so a late record cannot refill them out of order.
+slots stay in state, so a late record cannot refill them out of order. The
+log is decoded once, whatever its records feed.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedline import topics
 from feedline.functions import display as D
 from feedline.operators import transit as X
 
@@ -24,48 +26,65 @@ STATE_SCHEMA = T.StructType([
     T.StructField("stations", T.LongType()), T.StructField("station_name", T.StringType()),
     T.StructField("order", T.IntegerType()), T.StructField("train_a", T.StringType()),
     T.StructField("train_b", T.StringType()), T.StructField("entries", T.LongType()),
+    T.StructField("temperature", T.FloatType()), T.StructField("status", T.StringType()),
+    T.StructField("undecodable", T.LongType()),
 ])
+NO_LINE = ""
 
 
-def board_feed(stops: DataFrame, transitions: DataFrame, entries: DataFrame) -> DataFrame:
-    """One keep-all feed: kind 'station', 'transition' or 'entry' per row."""
-    stations = X.assign_line(stops).where(F.col("line") != "").select(
-        F.lit("station").alias("kind"), "line", "station_id", "stop_id", "station_name", "order")
-    moves = transitions.select(
-        F.lit("transition").alias("kind"), "line", "station_id", "direction", "train_id",
-        *X.TRANSITION_ORDER)
-    fanned = entries.select(
-        F.lit("entry").alias("kind"),
-        F.explode(F.array(*[F.lit(x) for x in D.LINES])).alias("line"),
-        F.col("station_id").cast("long").alias("station_id"))
-    return (stations.unionByName(moves, allowMissingColumns=True)
-            .unionByName(fanned, allowMissingColumns=True))
+def board_feed(stops: DataFrame, log: DataFrame, prefix: str = topics.PREFIX) -> DataFrame:
+    """One keep-all feed of station records and of what each log record says."""
+    stations = X.assign_line(stops).where(F.col("line") != NO_LINE).select(
+        F.lit("station").alias("kind"), "line", "station_id", "stop_id", "station_name", "order", F.lit(True).alias("ok"))
+    decoded = X.decode_log(log, ["topic", "partition", "offset"], prefix).where("kind != 'other'")
+    arrival = (F.col("kind") == "arrival") & F.col("ok")
+    no_text = F.lit(None).cast("string")
+    itself = F.array(F.struct(F.lit(1).alias("phase"), F.col("station_id").cast("long").alias("station_id"), no_text.alias("direction"),
+                              no_text.alias("train_id"), no_text.alias("train_status")))
+    records = decoded.select(
+        "kind", "ok", F.when(arrival, F.col("line")).otherwise(NO_LINE).alias("line"), "topic", "partition", "offset", "event_ms",
+        "temperature", "status", F.inline(F.when(arrival, X.platform_steps()).otherwise(itself)))
+    return stations.unionByName(records.drop("train_status"), allowMissingColumns=True)
 
 
 def board_state(feed: DataFrame) -> DataFrame:
-    """Per (line, station_id): station name and order, trains at a and b, entries."""
-    kind = F.col("kind")
+    """What is known per (line, station_id), as ``STATE_SCHEMA``."""
+    kind, order = F.col("kind"), F.struct(*X.TRANSITION_ORDER)
 
-    def slot(direction: str):
-        won = F.when((kind == "transition") & (F.col("direction") == direction),
-                     F.struct(*X.TRANSITION_ORDER))
-        return F.max_by(F.col("train_id"), won)
+    def train(direction: str):
+        return F.max_by(F.col("train_id"), F.when((kind == "arrival") & (F.col("direction") == direction), order))
+
+    def latest(field: str):
+        return F.max_by(F.col(field), F.when(F.col(field).isNotNull(), order))
 
     station = F.max_by(F.struct("station_name", "order"), F.when(kind == "station", F.col("stop_id")))
     return (feed.groupBy("line", "station_id")
-            .agg(F.count(F.when(kind == "station", 1)).alias("stations"),
-                 station.alias("_station"),
-                 slot("a").alias("train_a"), slot("b").alias("train_b"),
-                 F.count(F.when(kind == "entry", 1)).alias("entries"))
+            .agg(F.count_if(kind == "station").alias("stations"),
+                 station.alias("_station"), train("a").alias("train_a"), train("b").alias("train_b"),
+                 F.count_if((kind == "turnstile") & F.col("ok")).alias("entries"),
+                 latest("temperature").alias("temperature"), latest("status").alias("status"),
+                 F.count_if(~F.col("ok")).alias("undecodable"))
             .select("line", "station_id", "stations",
                     F.col("_station.station_name").alias("station_name"),
-                    F.col("_station.order").alias("order"), "train_a", "train_b", "entries"))
+                    F.col("_station.order").alias("order"), "train_a", "train_b", "entries",
+                    "temperature", "status", "undecodable"))
 
 
 def board_from_state(state: DataFrame) -> DataFrame:
-    """The board from the final state: keyed rows that have a station record."""
-    board = (state.where(F.col("stations") > 0)
+    """The board: keyed rows that have a station record, with their station's entries."""
+    entries = state.where((F.col("line") == NO_LINE) & F.col("station_id").isNotNull()).select("station_id", "entries")
+    board = (state.where(F.col("stations") > 0).drop("entries").join(entries, "station_id", "left")
+             .withColumn("entries", F.coalesce("entries", F.lit(0)).cast("long"))
              .withColumn("color_code", D.line_color_code(F.col("line"))))
     return X.board_order(board).select(
         "position", "line", "color_code", "station_id", "station_name", "order",
         "train_a", "train_b", "entries")
+
+
+def headline_from_state(state: DataFrame) -> DataFrame:
+    """One row: the weather headline, its default without any reading, and how many records did not decode."""
+    found = state.where((F.col("line") == NO_LINE) & F.col("station_id").isNull())
+    latest = found.agg(F.coalesce(F.max("temperature"), F.lit(D.DEFAULT_TEMPERATURE)).cast("float").alias("temperature"),
+                       F.coalesce(F.max("status"), F.lit(D.DEFAULT_STATUS)).alias("status"),
+                       F.coalesce(F.sum("undecodable"), F.lit(0)).cast("long").alias("undecodable"))
+    return latest.select(D.weather_headline(F.col("temperature"), F.col("status")).alias("headline"), "undecodable")

@@ -14,12 +14,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from feedline.session import mkdirs
+
 
 def run_available(writer: DataStreamWriter, name: str | None = None) -> StreamingQuery:
     """Start ``writer`` over the input available now and wait until it is done."""
     if name:
         writer = writer.queryName(name)
-    query = writer.trigger(availableNow=True).start()
+    return await_end(writer.trigger(availableNow=True).start())
+
+
+def await_end(query: StreamingQuery) -> StreamingQuery:
+    """Wait until ``query`` has ended; raises if it failed."""
     query.awaitTermination()
     error = query.exception()
     if error is not None:
@@ -52,26 +58,6 @@ def state_store(spark: SparkSession, provider: str = LARGE_STATE):
             spark.conf.set(STATE_STORE_PROVIDER, previous)
 
 
-def mkdirs(spark: SparkSession, path: str) -> None:
-    """Create ``path`` (and parents) on whatever file system it names."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(jpath)
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
-
-
-def is_folder(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    files = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return files.exists(jpath) and files.getFileStatus(jpath).isDirectory()
-
-
 class Waves:
     """A table written into one folder in successive waves of files.
 

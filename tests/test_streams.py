@@ -14,7 +14,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import ODD, SMALL
-from feedline.operators import transit as X
 from feedline.plans import risk, streams, transit
 from feedline.session import run_dir, shared_dir
 from feedline.sinks import changelog
@@ -80,16 +79,19 @@ def test_platforms_and_board_survive_any_file_order(spark, base):
                       waves=3, files=2)
     log = tables.stream(spark, log_src.folder, "transit_log")
     stops = tables.stream(spark, stops_src.folder, "stops")
-    state = B.board_state(B.board_feed(stops, X.arrival_transitions(X.decode_arrivals(log)),
-                                       X.decode_turnstile(log)))
+    state = B.board_state(B.board_feed(stops, log))
     streams.run_in_waves([log_src, stops_src], lambda: changelog.write_changelog(
         state, f"{run}/changes", f"{run}/checkpoint"))
     final = changelog.read_latest(spark, f"{run}/changes", B.STATE_SCHEMA, ["line", "station_id"])
     assert _same(B.board_from_state(final), transit.status_board(spark, base)) > 0
 
 
-def test_stream_handler_sees_every_record(spark):
-    stats = streams.stream_handler(spark, SMALL)
+def test_stream_handler_sees_every_record(spark, tmp_path, monkeypatch):
+    """Logs of several files, which arrive in micro-batches of one."""
+    monkeypatch.setattr(streams, "BATCH_BYTES", 1)
+    for name in tables.LOGS:
+        tables.read(spark, SMALL, name).repartition(3).write.parquet(f"{tmp_path}/{name}")
+    stats = streams.stream_handler(spark, str(tmp_path))
     seen = {r.topic: r.n for r in stats.groupBy("topic").agg(F.sum("records").alias("n")).collect()}
     for name in tables.LOGS:
         want = tables.read(spark, SMALL, name).groupBy("topic").count().collect()
