@@ -13,7 +13,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from typing import BinaryIO
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -24,6 +24,10 @@ from feedline.llm.tables import small, stored
 from feedline.session import run_dir
 
 GZIP, READ, BATCH = 31, 1 << 20, 16 << 20
+#: Field with the base64 form of a URL that a header line cannot hold as it is.
+ORIGINAL_URL = "X-Original-URL"
+#: Names by which Spark knows stores that Arrow calls otherwise.
+SCHEMES = {"s3a://": "s3://", "s3n://": "s3://"}
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -31,6 +35,13 @@ def digest(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
+def located(uri: str) -> tuple[FileSystem, str]:
+    """The store and the path in it that ``uri`` names."""
+    for ours, theirs in SCHEMES.items():
+        uri = uri.replace(ours, theirs, 1) if uri.startswith(ours) else uri
+    return FileSystem.from_uri(uri)
+
+
 def _headers(first: str, fields: dict[str, str | int | None]) -> bytes:
     lines = [first, *(f"{k}: {v}" for k, v in fields.items() if v is not None), "", ""]
     return "\r\n".join(lines).encode()
@@ -40,10 +51,12 @@ def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int
     """One compressed record: a response with its payload, or a revisit with only its HTTP header."""
     http = _headers("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)})
     block = http if refers_to is not None else http + payload
+    plain = url is None or url == url.strip() and url.isprintable()
     head = _headers("WARC/1.1", {
         "WARC-Type": "response" if refers_to is None else "revisit",
         "WARC-Record-ID": f"<urn:page:{'' if page_id is None else page_id}>", "WARC-Date": date,
-        "WARC-Target-URI": None if url is None else quote(url, safe=":/?#[]@!$&'()*+,;=~%"),
+        "WARC-Target-URI": None if url is None else url if plain else quote(url, safe=":/?#[]@!$&'()*+,;=~%"),
+        ORIGINAL_URL: None if url is None or plain else base64.b64encode(url.encode()).decode(),
         "WARC-Profile": None if refers_to is None else SAME_PAYLOAD,
         "WARC-Refers-To": None if refers_to is None else f"<urn:page:{refers_to}>",
         "WARC-Payload-Digest": f"sha1:{digest(payload)}", "WARC-Block-Digest": f"sha1:{digest(block)}",
@@ -71,7 +84,7 @@ def write_archives(pages: DataFrame, date: str, archive_bytes: int = 1 << 30, pa
     linked = linked.select("id", "url", "html", F.when(~F.col("id").eqNullSafe(F.col("last")), F.col("last")).alias("refers_to"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = FileSystem.from_uri(folder)
+        files, root = located(folder)
         path, out, records = "", None, 0
         done: list[tuple[str, int]] = []
         for batch in batches:
@@ -102,7 +115,7 @@ def members(source: BinaryIO) -> Iterator[bytes]:
         if member.eof:
             yield b"".join(parts)
             member, parts = zlib.decompressobj(GZIP), []
-    if any(parts):
+    if parts:  # even if nothing could be decompressed yet
         raise ValueError("the archive ends inside a record")
 
 
@@ -129,8 +142,9 @@ def parse(member: bytes) -> dict:
     wanted = warc["warc-payload-digest"].removeprefix("sha1:")
     if digest(block) != warc["warc-block-digest"].removeprefix("sha1:") or not revisit and digest(payload) != wanted:
         raise ValueError(f"record {warc.get('warc-record-id')} does not match its digest")
-    uri = warc.get("warc-target-uri")
-    return {"page_id": _page(warc["warc-record-id"]), "url": None if uri is None else unquote(uri), "record_type": warc["warc-type"],
+    original = warc.get(ORIGINAL_URL.lower())
+    url = warc.get("warc-target-uri") if original is None else base64.b64decode(original).decode()
+    return {"page_id": _page(warc["warc-record-id"]), "url": url, "record_type": warc["warc-type"],
             "refers_to": _page(warc.get("warc-refers-to")), "payload_digest": wanted,
             "payload_bytes": int(_fields(http)["content-length"]), "payload": None if revisit else payload}
 
@@ -143,21 +157,24 @@ def read_archives(spark: SparkSession, archives: DataFrame) -> DataFrame:
     """Every record of the archives at ``path``, one task per archive.
 
     ``payload`` is null for revisits; their digest and size are those of the payload they refer to.
-    A damaged archive stops the read.
+    A damaged archive, or one with another number of ``records`` than was written, stops the read.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path in (p.as_py() for b in batches for p in b.column(0)):
-            files, name = FileSystem.from_uri(path)
-            rows, size = [], 0
+        for path, records in ((p.as_py(), n.as_py()) for b in batches for p, n in zip(*b.columns)):
+            files, name = located(path)
+            rows, size, found = [], 0, 0
             with files.open_input_stream(name, compression=None) as source:
                 for member in members(source):
                     rows.append(parse(member))
                     size += len(member)
+                    found += 1
                     if size >= BATCH:
                         yield pa.RecordBatch.from_pylist(rows, RECORD)
                         rows, size = [], 0
+            if found != records:
+                raise ValueError(f"{path} holds {found} records instead of {records}")
             yield pa.RecordBatch.from_pylist(rows, RECORD)
 
-    paths = archives.select("path")
+    paths = archives.select("path", "records")
     return paths.repartition(max(1, paths.count()), "path").mapInArrow(
         read, "page_id long, url string, record_type string, refers_to long, payload_digest string, payload_bytes long, payload binary")
