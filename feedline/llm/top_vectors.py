@@ -55,13 +55,14 @@ def top_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, vec_id: str
     Both tables have an id and an array of whole numbers; products are exact below 2**53. A query is
     compared with every vector of its length but those of its own id, so it gets fewer than ``k`` if
     there are fewer. Ties go to smaller ids. Rows with a null id or vector, or an empty one, take no
-    part; a vector that is there twice can be found twice. Other columns are ignored.
+    part; a vector that is there twice can be found twice, but a query
+    that is there twice is answered once, by its least vector. Other columns are ignored.
     """
     def chosen(table: DataFrame) -> DataFrame:
         rows = table.select(F.col(vec_id).cast("long").alias("id"), F.col(vector).alias("values"), F.size(vector).alias("width"))
         return rows.where("id is not null and width > 0")
 
-    vectors, queries = chosen(vectors), chosen(queries)
+    vectors, queries = chosen(vectors), chosen(queries).groupBy("id").agg(F.min(F.struct("values", "width")).alias("first")).select("id", "first.*")
     shards, blocks = -(-max(1, vectors.count()) // SHARD), -(-max(1, queries.count()) // QUERIES)
 
     def spread(rows: DataFrame, own: str, parts: int, other: str, others: int) -> DataFrame:
