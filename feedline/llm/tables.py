@@ -40,6 +40,14 @@ def small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with more underscores in front if ``df`` has a column of that name."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def in_order(rows: DataFrame, group: str, *order: str) -> DataFrame:
     """``rows`` with each group together in one partition and sorted, so that a task can read it row by row.
 
