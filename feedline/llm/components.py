@@ -6,7 +6,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedline.llm.tables import stored
+from feedline.llm.tables import small, stored
+
+#: Links of a node from which on its links stay where they are and its lowest neighbour is sent to them.
+MANY = 1_000
 
 
 def _spanning_stars(batches):
@@ -33,6 +36,12 @@ def _spanning_stars(batches):
         yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*found), schema.types)], schema=schema)
 
 
+def _with_lowest(links: DataFrame, lowest: DataFrame) -> DataFrame:
+    """``links`` with ``low`` of their node ``a``; those of a node with very many are not brought together."""
+    many = small(stored(lowest.where(F.col("n") > MANY).drop("n"), "components"))
+    return links.join(many, "a", "left_anti").join(lowest.drop("n"), "a").unionByName(links.join(many, "a"))
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, root) for every node of ``links`` (two columns of one type): the smallest node it reaches.
 
@@ -49,9 +58,10 @@ def components(links: DataFrame) -> DataFrame:
             return links.select(F.col("a").alias("node"), F.col("b").alias("root")).unionAll(links.select("b", "b").distinct())
         before = state
         both = links.unionAll(links.select("b", "a"))
-        lowest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
-        larger = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        lowest = larger.groupBy("a").agg(F.min("b").alias("low"))
-        pairs = larger.join(lowest, "a")
+        lowest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"), F.count("*").alias("n"))
+        larger = _with_lowest(both.where("b > a"), lowest).select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        larger = stored(larger, "components")
+        lowest = larger.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("n"))
+        pairs = _with_lowest(larger, lowest)
         smaller = pairs.where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         links = stored(smaller.unionAll(pairs.select("a", F.col("low").alias("b"))).distinct(), "components")

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedline.llm.components import components
-from feedline.llm.tables import hand_over_few_texts, small, stored
+from feedline.llm.tables import hand_over_few_texts, small, stored, unused
 
 SHINGLE, PERMUTATIONS = 5, 96
 #: Members of a bucket that one task compares at a time.
@@ -301,5 +301,6 @@ def drop_near_copies(documents: DataFrame, similarity: int = 85, doc_id: str = "
     Rows that repeat a staying id stay too; drop exact copies first.
     """
     dropped = near_copies(documents, similarity, doc_id, text).where("id != component_id or id is null and component_id is not null")
-    dropped = stored(dropped.select(F.col("id").alias("_id")).distinct(), "dropped")
-    return documents.join(small(dropped), documents[doc_id].eqNullSafe(F.col("_id")), "left_anti")
+    gone = unused(documents, "_id")
+    dropped = stored(dropped.select(F.col("id").alias(gone)).distinct(), "dropped")
+    return documents.join(small(dropped), F.col(doc_id).eqNullSafe(F.col(gone)), "left_anti")
