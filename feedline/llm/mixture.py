@@ -13,8 +13,8 @@ from feedline.llm.tables import small, stored
 
 #: Sources whose targets may be broadcast; with more, the join shuffles.
 BROADCAST_SOURCES = 100_000
-#: The leading 10 of 64 bits of a document's place in the random order name its range.
-ORDER_BITS = 54
+#: Documents, about, in a range of a source's random order; one range of each source is sorted in one task.
+IN_RANGE = 4_096
 
 
 def fill(sizes: np.ndarray, weights: np.ndarray, total: float, most_epochs: float) -> np.ndarray:
@@ -57,10 +57,12 @@ class Mixture:
 
     def apply(self, documents: DataFrame) -> DataFrame:
         """``documents`` with ``source_size``, ``target`` and ``copies``, replacing columns of these names."""
-        kept = documents.drop("source_size", "target", "copies")
-        joined = kept.join(self.sources, kept[self.source].eqNullSafe(self.sources["_source"]))
-        once_more = F.coalesce(self.order <= F.col("_bound"), F.lit(False)) | self.order.eqNullSafe(F.col("_filler"))
-        return joined.withColumn("copies", F.col("_whole") + once_more.cast("int")).drop("_source", "_whole", "_bound", "_filler")
+        kept = [F.col(c) for c in documents.columns if c.lower() not in ("source_size", "target", "copies")]
+        # The documents' own columns travel in one, so that none can clash with the plan's.
+        rows = documents.select(F.struct(*kept).alias("row"), F.col(self.source).alias("of"), self.order.alias("place"))
+        joined = rows.join(self.sources, F.col("of").eqNullSafe(F.col("_source")))
+        once_more = F.coalesce(F.col("place") <= F.col("_bound"), F.lit(False)) | F.col("place").eqNullSafe(F.col("_filler"))
+        return joined.select("row.*", "source_size", "target", (F.col("_whole") + once_more.cast("int")).alias("copies"))
 
 
 def mix(sized: DataFrame, share: float = 1.5, most_epochs: float = 2.0, seed: int = 17, source: str = "source",
@@ -77,7 +79,9 @@ def mix(sized: DataFrame, share: float = 1.5, most_epochs: float = 2.0, seed: in
     """
     in_order = F.xxhash64(F.lit(seed), F.col(doc_id))
     rows = sized.select(F.col(source).alias("_source"), in_order.alias("_order"), F.coalesce(size, F.lit(0)).alias("_size"))
-    rows = rows.withColumn("_range", F.shiftright("_order", ORDER_BITS))
+    # The leading bits of the 64 of a document's place name its range.
+    bits = 64 - max(10, (sized.count() // IN_RANGE).bit_length())
+    rows = rows.withColumn("_range", F.shiftright("_order", bits))
     ranges = stored(rows.groupBy("_source", "_range").agg(F.sum("_size").alias("_size")), "mixture")
     totals = sorted(ranges.groupBy("_source").agg(F.sum("_size")).collect(), key=lambda r: (r[0] is None, r[0] or ""))
     sizes = np.array([r[1] for r in totals], np.float64)
@@ -87,12 +91,12 @@ def mix(sized: DataFrame, share: float = 1.5, most_epochs: float = 2.0, seed: in
         [(r[0], int(r[1]), float(t), int(w), float(t - w * r[1])) for r, t, w in zip(totals, targets, whole)],
         "_source string, source_size long, target double, _whole int, _rest double")
     plan = F.broadcast(plan) if len(totals) <= BROADCAST_SOURCES else plan
-    bounds = _bounds(rows, ranges, plan.select("_source", "_rest"))
+    bounds = _bounds(rows, ranges, plan.select("_source", "_rest"), bits)
     sources = plan.join(bounds.withColumnRenamed("_source", "_s"), F.col("_source").eqNullSafe(F.col("_s")), "left").drop("_s", "_rest")
     return Mixture(F.broadcast(sources) if len(totals) <= BROADCAST_SOURCES else sources, source, in_order)
 
 
-def _bounds(rows: DataFrame, ranges: DataFrame, rests: DataFrame) -> DataFrame:
+def _bounds(rows: DataFrame, ranges: DataFrame, rests: DataFrame, bits: int) -> DataFrame:
     """How each source's rest is made up: (_source, _bound, _filler).
 
     Taken are the documents whose place in the order is at most ``_bound``, the last at which
@@ -109,7 +113,7 @@ def _bounds(rows: DataFrame, ranges: DataFrame, rests: DataFrame) -> DataFrame:
                                                    F.first("_rest").alias("_rest"))
     sums = Window.partitionBy("_source").orderBy("_order").rowsBetween(Window.unboundedPreceding, 0)
     taken = places.withColumn("_left", F.col("_rest") - F.col("_before") - F.sum("_size").over(sums)).where("_left >= 0")
-    none = passed.select(F.col("_s").alias("_source"), (F.shiftleft("_r", ORDER_BITS) - 1).alias("_order"),
+    none = passed.select(F.col("_s").alias("_source"), (F.shiftleft("_r", bits) - 1).alias("_order"),
                          (F.col("_rest") - F.col("_before")).alias("_left"))
     bounds = stored(taken.select("_source", "_order", "_left").unionAll(none).groupBy("_source").agg(
         F.max(F.struct("_order", "_left")).alias("_last")).select(
