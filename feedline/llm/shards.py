@@ -107,12 +107,13 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 11, rows_per_t
 
     ranges = max(1, -(-sum(counts.values()) // (shards * rows_per_task)))
     kept = [F.col(c) for c in rows.columns if c.lower() not in ("shard", "slot")]
-    dealt_rows = (rows.select(*kept, deal("_metadata.file_path", "_metadata.row_index").alias("_dealt"))
-                  .select(*kept, "_dealt.shard", F.col("_dealt.at").alias("_at")).withColumn("_order", F.xxhash64(F.lit(seed), "_at"))
+    # The rows' own columns travel in one, so that none can clash with those needed here.
+    dealt_rows = (rows.select(F.struct(*kept).alias("row"), deal("_metadata.file_path", "_metadata.row_index").alias("dealt"))
+                  .select("row", "dealt.shard", F.col("dealt.at").alias("_at")).withColumn("_order", F.xxhash64(F.lit(seed), "_at"))
                   .withColumn("_range", F.pmod("_order", F.lit(ranges))))
     before = Window.partitionBy("shard").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     starts = dealt_rows.groupBy("shard", "_range").count().select(
         "shard", "_range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
     inside = F.row_number().over(Window.partitionBy("shard", "_range").orderBy("_order", "_at"))
     return (dealt_rows.join(small(stored(starts, "shards")), ["shard", "_range"])
-            .withColumn("slot", F.col("_start") + inside - 1).select(*kept, "shard", "slot"))
+            .withColumn("slot", F.col("_start") + inside - 1).select("row.*", "shard", "slot"))
