@@ -15,8 +15,8 @@ from feedline.llm.tables import hand_over_few_texts, stored, table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the severity model, fitted on the folder's labels, does not call toxic."""
-    graded = toxicity.severity(docs.select("*", F.struct(docs.columns).alias("_whole")), docs, table(spark, sf_dir, "labels"))
-    return graded.where(~F.col("toxic")).select("_whole.*")
+    whole = docs.select("text", F.struct(docs.columns).alias("whole"))
+    return toxicity.severity(whole, docs, table(spark, sf_dir, "labels")).where(~F.col("toxic")).select("whole.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,8 +32,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them: a repeated document is repeated rows."""
     sized = stored(docs.select("doc_id", "source", mixture.count_words("text").alias("size")), "sizes")
-    mixed = mixture.mix(sized).apply(docs).where("copies > 0")
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
+    mixed = mixture.mix(sized).apply(docs.select("doc_id", "source", F.struct(docs.columns).alias("whole"))).where("copies > 0")
+    return mixed.select("whole", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("whole.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

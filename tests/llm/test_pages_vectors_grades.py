@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import os
 import random
 
@@ -110,6 +111,36 @@ def test_damaged_records_are_refused(tmp_path):
         warc.parse(first[:-6])
 
 
+def test_an_archive_cut_anywhere_in_a_record_is_refused(tmp_path):
+    first = warc.record(1, "u", b"payload", None, "2026-01-01T00:00:00Z")
+    second = warc.record(2, "u", b"other", None, "2026-01-01T00:00:00Z")
+    for kept in range(1, len(second)):
+        path = tmp_path / f"{kept}.warc.gz"
+        path.write_bytes(first + second[:kept])
+        with pytest.raises(ValueError, match="ends inside"), path.open("rb") as source:
+            list(warc.members(source))
+
+
+@pytest.mark.parametrize("url", ["http://a/b%20c", "http://a/b c?d=é", "http://a/\r\nX: y", " a ", "", None])
+def test_urls_come_back_unchanged(url):
+    member, = warc.members(io.BytesIO(warc.record(1, url, b"x", None, "2026-01-01T00:00:00Z")))
+    assert warc.parse(member)["url"] == url
+
+
+def test_an_archive_with_missing_records_is_refused(spark):
+    pages = spark.createDataFrame([(1, "u", "a"), (2, "u", "b")], "page_id long, url string, html string")
+    archives = warc.write_archives(pages, "2026-01-01T00:00:00Z")
+    assert warc.read_archives(spark, archives).count() == 2
+    with pytest.raises(Exception, match="instead of"):
+        warc.read_archives(spark, archives.withColumn("records", F.col("records") + 1)).collect()
+
+
+def test_a_repeated_query_is_answered_once(spark):
+    vectors = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(9)], "vec_id long, vector array<double>")
+    got = top_vectors.top_vectors(vectors, vectors.where("vec_id = 3").unionAll(vectors.where("vec_id = 3")), 4).collect()
+    assert sorted((r.rank, r.vec_id) for r in got) == [(1, 8), (2, 7), (3, 6), (4, 5)]
+
+
 def test_search_equals_scoring_every_vector(spark):
     rng = np.random.default_rng(4)
     rows = [(i, [float(x) for x in np.round(rng.normal(size=12), 1)]) for i in range(700)]
