@@ -26,29 +26,27 @@ def decode_base64(c: Column) -> Column:
     return F.when(is_base64(c), F.try_to_binary(c, F.lit("base64")).cast("string"))
 
 
-def _stays_inside(c: Column) -> Column:
-    """False when the text could end the array it is wrapped in and go on: then it doesn't fit into an object.
-
-    Only a text with a ``]`` is parsed for this.
-    """
-    fits = F.size(F.from_json(F.concat(F.lit('{"v":'), c, F.lit("}")), T.MapType(T.StringType(), T.StringType()))) == 1
-    return ~F.contains(c, F.lit("]")) | F.coalesce(fits, F.lit(False))
-
-
-def json_value(c: Column, kind: T.DataType) -> Column:
+def json_value(c: Column, kind: T.StructType) -> Column:
     """The one JSON value that the whole text is, as ``kind``; null for anything else.
 
-    Spark's parser ignores what follows the first value, so the text is read as the only element of
-    an array. The lambda refers to the parsed array, which is thus computed once.
+    Spark's parser ignores what follows the first value, so the text is read as the first of two elements
+    of an array. The second holds the text's hash, which no text can hold itself: it is missing if the text
+    closes the array, and comes later if the text is several values. The result has it as a further,
+    empty field. The lambda refers to the parsed array, which is thus computed once.
     """
-    values = F.from_json(F.concat(F.lit("["), c, F.lit("]")), T.ArrayType(kind))
-    return F.get(F.get(F.filter(F.array(values), lambda v: (F.size(v) == 1) & _stays_inside(c)), 0), 0)
+    mark = F.xxhash64(c)
+    marked = T.ArrayType(T.StructType([*kind.fields, T.StructField("_mark", T.LongType())]))
+    values = F.from_json(F.concat(F.lit("["), c, F.lit(',{"_mark":'), mark.cast("string"), F.lit("}]")), marked)
+    whole = F.filter(F.array(values), lambda v: (F.size(v) == 2) & (F.get(v, 1).getField("_mark") == mark))
+    return F.get(F.get(whole, 0), 0)
 
 
 def is_json(c: Column) -> Column:
     """True when the whole text is one JSON value."""
-    values = F.from_json(F.concat(F.lit("["), c, F.lit("]")), T.ArrayType(T.StringType()))
-    return F.coalesce((F.size(values) == 1) & _stays_inside(c), F.lit(False))
+    mark = F.xxhash64(c).cast("string")
+    values = F.from_json(F.concat(F.lit("["), c, F.lit(","), mark, F.lit("]")), T.ArrayType(T.StringType()))
+    whole = F.filter(F.array(values), lambda v: (F.size(v) == 2) & (F.get(v, 1) == mark))
+    return F.coalesce(F.size(whole) == 1, F.lit(False))
 
 
 def is_json_object(c: Column) -> Column:

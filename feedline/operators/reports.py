@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,22 @@ from feedline.operators.network import hourly_share
 HOUR_MS = 3_600_000
 
 
+def with_previous(rows: DataFrame, keys: list[str], order: list[str], time_slice: Column, values: list[str]) -> DataFrame:
+    """``rows`` with ``_before``: ``values`` of the row before it with the same ``keys``, in ``order``; null for the first.
+
+    Rows of a key are put in order by slices of time, which must rise with ``order``, so that a key with very
+    many rows is the work of many tasks. The last row of each slice is then handed on to the next.
+    """
+    sliced = rows.withColumn("_slice", time_slice).withColumn("_this", F.struct(*values))
+    last = sliced.groupBy(*keys, "_slice").agg(F.max_by("_this", F.struct(*order)).alias("_last"))
+    carried = last.select(*[F.col(k).alias(f"_next_{k}") for k in keys], F.col("_slice").alias("_next_slice"),
+                          F.lag("_last").over(Window.partitionBy(*keys).orderBy("_slice")).alias("_carried"))
+    inside = F.lag("_this").over(Window.partitionBy(*keys, "_slice").orderBy(*order))
+    here = [F.col(k).eqNullSafe(F.col(f"_next_{k}")) for k in keys] + [F.col("_slice").eqNullSafe(F.col("_next_slice"))]
+    return (sliced.withColumn("_inside", inside).join(carried, reduce(Column.__and__, here))
+            .select(*rows.columns, F.coalesce("_inside", "_carried").alias("_before")))
+
+
 def customer_versions(records: DataFrame) -> DataFrame:
     """Each version of a customer's record and when it held.
 
@@ -17,10 +35,10 @@ def customer_versions(records: DataFrame) -> DataFrame:
     before it, so redeliveries change nothing and a return to earlier values is a new version.
     The current version has no ``valid_to``.
     """
-    in_order = Window.partitionBy("email").orderBy("timestamp", "partition", "offset", "topic")
-    values = F.struct("customerName", "phone", "birthDay")
-    changes = records.withColumn("_values", values).withColumn("_before", F.lag("_values").over(in_order))
-    changes = changes.where(~F.col("_values").eqNullSafe(F.col("_before")))
+    order, values = ["timestamp", "partition", "offset", "topic"], ["customerName", "phone", "birthDay"]
+    day = F.floor(F.unix_seconds("timestamp") / 86_400)
+    changes = with_previous(records, ["email"], order, day, values).where(~F.struct(*values).eqNullSafe(F.col("_before")))
+    in_order = Window.partitionBy("email").orderBy(*order)
     return changes.select("email", F.row_number().over(in_order).alias("version"), "customerName", "phone", "birthDay",
                           F.col("timestamp").alias("valid_from"), F.lead("timestamp").over(in_order).alias("valid_to"))
 
@@ -80,9 +98,10 @@ def segment_travel_times(arrivals: DataFrame) -> DataFrame:
     """
     message = ["topic", "event_ms", "line", "train_id", "station_id", "direction", "train_status", "prev_station_id", "prev_direction"]
     once = arrivals.groupBy(*message).agg(F.min(F.struct("partition", "offset")).alias("_at"))
-    in_order = Window.partitionBy("line", "train_id").orderBy("event_ms", "topic", "_at")
-    runs = once.select("line", "station_id", "prev_station_id", F.lag("station_id").over(in_order).alias("_from"),
-                       ((F.col("event_ms") - F.lag("event_ms").over(in_order)) / 1000).alias("_seconds"))
+    hour = F.floor(F.col("event_ms") / HOUR_MS)
+    once = with_previous(once, ["line", "train_id"], ["event_ms", "topic", "_at"], hour, ["station_id", "event_ms"])
+    runs = once.select("line", "station_id", "prev_station_id", F.col("_before.station_id").alias("_from"),
+                       ((F.col("event_ms") - F.col("_before.event_ms")) / 1000).alias("_seconds"))
     return (runs.where("prev_station_id = _from")
             .groupBy("line", F.col("_from").alias("from_station_id"), F.col("station_id").alias("to_station_id"))
             .agg(F.count("*").alias("runs"), F.median("_seconds").alias("median_seconds"), F.max("_seconds").alias("max_seconds")))
