@@ -22,6 +22,15 @@ COORDS = ["topic", "partition", "offset", "timestamp"]
 TRANSITION_ORDER = ["event_ms", "topic", "partition", "offset", "phase"]
 
 
+#: The furthest epoch milliseconds that a timestamp, which counts microseconds, can hold.
+LATEST_MS = (2**63 - 1) // 1000
+
+
+def event_time(event_ms: Column) -> Column:
+    """The time of epoch milliseconds; null beyond the range of timestamps."""
+    return F.when(event_ms.between(-LATEST_MS, LATEST_MS), F.timestamp_millis(event_ms))
+
+
 # --- decoding ---------------------------------------------------------------
 
 def _readable(decoded: DataFrame, keep_failed: bool, counted: Observation | str | None) -> DataFrame:

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedline import topics
+from feedline.operators import network as N
 from feedline.operators import reports
 from feedline.operators import risk as R
+from feedline.operators import transit as X
 from feedline.plans import network, risk, transit
 from feedline.session import run_dir
 from feedline.sources import broker, tables
@@ -51,3 +54,28 @@ def hourly_ridership(spark: SparkSession, base: str, start: str = network.PERIOD
 def segment_travel_times(spark: SparkSession, base: str) -> DataFrame:
     """How long trains take between neighbouring stops of their run."""
     return reports.segment_travel_times(transit.arrivals(spark, base))
+
+
+def train_outages(spark: SparkSession, base: str) -> DataFrame:
+    """When each train was broken down or out of service, where it began and for how many arrivals."""
+    return reports.train_outages(transit.arrivals(spark, base))
+
+
+def monthly_ridership(spark: SparkSession, base: str) -> DataFrame:
+    """The ridership extract of every month in the log, counted from its turnstile entries."""
+    return reports.monthly_ridership(transit.entries(spark, base), X.station_table(transit.stops(spark, base)))
+
+
+def ridership_by_weather(spark: SparkSession, base: str, end: str = network.PERIOD_END) -> DataFrame:
+    """Riders per station and hour in each kind of weather, for all that happened before ``end``."""
+    end_ms = 1000 * int(datetime.fromisoformat(end).timestamp())
+    return reports.ridership_by_weather(transit.entries(spark, base), transit.weather(spark, base), end_ms)
+
+
+def trip_times(spark: SparkSession, base: str, start: int = 70001, folder: str | None = None) -> DataFrame:
+    """The shortest time from station ``start`` to every station that trains reach from it, changes included.
+
+    Intermediate times are written to ``folder`` (a new run folder by default).
+    """
+    links = reports.network_links(segment_travel_times(spark, base), N.line_membership(transit.stops(spark, base)))
+    return reports.trip_times(links, start, folder or run_dir(spark, "trip_times"))

@@ -84,10 +84,6 @@ def decode_weather_readings(spark: SparkSession, base: str) -> DataFrame:
     return weather(spark, base).select("partition", "offset", "event_ms", "temperature", "status")
 
 
-#: The furthest epoch milliseconds that a timestamp, which counts microseconds, can hold.
-LATEST_MS = (2**63 - 1) // 1000
-
-
 def event_key_millis(spark: SparkSession, base: str) -> DataFrame:
     """Event-time keys read in epoch milliseconds and rebuilt from the time.
 
@@ -97,7 +93,7 @@ def event_key_millis(spark: SparkSession, base: str) -> DataFrame:
                            [S.ARRIVAL_KEY, S.TURNSTILE_KEY, S.WEATHER_KEY], None,
                            ["topic", "partition", "offset"]).where("key_ok")
     times = keys.select("topic", "partition", "offset", "event_ms", "key_schema_id",
-                        F.when(F.abs("event_ms") <= LATEST_MS, F.timestamp_millis(F.col("event_ms"))).alias("event_time"))
+                        X.event_time(F.col("event_ms")).alias("event_time"))
     times = times.withColumn("_ms", F.coalesce(F.unix_millis("event_time"), F.col("event_ms")))
     rebuilt = encode_messages(times, S.ARRIVAL_KEY, None,
                               ["topic", "partition", "offset", "event_ms", "event_time", "key_schema_id"],
