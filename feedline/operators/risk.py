@@ -118,14 +118,22 @@ def rejected_envelopes(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
             .select("partition", "offset", "set_name", rejection_reason().alias("reason"), *keep))
 
 
+def never_broadcast(customers: DataFrame) -> DataFrame:
+    """``customers`` for a join that sorts them, however small Spark takes them to be.
+
+    Spark estimates decoded customers from their compressed files, so it would send millions of
+    them through its driver to every task.
+    """
+    return customers if customers.isStreaming else customers.hint("merge")
+
+
 def join_scores_to_customers(scores: DataFrame, customers: DataFrame,
                              salt_buckets: int = 1) -> DataFrame:
     """Inner join on exact, case-sensitive ``customer = email``.
 
     Every (score, customer record) pair is kept, so a customer written twice
-    doubles its scores; null customers never match. On batch input AQE turns
-    the join into a broadcast when the customer side measures small, and
-    splits the hot customer's partition otherwise.
+    doubles its scores; null customers never match. On batch input both sides
+    are sorted, and AQE splits the hot customer's partition.
 
     With ``salt_buckets`` > 1 (for streams, where the symmetric hash join
     keeps both sides in state by key), each score gets a salt from its record
@@ -136,7 +144,7 @@ def join_scores_to_customers(scores: DataFrame, customers: DataFrame,
     """
     s = scores.select("customer", "score", *[c for c in ("topic", "partition", "offset")
                                              if salt_buckets > 1])
-    c = customers.select("email", "birthYear")
+    c = never_broadcast(customers.select("email", "birthYear"))
     if salt_buckets > 1:
         s = s.withColumn("_salt", F.pmod(F.xxhash64("topic", "partition", "offset"),
                                          F.lit(salt_buckets)).cast("int"))
@@ -161,7 +169,7 @@ def latest_customers(customers: DataFrame) -> DataFrame:
 
 def unmatched_scores(scores: DataFrame, customers: DataFrame) -> DataFrame:
     """Score records whose customer equals no customer email (null customers included)."""
-    emails = customers.select("email")
+    emails = never_broadcast(customers.select("email"))
     return (scores.join(emails, scores["customer"] == emails["email"], "left_anti")
             .select("partition", "offset", "customer", "score"))
 

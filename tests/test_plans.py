@@ -46,3 +46,8 @@ def test_each_payload_is_parsed_once(spark):
     plan = risk.risk_with_birth_year(spark, SMALL)._jdf.queryExecution().optimizedPlan().toString()
     # The score, the envelope and the customer inside it: one parse each.
     assert plan.count("from_json") == 3
+
+
+@pytest.mark.parametrize("job", [risk.risk_with_birth_year, risk.unmatched_scores], ids=lambda j: j.__name__)
+def test_customers_are_not_sent_through_the_driver(spark, job):
+    assert "BroadcastExchange" not in _plan(job(spark, SMALL))
