@@ -48,6 +48,7 @@ def test_each_payload_is_parsed_once(spark):
     assert plan.count("from_json") == 3
 
 
-@pytest.mark.parametrize("job", [risk.risk_with_birth_year, risk.unmatched_scores, risk.risk_with_latest_customer], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [risk.risk_with_birth_year, risk.unmatched_scores, risk.risk_with_latest_customer,
+                                 risk.to_keyed_json], ids=lambda j: j.__name__)
 def test_customers_are_not_sent_through_the_driver(spark, job):
     assert "BroadcastExchange" not in _plan(job(spark, SMALL))
