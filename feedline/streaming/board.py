@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from feedline import topics
 from feedline.functions import display as D
 from feedline.operators import transit as X
+from feedline.operators.combine import latest_in_task
 
 STATE_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()), T.StructField("station_id", T.LongType()),
@@ -33,9 +34,14 @@ NO_LINE = ""
 
 
 def board_feed(stops: DataFrame, log: DataFrame, prefix: str = topics.PREFIX) -> DataFrame:
-    """One keep-all feed of station records and of what each log record says."""
+    """One feed of station records and of what the log's records say.
+
+    Of records that say the same kind of thing about the same platform or station, each task
+    passes on the latest, with their number as ``records``.
+    """
     stations = X.assign_line(stops).where(F.col("line") != NO_LINE).select(
-        F.lit("station").alias("kind"), "line", "station_id", "stop_id", "station_name", "order", F.lit(True).alias("ok"))
+        F.lit("station").alias("kind"), "line", "station_id", "stop_id", "station_name", "order", F.lit(True).alias("ok"),
+        F.lit(1).cast("long").alias("records"))
     decoded = X.decode_log(log, ["topic", "partition", "offset"], prefix).where("kind != 'other'")
     arrival = (F.col("kind") == "arrival") & F.col("ok")
     no_text = F.lit(None).cast("string")
@@ -43,8 +49,12 @@ def board_feed(stops: DataFrame, log: DataFrame, prefix: str = topics.PREFIX) ->
                               no_text.alias("train_id"), no_text.alias("train_status")))
     records = decoded.select(
         "kind", "ok", F.when(arrival, F.col("line")).otherwise(NO_LINE).alias("line"), "topic", "partition", "offset", "event_ms",
-        "temperature", "status", F.inline(F.when(arrival, X.platform_steps()).otherwise(itself)))
-    return stations.unionByName(records.drop("train_status"), allowMissingColumns=True)
+        "temperature", "status", F.lit(1).cast("long").alias("records"),
+        F.isnull("temperature").alias("_no_temperature"), F.isnull("status").alias("_no_status"),
+        F.inline(F.when(arrival, X.platform_steps()).otherwise(itself)))
+    about = ["kind", "ok", "line", "station_id", "direction", "_no_temperature", "_no_status"]
+    latest = latest_in_task(records.drop("train_status"), about, X.TRANSITION_ORDER, "records")
+    return stations.unionByName(latest.drop("_no_temperature", "_no_status"), allowMissingColumns=True)
 
 
 def board_state(feed: DataFrame) -> DataFrame:
@@ -57,13 +67,16 @@ def board_state(feed: DataFrame) -> DataFrame:
     def latest(field: str):
         return F.max_by(F.col(field), F.when(F.col(field).isNotNull(), order))
 
+    def number(which):
+        return F.sum(F.when(which, F.col("records")).otherwise(0))
+
     station = F.max_by(F.struct("station_name", "order"), F.when(kind == "station", F.col("stop_id")))
     return (feed.groupBy("line", "station_id")
             .agg(F.count_if(kind == "station").alias("stations"),
                  station.alias("_station"), train("a").alias("train_a"), train("b").alias("train_b"),
-                 F.count_if((kind == "turnstile") & F.col("ok")).alias("entries"),
+                 number((kind == "turnstile") & F.col("ok")).alias("entries"),
                  latest("temperature").alias("temperature"), latest("status").alias("status"),
-                 F.count_if(~F.col("ok")).alias("undecodable"))
+                 number(~F.col("ok")).alias("undecodable"))
             .select("line", "station_id", "stations",
                     F.col("_station.station_name").alias("station_name"),
                     F.col("_station.order").alias("order"), "train_a", "train_b", "entries",

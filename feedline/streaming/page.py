@@ -45,9 +45,9 @@ def keep_page(stops: DataFrame, log: DataFrame, folder: str, checkpoint: str, ev
     def renew(state: DataFrame, number: int) -> None:
         # Several parts of the page read the state, which is written so that it is computed once.
         path, known = f"{folder}/renewal={number}", f"{folder}/_states/{number}"
-        state.coalesce(1).write.mode("overwrite").parquet(known)
+        state.write.mode("overwrite").parquet(known)
         page, undecodable = page_from_state(spark.read.schema(B.STATE_SCHEMA).parquet(known))
-        page.coalesce(1).write.mode("overwrite").parquet(path)
+        page.write.mode("overwrite").parquet(path)
         if show is not None:
             show(spark.read.schema(PAGE).parquet(path), undecodable)
         remove(spark, known)
