@@ -16,6 +16,7 @@ from feedline import schemas as S
 from feedline import topics
 from feedline.functions import display as D
 from feedline.operators.avro import decode_by_kind, decode_messages
+from feedline.operators.combine import latest_in_task
 from feedline.sources import broker
 
 COORDS = ["topic", "partition", "offset", "timestamp"]
@@ -165,12 +166,18 @@ def by_known_station(transitions: DataFrame, stations: DataFrame) -> DataFrame:
             .select(*transitions.columns, F.coalesce("_known", F.lit(False)).alias("known")))
 
 
+def latest_transitions(transitions: DataFrame) -> DataFrame:
+    """The transitions that can be the last of their slot: each task's last ones."""
+    used = [*TRANSITION_ORDER, "line", "station_id", "direction", "train_id", "train_status"]
+    return latest_in_task(transitions.select(*used), ["line", "station_id", "direction"], TRANSITION_ORDER)
+
+
 def platform_state(transitions: DataFrame) -> DataFrame:
     """Current train per (line, station_id, direction): the last transition wins.
 
     A winning departure leaves the slot empty, whichever train was there.
     """
-    return (transitions.groupBy("line", "station_id", "direction")
+    return (latest_transitions(transitions).groupBy("line", "station_id", "direction")
             .agg(F.max_by(F.struct("train_id", "train_status"),
                           F.struct(*TRANSITION_ORDER)).alias("_slot"))
             .select("line", "station_id", "direction",
@@ -183,14 +190,14 @@ def platform_slots(transitions: DataFrame) -> DataFrame:
 
     Each platform's value is the ``max_by`` over that platform's transitions
     only, so the per-slot state and its pivot to two columns take a single
-    shuffle (partial aggregation first, so the hub station costs one buffer
-    per task).
+    shuffle (of each task's last transitions, so the hub station costs one row
+    per task and platform).
     """
     def slot(direction: str):
         won = F.when(F.col("direction") == direction, F.struct(*TRANSITION_ORDER))
         return F.max_by(F.struct("train_id", "train_status"), won)
 
-    return (transitions.groupBy("line", "station_id")
+    return (latest_transitions(transitions).groupBy("line", "station_id")
             .agg(slot("a").alias("_a"), slot("b").alias("_b"))
             .select("line", "station_id",
                     F.col("_a.train_id").alias("train_a"), F.col("_a.train_status").alias("status_a"),
