@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import SMALL
+from feedline.operators import transit as X
 from feedline.operators.combine import latest_in_task
 from feedline.sources import tables
 from feedline.streaming import board as B
@@ -24,3 +25,9 @@ def test_the_board_feed_passes_on_few_rows_and_counts_all(spark):
     feed = B.board_feed(tables.read(spark, SMALL, "stops"), log).where("kind = 'turnstile'")
     passed, stands_for = feed.agg(F.count("*"), F.sum("records")).first()
     assert stands_for == log.where("topic like '%turnstile%'").count() > passed
+
+
+def test_streamed_transitions_are_reduced_too(spark):
+    log = tables.stream_table(spark, SMALL, "transit_log")
+    state = X.platform_state(X.arrival_transitions(X.decode_arrivals(log)))
+    assert state.isStreaming and state._jdf.queryExecution().analyzed().toString().count("MapInArrow") == 2
