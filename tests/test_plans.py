@@ -54,7 +54,7 @@ def test_customers_are_not_sent_through_the_driver(spark, job):
     assert "BroadcastExchange" not in _plan(job(spark, SMALL))
 
 
-@pytest.mark.parametrize("job", [transit.platform_state, transit.display_defaults, transit.station_platforms], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [transit.platform_state, transit.display_defaults, transit.station_platforms, transit.status_board], ids=lambda j: j.__name__)
 def test_tasks_drop_outdated_transitions_before_sorting(spark, job):
     # Below the aggregate, Arrow decodes the arrivals and then keeps the latest transitions.
     assert re.search(r"SortAggregate(?:(?!Exchange).)*MapInArrow(?:(?!Exchange).)*MapInArrow", _plan(job(spark, SMALL)), re.S)
