@@ -112,3 +112,9 @@ def test_job_sources_by_url_folder_and_missing(spark, tmp_path):
 
 def test_checkpoints_lie_beside_the_output_they_number(spark):
     assert cli._checkpoint(spark, SimpleNamespace(checkpoint=None, output="/o"), "board") == "/o/_checkpoints/board"
+
+
+def test_large_batches_are_not_printed_by_the_driver(spark, capsys, monkeypatch):
+    monkeypatch.setattr(console, "DRIVER_ROWS", 10)
+    console.print_rows(spark.range(100), 3)
+    assert "57" not in (out := capsys.readouterr().out) and "100 rows" in out
