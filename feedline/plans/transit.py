@@ -16,7 +16,7 @@ from feedline.functions import avro as AV
 from feedline.functions import display as D
 from feedline.operators import transit as X
 from feedline.operators.avro import decode_messages, encode_messages
-from feedline.session import run_dir
+from feedline.session import open_files, run_dir
 from feedline.sinks import topic as topic_sink
 from feedline.sources import broker, tables
 
@@ -259,7 +259,8 @@ def unknown_station_updates(spark: SparkSession, base: str, folder: str | None =
     """
     folder = folder or f"{run_dir(spark, 'station_updates')}/updates"
     updates = X.by_known_station(transitions(spark, base).select(*TRANSITION_COLUMNS), X.board_stations(stops(spark, base)))
-    updates.write.partitionBy("known").parquet(folder)
+    with open_files(spark, 2):
+        updates.write.partitionBy("known").parquet(folder)
     return spark.read.schema(updates.schema).parquet(folder).where(~F.col("known")).drop("known")
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -86,6 +87,23 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return path
 
 
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
+
+@contextmanager
+def open_files(spark: SparkSession, folders: int):
+    """Tables written inside, partitioned into at most so many folders, are not sorted first.
+
+    Each task keeps a file open in every folder instead of sorting all its rows by folder.
+    """
+    previous = spark.conf.get(OPEN_FILES)
+    spark.conf.set(OPEN_FILES, str(folders))
+    try:
+        yield
+    finally:
+        spark.conf.set(OPEN_FILES, previous)
+
+
 def _located(spark: SparkSession, path: str):
     """``path`` and the file system that it names."""
     jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

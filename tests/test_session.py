@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from feedline.session import run_dir, shared_dir
+from feedline.session import OPEN_FILES, open_files
 
 
 def test_runs_get_fresh_folders_under_the_shared_folder(spark):
@@ -13,3 +14,11 @@ def test_runs_get_fresh_folders_under_the_shared_folder(spark):
     first, second = run_dir(spark, "job"), run_dir(spark, "job")
     assert first != second
     assert first.startswith(base + "/job/") and os.path.isdir(first) and os.path.isdir(second)
+
+
+def test_open_files_hold_only_for_the_tables_written_inside(spark):
+    before = spark.conf.get(OPEN_FILES)
+    with open_files(spark, 3):
+        plan = spark.range(9).selectExpr("id", "id % 3 as part")
+        assert spark.conf.get(OPEN_FILES) == "3" and plan.count() == 9
+    assert spark.conf.get(OPEN_FILES) == before
