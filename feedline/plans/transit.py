@@ -182,7 +182,8 @@ def transit_log_ingest(spark: SparkSession, base: str, folder: str | None = None
     # Raw bytes are kept only for the records that fail, for the quarantine.
     decoded = (decoded.withColumn("key", F.when(~F.col("ok"), F.col("key")))
                .withColumn("value", F.when(~F.col("ok"), F.col("value"))))
-    decoded.write.partitionBy("kind", "ok").parquet(f"{folder}/decoded")
+    with open_files(spark, 8):  # four kinds, readable or not
+        decoded.write.partitionBy("kind", "ok").parquet(f"{folder}/decoded")
     table = spark.read.schema(decoded.schema).parquet(f"{folder}/decoded")
     coords = ["topic", "partition", "offset", "timestamp", "event_ms"]
     typed = {"arrivals": ("arrival", [c for c in ARRIVAL_COLUMNS if c not in coords]),
