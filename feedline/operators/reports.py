@@ -149,9 +149,14 @@ def ridership_by_weather(entries: DataFrame, readings: DataFrame, end_ms: int) -
 
 
 def arrivals_once(arrivals: DataFrame) -> DataFrame:
-    """Arrivals without redeliveries; ``_at`` is the first (partition, offset) of each."""
+    """Arrivals without redeliveries; ``_at`` is the first (partition, offset) of each.
+
+    Nearly all arrivals differ, so they are dealt out before they are sorted: a task that reads a large part of
+    the log would otherwise sort all of it and pass on as much.
+    """
     message = ["topic", "event_ms", "line", "train_id", "station_id", "direction", "train_status", "prev_station_id", "prev_direction"]
-    return arrivals.groupBy(*message).agg(F.min(F.struct("partition", "offset")).alias("_at"))
+    dealt = arrivals.select(*message, "partition", "offset").repartition(*message)
+    return dealt.groupBy(*message).agg(F.min(F.struct("partition", "offset")).alias("_at"))
 
 
 def with_previous_arrival(arrivals: DataFrame, values: list[str]) -> DataFrame:

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from conftest import SMALL
-from feedline.plans import network, risk, transit
+from feedline.plans import network, reports, risk, transit
 
 LAZY_JOBS = [risk.risk_with_birth_year, risk.risk_scores, risk.customer_birth_years,
              risk.unmatched_scores, risk.risk_with_latest_customer, risk.rejected_envelopes,
@@ -58,3 +58,8 @@ def test_customers_are_not_sent_through_the_driver(spark, job):
 def test_tasks_drop_outdated_transitions_before_sorting(spark, job):
     # Below the aggregate, Arrow decodes the arrivals and then keeps the latest transitions.
     assert re.search(r"SortAggregate(?:(?!Exchange).)*MapInArrow(?:(?!Exchange).)*MapInArrow", _plan(job(spark, SMALL)), re.S)
+
+
+@pytest.mark.parametrize("job", [reports.segment_travel_times], ids=lambda j: j.__name__)
+def test_arrivals_are_dealt_out_before_they_are_sorted(spark, job):
+    assert "REPARTITION_BY_COL" in _plan(job(spark, SMALL))
