@@ -60,6 +60,6 @@ def test_tasks_drop_outdated_transitions_before_sorting(spark, job):
     assert re.search(r"SortAggregate(?:(?!Exchange).)*MapInArrow(?:(?!Exchange).)*MapInArrow", _plan(job(spark, SMALL)), re.S)
 
 
-@pytest.mark.parametrize("job", [reports.segment_travel_times], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [reports.segment_travel_times, reports.train_outages], ids=lambda j: j.__name__)
 def test_arrivals_are_dealt_out_before_they_are_sorted(spark, job):
     assert "REPARTITION_BY_COL" in _plan(job(spark, SMALL))
