@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import os
 
-from feedline.session import run_dir, shared_dir
-from feedline.session import OPEN_FILES, open_files
+from feedline.session import OPEN_FILES, open_files, run_dir, shared_dir
 
 
 def test_runs_get_fresh_folders_under_the_shared_folder(spark):
