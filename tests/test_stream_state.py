@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
@@ -121,6 +122,14 @@ def test_scores_wait_for_their_customer_across_restarts(spark):
     assert found == [[], list(range(0, 10, 2)), list(range(0, 40, 2)), list(range(0, 40, 2))]
 
 
+def test_customers_share_groups_of_state(spark):
+    folder = run_dir(spark, "test_groups")
+    scores = spark.readStream.schema("offset long, partition int, customer string, score float").parquet(folder)
+    customers = spark.readStream.schema("email string, birthYear string").parquet(folder)
+    plan = once.join_once(scores, customers)._jdf.queryExecution().analyzed().toString().splitlines()
+    assert "TransformWithState" in plan[0] and re.match(r":- ~Project \[group#\d+L, salt#\d+,", plan[1])
+
+
 def test_compaction_while_the_writer_goes_on(spark):
     counts = rows(transit.count_by_station(spark, SMALL))
     assert rows(streams.changelog_compaction(spark, SMALL)) == counts
