@@ -30,7 +30,7 @@ from feedline.session import build_session, run_dir
 from feedline.sinks import changelog, console, topic as topic_sink
 from feedline.sources import broker, tables
 from feedline.streaming import page
-from feedline.streaming.runner import state_store
+from feedline.streaming.runner import JOIN_STATE, state_store
 
 
 def _topic(spark: SparkSession, args, table: str, topic: str | None = None,
@@ -157,7 +157,7 @@ def main(argv=None) -> None:
     args = parser.parse_args(argv)
     spark = build_session()
     # Join buffers grow with the data and live on disk; other state is bounded.
-    with state_store(spark) if args.job in DISK_STATE_JOBS else nullcontext():
+    with state_store(spark, settings=JOIN_STATE) if args.job in DISK_STATE_JOBS else nullcontext():
         query = JOBS[args.job](spark, args)
         if query is not None:
             query.awaitTermination()

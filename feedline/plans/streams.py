@@ -30,7 +30,7 @@ from feedline.sources import broker, tables
 from feedline.streaming import board as B
 from feedline.streaming import once, page
 from feedline.streaming.handler import run_handler
-from feedline.streaming.runner import Waves, await_end, run_available, state_store
+from feedline.streaming.runner import JOIN_STATE, Waves, await_end, run_available, state_store
 
 #: Input of one micro-batch: enough to keep a cluster busy, and little to repeat after a failure.
 BATCH_BYTES = 64 << 30
@@ -234,7 +234,7 @@ def publish_risk_join(spark: SparkSession, base: str, job: str) -> str:
     """
     run = run_dir(spark, job)
     records = _risk_records(source(spark, base, "score_events"), source(spark, base, "change_envelopes"))
-    with state_store(spark):
+    with state_store(spark, settings=JOIN_STATE):
         topic_sink.write_topic_folder(records, f"{run}/sink", f"{run}/checkpoint")
     return f"{run}/sink"
 
@@ -295,7 +295,7 @@ def stream_resume(spark: SparkSession, base: str, folder: str | None = None) ->
     attempt = {"n": 0}
 
     def run_both():
-        with state_store(spark):
+        with state_store(spark, settings=JOIN_STATE):
             topic_sink.write_topic_folder(records, f"{run}/sink", f"{run}/join_checkpoint")
         attempt["n"] += 1
         changelog.write_changelog(state, f"{run}/board_changes_{attempt['n']}",

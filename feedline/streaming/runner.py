@@ -8,6 +8,7 @@ where it stopped; with a new checkpoint it replays from the first file.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,22 +41,33 @@ STATE_STORE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 LARGE_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+# Settings for joins of streams, which change the state a little for every record: a micro-batch
+# saves its changes instead of whole files, and a write does not look its key up to count the rows.
+JOIN_STATE = {
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
 @contextmanager
-def state_store(spark: SparkSession, provider: str = LARGE_STATE):
-    """Queries started inside use ``provider`` for their state.
+def state_store(spark: SparkSession, provider: str = LARGE_STATE, settings: Mapping[str, str] | None = None):
+    """Queries started inside use ``provider``, with ``settings``, for their state.
 
     The provider is recorded in the query's checkpoint at its first batch,
     so a restart from that checkpoint keeps it.
     """
-    previous = spark.conf.get(STATE_STORE_PROVIDER, None)
-    spark.conf.set(STATE_STORE_PROVIDER, provider)
+    wanted = {STATE_STORE_PROVIDER: provider, **(settings or {})}
+    previous = {name: spark.conf.get(name, None) for name in wanted}
+    for name, value in wanted.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        if previous is None:
-            spark.conf.unset(STATE_STORE_PROVIDER)
-        else:
-            spark.conf.set(STATE_STORE_PROVIDER, previous)
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 class Waves:

@@ -7,6 +7,7 @@ order, so record order and event order disagree), across restarts.
 
 from __future__ import annotations
 
+import glob
 import os
 from collections import Counter
 
@@ -19,7 +20,7 @@ from feedline.session import run_dir, shared_dir
 from feedline.sinks import changelog
 from feedline.sources import tables
 from feedline.streaming import board as B
-from feedline.streaming.runner import Waves
+from feedline.streaming.runner import JOIN_STATE, Waves
 
 BASES = pytest.mark.parametrize("base", [SMALL, ODD], ids=["sf0.001", "odd"])
 
@@ -70,6 +71,13 @@ def test_resume_keeps_join_exact_and_replays_board(spark):
     assert _same(board, transit.status_board(spark, SMALL)) > 0
 
 
+def test_join_saves_the_changes_of_its_state(spark):
+    before = {name: spark.conf.get(name, None) for name in JOIN_STATE}
+    sink = streams.publish_risk_join(spark, SMALL, "test_join_state")
+    assert glob.glob(f"{sink.rsplit('/', 1)[0]}/checkpoint/state/0/*/*/*.changelog")
+    assert {name: spark.conf.get(name, None) for name in JOIN_STATE} == before
+
+
 @BASES
 def test_platforms_and_board_survive_any_file_order(spark, base):
     run = run_dir(spark, "test_any_order")
